@@ -7,12 +7,19 @@ group is small. The forest follows Breiman (2001): bootstrap samples, fully
 grown regression trees with squared-error splits over both lag features, and
 the mean of the trees. Forecasting is recursive: each prediction is floored
 at 0 and fed back as the next lag.
+
+This module is pickled by value into the grouped job, and the worker side
+receives only plain numbers, so executors need no installed copy of the
+package.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,34 +112,38 @@ def lag_examples(y: np.ndarray, season: int = 7) -> tuple[np.ndarray, np.ndarray
     return x, y[season:]
 
 
-def recursive_forecast(y: np.ndarray, horizon: int, cfg: ForecastConfig = ForecastConfig()) -> np.ndarray:
+def recursive_forecast(
+    y: np.ndarray, horizon: int, season: int = 7, trees: int = 20, seed: int = 42, min_examples: int = 6
+) -> np.ndarray:
     """Forecast ``horizon`` steps after the history ``y`` (oldest first).
 
-    With too few training examples the forecast repeats the last value (0 for
-    an empty history).
+    With fewer than ``min_examples`` training examples the forecast repeats
+    the last value (0 for an empty history).
     """
     y = np.asarray(y, dtype=np.float64)
     if len(y) == 0:
         return np.zeros(horizon)
-    x, target = lag_examples(y, cfg.season)
-    if len(target) < cfg.forest_min_examples:
+    x, target = lag_examples(y, season)
+    if len(target) < min_examples:
         return np.full(horizon, y[-1])
-    forest = RandomForest(x, target, cfg.forest_trees, cfg.forest_seed)
-    window = list(y[-cfg.season :])
+    forest = RandomForest(x, target, trees, seed)
+    window = list(y[-season:])
     out = np.empty(horizon)
     for h in range(horizon):
-        p = max(0.0, forest.predict_one((window[-1], window[-cfg.season])))
+        p = max(0.0, forest.predict_one((window[-1], window[-season])))
         out[h] = p
         window.append(p)
     return out
 
 
-def _forecast_group(cfg: ForecastConfig, origin: str):
+def _forecast_group(params: tuple[int, int, int, int], origin: str):
+    season, trees, seed, min_examples = params
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("Date", kind="stable")
         history = pdf.loc[~pdf["_target"], "y"].to_numpy(dtype=np.float64)
         targets = pdf.loc[pdf["_target"]]
-        preds = recursive_forecast(history, len(targets), cfg)
+        preds = recursive_forecast(history, len(targets), season, trees, seed, min_examples)
         return pd.DataFrame(
             {
                 "SkuId": targets["SkuId"].to_numpy(),
@@ -170,4 +181,6 @@ def forest_forecasts(
         F.when(~target, F.col("y")).alias("y"),
         target.alias("_target"),
     )
-    return prepared.groupBy("SkuId").applyInPandas(_forecast_group(cfg, origin), FOREST_OUTPUT)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    params = (cfg.season, cfg.forest_trees, cfg.forest_seed, cfg.forest_min_examples)
+    return prepared.groupBy("SkuId").applyInPandas(_forecast_group(params, origin), FOREST_OUTPUT)

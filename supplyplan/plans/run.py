@@ -104,11 +104,15 @@ def supply_plan_run(
         "production_planning_production_schedule_df": production.schedule,
         "production_planning_utilisation_summary_df": production.utilisation,
         "dispatch_optimization_path_df": routes,
+    }
+    # Rows set aside by the quality checks are written only when there are any.
+    set_aside = {
         "data_quality_fact_quarantine_df": quarantined(latest),
         "data_quality_rejected_edges_df": routing.rejected,
     }
     if production.duplicate_mappings is not None:
-        tables["data_quality_duplicate_mappings_df"] = production.duplicate_mappings
+        set_aside["data_quality_duplicate_mappings_df"] = production.duplicate_mappings
+    tables.update({name: df for name, df in set_aside.items() if not df.isEmpty()})
     written = [res.write_table(df, out_dir, name, fmt) for name, df in tables.items()]
 
     metrics = reports.run_metrics(

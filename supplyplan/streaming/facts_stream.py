@@ -1,0 +1,51 @@
+"""Keeping the fact table current from a stream of raw fact rows.
+
+Raw fact files arriving in a folder are read with Structured Streaming and a
+declared schema; each micro-batch is merged into a :class:`FactStore` under an
+id derived from the batch number. The stream's checkpoint records which files
+each batch consumed, and a replayed batch overwrites its own change-log
+partition, so stopping and restarting, any number of times, yields the same
+table as one uninterrupted run. Late rows and corrections need no watermark:
+a merge recomputes every period a batch touches, however old.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from supplyplan.schemas import RAW_FACTS
+from supplyplan.sources.facts import FactStore
+
+
+def start_fact_stream(
+    spark: SparkSession,
+    source_dir: str,
+    store: FactStore,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start merging Parquet fact files from ``source_dir`` into ``store``.
+
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps polling for new files.
+    """
+    rows: DataFrame = (
+        spark.readStream.schema(RAW_FACTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    )
+
+    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
+        store.merge(batch, batch_id=f"stream-{epoch_id:012d}")
+
+    writer = rows.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def run_fact_stream(spark: SparkSession, source_dir: str, store: FactStore, checkpoint_dir: str, **kwargs) -> None:
+    """Process every file that has arrived, then stop."""
+    query = start_fact_stream(spark, source_dir, store, checkpoint_dir, available_now=True, **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

@@ -1,0 +1,47 @@
+"""Maintaining daily sales totals from a stream of raw order lines.
+
+Order-line files are read with Structured Streaming and a declared schema;
+each micro-batch is merged into a :class:`DailySalesStore`, which keeps the
+distinct lines per order-date period and recomputes the touched days. A
+line delivered twice counts once however far apart its copies arrive,
+because copies share their order date and so meet in the same period; no
+line is dropped for lateness. Restarting from the checkpoint replays at most
+the last unfinished batch, whose merge is idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from supplyplan.schemas import ORDER_LINES
+from supplyplan.sources.order_lines import DailySalesStore
+
+
+def start_sales_stream(
+    spark: SparkSession,
+    source_dir: str,
+    store: DailySalesStore,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start merging Parquet order-line files from ``source_dir`` into ``store``."""
+    lines: DataFrame = (
+        spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    )
+
+    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
+        store.merge(batch, batch_id=f"stream-{epoch_id:012d}")
+
+    writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def run_sales_stream(spark: SparkSession, source_dir: str, store: DailySalesStore, checkpoint_dir: str, **kwargs) -> None:
+    """Process every file that has arrived, then stop."""
+    query = start_sales_stream(spark, source_dir, store, checkpoint_dir, available_now=True, **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
