@@ -29,7 +29,12 @@ FOREST_OUTPUT = "SkuId string, Origin string, Date date, Step long, ForecastQty
 
 
 class RegressionTree:
-    """A fully grown binary tree stored as parallel arrays."""
+    """A fully grown binary tree stored as parallel arrays.
+
+    Each feature is sorted once at the root; a split partitions every
+    feature's sorted index array with a mask, which keeps the children
+    sorted, so no node sorts again.
+    """
 
     __slots__ = ("feature", "threshold", "left", "right", "value")
 
@@ -43,41 +48,46 @@ class RegressionTree:
             value.append(0.0)
             return len(value) - 1
 
-        stack = [(new_node(), np.arange(len(y)))]
+        n_features = x.shape[1]
+        goes_left = np.zeros(len(y), dtype=bool)
+        stack = [(new_node(), [np.argsort(x[:, f], kind="stable") for f in range(n_features)])]
         while stack:
-            node, idx = stack.pop()
-            ys = y[idx]
-            value[node] = float(ys.mean())
-            if len(idx) < 2 or ys.min() == ys.max():
+            node, orders = stack.pop()
+            ys = y[orders[0]]
+            n = len(ys)
+            total = ys.sum()
+            value[node] = total / n
+            if n < 2 or ys.min() == ys.max():
                 continue
+            left_n = np.arange(1, n, dtype=np.float64)
+            right_n = n - left_n
             best = None
-            for f in range(x.shape[1]):
-                xs = x[idx, f]
-                order = np.argsort(xs, kind="stable")
-                xs_sorted, ys_sorted = xs[order], ys[order]
-                valid = xs_sorted[1:] > xs_sorted[:-1]
+            for f in range(n_features):
+                o = orders[f]
+                xs = x[o, f]
+                valid = xs[1:] > xs[:-1]
                 if not valid.any():
                     continue
-                n = len(ys_sorted)
-                left_n = np.arange(1, n, dtype=np.float64)
-                left_sum = np.cumsum(ys_sorted)[:-1]
-                right_sum = ys_sorted.sum() - left_sum
-                score = left_sum * left_sum / left_n + right_sum * right_sum / (n - left_n)
-                score = np.where(valid, score, -np.inf)
+                left_sum = np.cumsum(y[o])[:-1]
+                right_sum = total - left_sum
+                score = np.where(valid, left_sum * left_sum / left_n + right_sum * right_sum / right_n, -np.inf)
                 k = int(np.argmax(score))
                 if best is None or score[k] > best[0]:
-                    cut = (xs_sorted[k] + xs_sorted[k + 1]) / 2.0
-                    if cut >= xs_sorted[k + 1]:
-                        cut = xs_sorted[k]
-                    best = (score[k], f, cut)
+                    cut = (xs[k] + xs[k + 1]) / 2.0
+                    if cut >= xs[k + 1]:
+                        cut = xs[k]
+                    best = (score[k], f, cut, o[: k + 1])
             if best is None:
                 continue
-            _, f, cut = best
-            goes_left = x[idx, f] <= cut
+            _, f, cut, left_rows = best
+            goes_left[left_rows] = True
             lnode, rnode = new_node(), new_node()
             feature[node], threshold[node], left[node], right[node] = f, cut, lnode, rnode
-            stack.append((lnode, idx[goes_left]))
-            stack.append((rnode, idx[~goes_left]))
+            left_orders = [o[goes_left[o]] for o in orders]
+            right_orders = [o[~goes_left[o]] for o in orders]
+            goes_left[left_rows] = False
+            stack.append((lnode, left_orders))
+            stack.append((rnode, right_orders))
         self.feature = np.array(feature)
         self.threshold = np.array(threshold)
         self.left = np.array(left)

@@ -31,6 +31,7 @@ from supplyplan.operators import production as prod
 from supplyplan.operators import routing as rt
 from supplyplan.operators.forest import forest_forecasts
 from supplyplan.operators.quality import duplicate_mapping_keys
+from supplyplan.session import checkpoint_root
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +40,11 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @dataclass
 class DemandResult:
     eligibility: DataFrame
@@ -63,11 +69,13 @@ def run_demand(facts: DataFrame, cfg: ForecastConfig = ForecastConfig(), materia
     positioned = dm.positioned_history(facts, cfg)
     eligibility = dm.history_eligibility(facts, cfg)
     if FOREST in cfg.models:
-        rf_val = materialize(forest_forecasts(positioned, cfg, dm.VALIDATION))
+        # Forest fits are costly and feed several outputs: always keep them.
+        keep = materialize if materialize is not _same else _checkpoint
+        rf_val = keep(forest_forecasts(positioned, cfg, dm.VALIDATION))
         errors = dm.model_errors(dm.candidate_forecasts(positioned, cfg, rf_val), dm.VALIDATION)
-        selection = materialize(dm.select_model(errors))
+        selection = keep(dm.select_model(errors))
         winners = selection.where(F.col("SelectedModel") == FOREST)
-        rf_test = materialize(forest_forecasts(positioned, cfg, dm.TEST, skus=winners))
+        rf_test = keep(forest_forecasts(positioned, cfg, dm.TEST, skus=winners))
         candidates = dm.candidate_forecasts(positioned, cfg, rf_val.unionByName(rf_test))
     else:
         candidates = dm.candidate_forecasts(positioned, cfg)
