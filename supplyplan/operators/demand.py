@@ -61,6 +61,7 @@ def positioned_history(facts: DataFrame, cfg: ForecastConfig = ForecastConfig())
     latest_first = Window.partitionBy("SkuId").orderBy(F.col("Date").desc())
     rows = (
         facts.select("SkuId", "Date", F.col("SalesOrderQty").cast("double").alias("y"))
+        .where(F.col("SkuId").isNotNull())
         .withColumn("Rows", F.count("*").over(whole))
         .where(F.col("Rows") >= cfg.required_rows)
         .withColumn("FromEnd", F.row_number().over(latest_first))

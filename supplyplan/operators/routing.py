@@ -221,7 +221,6 @@ def candidate_routes(
                 (F.col("Hops") + 1).alias("Hops"),
             )
         )
-        grown = _checkpoint(grown)
         arrived = grown.join(dests, "node", "left_semi").select(
             "Source",
             F.col("node").alias("Destination"),

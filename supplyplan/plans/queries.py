@@ -22,7 +22,7 @@ from supplyplan.operators import routing as rt
 from supplyplan.operators.forest import forest_forecasts
 from supplyplan.plans import jobs, reports
 from supplyplan.plans import run as plan_run
-from supplyplan.session import work_dir
+from supplyplan.session import checkpoint_root, work_dir
 from supplyplan.sources import order_lines as ol
 from supplyplan.sources import results as res
 from supplyplan.sources.facts import FactStore, resolve_facts
@@ -31,8 +31,19 @@ from supplyplan.sources.tables import read_table
 DEFAULT_DRILLDOWN_SKU = "SKU_00000000"
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return resolve_facts(read_table(spark, root, "sku_daily"))
+FORECAST_COLUMNS = ("SalesOrderQty",)
+FINANCE_COLUMNS = ("SalesOrderQty", "Price", "UnitCost", "OnHandQty")
+
+
+def _facts(spark: SparkSession, root: str, columns=FORECAST_COLUMNS) -> DataFrame:
+    """Resolved facts carrying only ``columns`` besides the key, so scans read no more."""
+    return resolve_facts(read_table(spark, root, "sku_daily"), columns)
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Materialise a result reused by several written outputs, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _forecast_result(spark: SparkSession, root: str, cfg: ForecastConfig = ForecastConfig()) -> jobs.DemandResult:
@@ -47,9 +58,12 @@ def _packs(spark: SparkSession, root: str) -> jobs.PackResult:
     return jobs.run_packs(_forecast(spark, root))
 
 
-def _finance(spark: SparkSession, root: str) -> jobs.FinanceResult:
+def _finance(spark: SparkSession, root: str, materialize=jobs._same) -> jobs.FinanceResult:
     return jobs.run_finance(
-        _facts(spark, root), _packs(spark, root).recommendations, read_table(spark, root, "scenarios")
+        _facts(spark, root, FINANCE_COLUMNS),
+        _packs(spark, root).recommendations,
+        read_table(spark, root, "scenarios"),
+        materialize=materialize,
     )
 
 
@@ -184,7 +198,7 @@ def forecast_drilldown(spark: SparkSession, root: str, sku: str = DEFAULT_DRILLD
 
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """The three-baseline backtest; writes forecast, metrics, summary and skip notes, returns the forecast."""
-    result = _forecast_result(spark, root)
+    result = jobs.run_demand(_facts(spark, root), ForecastConfig(), _keep)
     out = _write(
         spark,
         "demand-forecast",
@@ -233,7 +247,7 @@ def velocity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_sizing_job(spark: SparkSession, root: str) -> DataFrame:
-    result = _packs(spark, root)
+    result = jobs.run_packs(_forecast(spark, root), materialize=_keep)
     out = _write(spark, "pack-sizing", {"recommendations_df": result.recommendations, "velocity_counts_df": result.counts})
     return res.read_result(spark, out, "recommendations_df")
 
@@ -242,7 +256,7 @@ def pack_sizing_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sku_history_averages(spark: SparkSession, root: str) -> DataFrame:
-    return fin.sku_history_averages(_facts(spark, root))
+    return fin.sku_history_averages(_facts(spark, root, FINANCE_COLUMNS))
 
 
 def scenario_parameters(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +288,7 @@ def top_contribution_skus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def financial_scenario_job(spark: SparkSession, root: str) -> DataFrame:
-    result = _finance(spark, root)
+    result = _finance(spark, root, _keep)
     out = _write(spark, "financial-scenarios", {"financial_table_df": result.bridge, "summary_df": result.summary})
     return res.read_result(spark, out, "financial_table_df").select(
         "SkuId",
@@ -312,7 +326,7 @@ def production_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def production_planning_job(spark: SparkSession, root: str) -> DataFrame:
-    result = _production(spark, root)
+    result = jobs.run_production(_forecast(spark, root), read_table(spark, root, "sku_plants"), materialize=_keep)
     out = _write(
         spark,
         "production-planning",
@@ -359,7 +373,7 @@ def routing_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routing_job(spark: SparkSession, root: str) -> DataFrame:
-    result = jobs.run_routing(read_table(spark, root, "network_edges"))
+    result = jobs.run_routing(read_table(spark, root, "network_edges"), materialize=_keep)
     out = _write(
         spark,
         "routing",

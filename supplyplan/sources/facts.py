@@ -21,18 +21,23 @@ FACT_KEY = ("Date", "SkuId")
 FACT_COLUMNS = [f.name for f in RAW_FACTS.fields]
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, columns=None) -> DataFrame:
     """One row per ``(Date, SkuId)``, the one with the greatest ``LoadedAt``.
 
     A grouped ``max_by`` aggregates partially before the shuffle, so a key
     re-sent many times is collapsed map-side instead of landing in one task.
     Rows equal in key and ``LoadedAt`` are identical, so the pick is unique.
+    ``columns`` narrows the carried measures (``SalesOrderQty`` is always
+    kept) so the scan reads only what a stage needs.
     """
-    require_columns(raw, FACT_COLUMNS, "latest_versions")
+    keep = FACT_COLUMNS if columns is None else [
+        c for c in FACT_COLUMNS if c in set(columns) | {"Date", "SkuId", "SalesOrderQty", "LoadedAt"}
+    ]
+    require_columns(raw, keep, "latest_versions")
     return (
         raw.groupBy(*FACT_KEY)
-        .agg(F.max_by(F.struct(*FACT_COLUMNS), "LoadedAt").alias("row"))
-        .select(*[F.col(f"row.{c}").alias(c) for c in FACT_COLUMNS])
+        .agg(F.max_by(F.struct(*keep), "LoadedAt").alias("row"))
+        .select(*[F.col(f"row.{c}").alias(c) for c in keep])
     )
 
 
@@ -46,9 +51,9 @@ def quarantined(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("SalesOrderQty").isNull())
 
 
-def resolve_facts(raw: DataFrame) -> DataFrame:
+def resolve_facts(raw: DataFrame, columns=None) -> DataFrame:
     """The fact table as a lazy plan: latest version per key, quarantined keys left out."""
-    return usable(latest_versions(raw))
+    return usable(latest_versions(raw, columns))
 
 
 def _latest_per_date(changes: DataFrame) -> DataFrame:
