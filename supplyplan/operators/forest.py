@@ -193,4 +193,11 @@ def forest_forecasts(
     )
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     params = (cfg.season, cfg.forest_trees, cfg.forest_seed, cfg.forest_min_examples)
-    return prepared.groupBy("SkuId").applyInPandas(_forecast_group(params, origin), FOREST_OUTPUT)
+    # The fits cost CPU, not bytes: an explicit partition count keeps adaptive
+    # execution from merging the small input into a few long-running tasks.
+    parts = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        prepared.repartition(parts, "SkuId")
+        .groupBy("SkuId")
+        .applyInPandas(_forecast_group(params, origin), FOREST_OUTPUT)
+    )
