@@ -28,90 +28,126 @@ from supplyplan.config import ForecastConfig
 FOREST_OUTPUT = "SkuId string, Origin string, Date date, Step long, ForecastQty double"
 
 
-class RegressionTree:
-    """A fully grown binary tree stored as parallel arrays.
-
-    Each feature is sorted once at the root; a split partitions every
-    feature's sorted index array with a mask, which keeps the children
-    sorted, so no node sorts again.
+class RandomForest:
+    """Bootstrap forest of fully grown regression trees, grown level by level.
+
+    All trees share one node table; nodes ``0 .. trees-1`` are the roots.
+    Every level is split at once with segment operations: each feature keeps
+    its samples sorted by ``(node, value)``, so a node is one contiguous
+    segment, and the best cut of every node is found with one cumulative sum
+    and a few ``reduceat`` calls per feature. A node is a leaf when it holds
+    one sample, all its targets are equal, or no feature separates it.
+
+    The split rule is the usual squared-error rule: maximise
+    ``L^2 / n_L + R^2 / n_R`` over cuts between distinct feature values,
+    the first feature winning ties and, within a feature, the lowest cut.
     """
 
-    __slots__ = ("feature", "threshold", "left", "right", "value")
+    __slots__ = ("feature", "threshold", "left", "right", "value", "trees")
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
-        feature, threshold, left, right, value = [], [], [], [], []
-
-        def new_node() -> int:
-            for arr in (feature, left, right):
-                arr.append(-1)
-            threshold.append(0.0)
-            value.append(0.0)
-            return len(value) - 1
+    def __init__(self, x: np.ndarray, y: np.ndarray, trees: int, seed: int):
+        rng = np.random.default_rng(seed)
+        m = len(y)
+        samples = np.concatenate([rng.integers(0, m, m) for _ in range(trees)])
+        self.trees = trees
+        self._grow(x[samples], y[samples], np.repeat(np.arange(trees), m))
 
+    def _grow(self, x: np.ndarray, y: np.ndarray, node: np.ndarray) -> None:
         n_features = x.shape[1]
-        goes_left = np.zeros(len(y), dtype=bool)
-        stack = [(new_node(), [np.argsort(x[:, f], kind="stable") for f in range(n_features)])]
-        while stack:
-            node, orders = stack.pop()
-            ys = y[orders[0]]
-            n = len(ys)
-            total = ys.sum()
-            value[node] = total / n
-            if n < 2 or ys.min() == ys.max():
-                continue
-            left_n = np.arange(1, n, dtype=np.float64)
-            right_n = n - left_n
-            best = None
+        feature = np.full(self.trees, -1)
+        threshold = np.zeros(self.trees)
+        left = np.full(self.trees, -1)
+        right = np.full(self.trees, -1)
+        value = np.zeros(self.trees)
+        # Sample positions ordered by (node, feature value, position) per feature.
+        orders = [np.lexsort((x[:, f], node)) for f in range(n_features)]
+        while len(orders[0]):
+            o0 = orders[0]
+            seq = node[o0]
+            n = len(o0)
+            starts = np.flatnonzero(np.r_[True, seq[1:] != seq[:-1]])
+            counts = np.diff(np.r_[starts, n])
+            seg_nodes = seq[starts]
+            seg = np.repeat(np.arange(len(starts)), counts)
+            y0 = y[o0]
+            sums = np.add.reduceat(y0, starts)
+            value[seg_nodes] = sums / counts
+            can_split = (counts >= 2) & (np.minimum.reduceat(y0, starts) < np.maximum.reduceat(y0, starts))
+            pos = np.arange(n) - starts[seg]
+            left_n = (pos + 1).astype(np.float64)
+            right_n = counts[seg] - left_n
+            has_next = pos + 1 < counts[seg]
+            best_score = np.full(len(starts), -np.inf)
+            best_feature = np.full(len(starts), -1)
+            best_cut = np.zeros(len(starts))
             for f in range(n_features):
                 o = orders[f]
                 xs = x[o, f]
-                valid = xs[1:] > xs[:-1]
-                if not valid.any():
-                    continue
-                left_sum = np.cumsum(y[o])[:-1]
-                right_sum = total - left_sum
-                score = np.where(valid, left_sum * left_sum / left_n + right_sum * right_sum / right_n, -np.inf)
-                k = int(np.argmax(score))
-                if best is None or score[k] > best[0]:
-                    cut = (xs[k] + xs[k + 1]) / 2.0
-                    if cut >= xs[k + 1]:
-                        cut = xs[k]
-                    best = (score[k], f, cut, o[: k + 1])
-            if best is None:
-                continue
-            _, f, cut, left_rows = best
-            goes_left[left_rows] = True
-            lnode, rnode = new_node(), new_node()
-            feature[node], threshold[node], left[node], right[node] = f, cut, lnode, rnode
-            left_orders = [o[goes_left[o]] for o in orders]
-            right_orders = [o[~goes_left[o]] for o in orders]
-            goes_left[left_rows] = False
-            stack.append((lnode, left_orders))
-            stack.append((rnode, right_orders))
-        self.feature = np.array(feature)
-        self.threshold = np.array(threshold)
-        self.left = np.array(left)
-        self.right = np.array(right)
-        self.value = np.array(value)
-
-    def predict_one(self, row) -> float:
-        node = 0
-        while self.left[node] != -1:
-            node = self.left[node] if row[self.feature[node]] <= self.threshold[node] else self.right[node]
-        return float(self.value[node])
-
-
-class RandomForest:
-    def __init__(self, x: np.ndarray, y: np.ndarray, trees: int, seed: int):
-        rng = np.random.default_rng(seed)
-        m = len(y)
-        self.trees = []
-        for _ in range(trees):
-            sample = rng.integers(0, m, m)
-            self.trees.append(RegressionTree(x[sample], y[sample]))
+                ys = y[o]
+                csum = np.cumsum(ys)
+                left_sum = csum - np.r_[0.0, csum][starts][seg]
+                right_sum = sums[seg] - left_sum
+                nxt = np.r_[xs[1:], np.inf]
+                valid = has_next & (nxt > xs) & can_split[seg]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    score = np.where(
+                        valid, left_sum * left_sum / left_n + right_sum * right_sum / np.maximum(right_n, 1), -np.inf
+                    )
+                top = np.maximum.reduceat(score, starts)
+                first = np.minimum.reduceat(np.where(valid & (score == top[seg]), np.arange(n), n), starts)
+                better = (top > best_score) & (first < n)
+                k = np.minimum(first, n - 2)
+                cut = (xs[k] + xs[k + 1]) / 2.0
+                cut = np.where(cut >= xs[k + 1], xs[k], cut)
+                best_score = np.where(better, top, best_score)
+                best_feature = np.where(better, f, best_feature)
+                best_cut = np.where(better, cut, best_cut)
+            split = best_feature >= 0
+            n_split = int(split.sum())
+            if n_split == 0:
+                break
+            split_nodes = seg_nodes[split]
+            first_child = len(value)
+            lid = first_child + 2 * np.arange(n_split)
+            feature = np.r_[feature, np.full(2 * n_split, -1)]
+            threshold = np.r_[threshold, np.zeros(2 * n_split)]
+            left = np.r_[left, np.full(2 * n_split, -1)]
+            right = np.r_[right, np.full(2 * n_split, -1)]
+            value = np.r_[value, np.zeros(2 * n_split)]
+            feature[split_nodes] = best_feature[split]
+            threshold[split_nodes] = best_cut[split]
+            left[split_nodes] = lid
+            right[split_nodes] = lid + 1
+            # Move every sample of a split node to its child; samples of leaves drop out.
+            seg_child = np.full(len(starts), -1)
+            seg_child[split] = lid
+            seg_feature = np.where(split, best_feature, 0)
+            child = seg_child[seg]
+            goes_right = x[o0, seg_feature[seg]] > best_cut[seg]
+            new_node = np.where(child >= 0, child + goes_right, -1)
+            node[o0] = new_node
+            for f in range(n_features):
+                o = orders[f][node[orders[f]] >= 0]
+                orders[f] = o[np.argsort(node[o], kind="stable")]
+        self.feature = feature
+        self.threshold = threshold
+        self.left = left
+        self.right = right
+        self.value = value
+
+    def leaves(self, row) -> np.ndarray:
+        """Leaf value of every tree for one feature row."""
+        at = np.arange(self.trees)
+        row = np.asarray(row, dtype=np.float64)
+        while True:
+            inner = self.left[at] >= 0
+            if not inner.any():
+                return self.value[at]
+            go_left = row[np.maximum(self.feature[at], 0)] <= self.threshold[at]
+            at = np.where(inner, np.where(go_left, self.left[at], self.right[at]), at)
 
     def predict_one(self, row) -> float:
-        return float(np.mean([t.predict_one(row) for t in self.trees]))
+        return float(np.mean(self.leaves(row)))
 
 
 def lag_examples(y: np.ndarray, season: int = 7) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from supplyplan.operators.forest import RegressionTree, lag_examples, recursive_forecast
+from supplyplan.operators.forest import RandomForest, lag_examples, recursive_forecast
 
 
 def test_constant_series_gives_constant_forecast():
@@ -38,8 +38,58 @@ def test_lag_examples_align():
     assert list(x[0]) == [6.0, 0.0]
 
 
-def test_tree_fits_training_points_exactly():
+def test_single_tree_fits_training_points_exactly():
     x = np.array([[1.0, 0.0], [2.0, 0.0], [3.0, 1.0], [4.0, 1.0]])
     y = np.array([1.0, 2.0, 3.0, 4.0])
-    tree = RegressionTree(x, y)
-    assert [tree.predict_one(row) for row in x] == list(y)
+    forest = RandomForest(x, y, 1, 0)
+    sample = np.random.default_rng(0).integers(0, 4, 4)
+    for i in np.unique(sample):
+        assert forest.leaves(x[i])[0] == y[i]
+
+
+def _brute_tree(x, y):
+    """Recursive CART written plainly: try every cut of every feature, keep the first best."""
+    n = len(y)
+    if n < 2 or y.min() == y.max():
+        return ("leaf", y.sum() / n)
+    best = None
+    for f in range(x.shape[1]):
+        o = np.argsort(x[:, f], kind="stable")
+        xs, ys = x[o, f], y[o]
+        total = ys.sum()
+        for k in range(n - 1):
+            if xs[k + 1] <= xs[k]:
+                continue
+            left = ys[: k + 1].sum()
+            right = total - left
+            score = left * left / (k + 1) + right * right / (n - k - 1)
+            if best is None or score > best[0]:
+                cut = (xs[k] + xs[k + 1]) / 2
+                best = (score, f, xs[k] if cut >= xs[k + 1] else cut)
+    if best is None:
+        return ("leaf", y.sum() / n)
+    _, f, cut = best
+    m = x[:, f] <= cut
+    return ("node", f, cut, _brute_tree(x[m], y[m]), _brute_tree(x[~m], y[~m]))
+
+
+def _brute_predict(tree, row):
+    while tree[0] == "node":
+        tree = tree[3] if row[tree[1]] <= tree[2] else tree[4]
+    return tree[1]
+
+
+def test_level_wise_forest_equals_recursive_trees_on_the_same_bootstrap():
+    rng = np.random.default_rng(1)
+    for _ in range(25):
+        y = rng.integers(0, 15, rng.integers(13, 80)).astype(float)
+        x, target = lag_examples(y)
+        forest = RandomForest(x, target, 5, 42)
+        boot = np.random.default_rng(42)
+        trees = []
+        for _ in range(5):
+            s = boot.integers(0, len(target), len(target))
+            trees.append(_brute_tree(x[s], target[s]))
+        for row in np.vstack([x, rng.integers(-1, 16, (20, 2))]):
+            want = [_brute_predict(t, row) for t in trees]
+            assert forest.leaves(row).tolist() == want
