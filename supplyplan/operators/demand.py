@@ -223,6 +223,31 @@ def select_model(errors_by_model: DataFrame) -> DataFrame:
     )
 
 
+def model_accuracy(errors_by_model: DataFrame, selection: DataFrame, margin: float = 1.0) -> DataFrame:
+    """Per model over all scored SKUs: SKUs, wins, mean validation WAPE and SKUs near the winner.
+
+    Judges the model list as a whole rather than SKU by SKU: a model that
+    seldom wins but is usually within ``margin`` WAPE points of the winner is
+    a safe default, while one that is never close adds nothing. WAPEs are
+    compared at 6 dp, as in model selection, so the winner itself always
+    counts as near.
+    """
+    best = selection.select(
+        "SkuId", F.col("SelectedModel").alias("_winner"), F.col("Validation_WAPE").alias("_best")
+    )
+    gap = settle("WAPE", 6) - settle("_best", 6)
+    return (
+        errors_by_model.join(best, "SkuId")
+        .groupBy("Model")
+        .agg(
+            F.count("*").cast("long").alias("SKUs"),
+            F.count_if(F.col("Model") == F.col("_winner")).cast("long").alias("Wins"),
+            F.avg("WAPE").alias("Mean_Validation_WAPE"),
+            F.count_if(gap <= float(margin)).cast("long").alias("Near_Winner_SKUs"),
+        )
+    )
+
+
 def refit_forecast(candidates: DataFrame, selection: DataFrame) -> DataFrame:
     """Test rows forecast by each SKU's selected model, refitted at the test origin."""
     chosen = selection.select("SkuId", F.col("SelectedModel").alias("Model"))

@@ -9,6 +9,7 @@ from supplyplan.config import FAST, MEDIUM, SLOW, PackConfig
 from supplyplan.functions.numeric import round_even, settle
 from supplyplan.functions.quantiles import exact_quantiles
 from supplyplan.schemas import require_columns
+from supplyplan.session import materialize
 
 
 def velocity_classes(demand: DataFrame) -> DataFrame:
@@ -17,9 +18,13 @@ def velocity_classes(demand: DataFrame) -> DataFrame:
     The cuts are exact quantiles (linear interpolation) of the demand rounded
     to 6 dp, so equal demands always share a class; with two SKUs or fewer
     every SKU is medium.
+
+    The exact cuts read the demand table several times (bracket, check,
+    rank, classify), so it is materialised once first: one row per SKU, and
+    the forecast behind it is not recomputed for every pass.
     """
     require_columns(demand, ("SkuId", "Demand"), "velocity_classes")
-    x = demand.select("SkuId", "Demand", settle("Demand", 6).alias("x"))
+    x = materialize(demand.select("SkuId", "Demand", settle("Demand", 6).alias("x")))
     q = exact_quantiles(x, "x", [1.0 / 3.0, 2.0 / 3.0])
     cuts = q.agg(
         F.max(F.when(F.col("prob_id") == 0, F.col("value"))).alias("q1"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.config import RoutingConfig
 from supplyplan.schemas import require_columns
-from supplyplan.session import checkpoint_root
+from supplyplan.session import materialize
 
 INF = float("inf")
 FEASIBLE_REASON = "Lowest cost feasible route"
@@ -111,15 +111,10 @@ def route_destinations(clean: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
     return customers.unionByName(leaves.crossJoin(no_customer).where("none").select("Node"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(Source, Destination, MinHops)`` for every pair joined by a directed path of one or more edges."""
     links = clean.select(F.col("source").alias("node"), F.col("target").alias("next"))
-    frontier = _checkpoint(
+    frontier = materialize(
         sources.select(F.col("Node").alias("Source"), F.col("Node").alias("node"), F.lit(0).alias("hops"))
     )
     visited = frontier
@@ -130,10 +125,10 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
             .dropDuplicates(["Source", "node"])
             .join(visited.select("Source", "node"), ["Source", "node"], "left_anti")
         )
-        frontier = _checkpoint(step)
+        frontier = materialize(step)
         if frontier.isEmpty():
             break
-        visited = _checkpoint(visited.unionByName(frontier))
+        visited = materialize(visited.unionByName(frontier))
     else:
         raise RuntimeError("reachability did not converge")
     return (
@@ -151,7 +146,7 @@ def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rou
         .groupBy("node", F.col("via").alias("Destination"))
         .agg(F.min("cost").alias("dist"))
     )
-    dist = _checkpoint(first)
+    dist = materialize(first)
     delta = dist
     for _ in range(max_rounds):
         relaxed = (
@@ -162,10 +157,10 @@ def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rou
         improved = relaxed.join(
             dist.select("node", "Destination", F.col("dist").alias("old")), ["node", "Destination"], "left"
         ).where(F.col("old").isNull() | (F.col("dist") < F.col("old")))
-        delta = _checkpoint(improved.select("node", "Destination", "dist"))
+        delta = materialize(improved.select("node", "Destination", "dist"))
         if delta.isEmpty():
             return dist
-        dist = _checkpoint(
+        dist = materialize(
             dist.join(delta.select("node", "Destination"), ["node", "Destination"], "left_anti").unionByName(delta)
         )
     raise RuntimeError("shortest distances did not converge")
@@ -195,7 +190,7 @@ def candidate_routes(
     dist = distances_to_destinations(clean, destinations, cfg.max_rounds)
     live = dist.select("node").distinct()
     dests = destinations.select(F.col("Node").alias("node"))
-    frontier = _checkpoint(
+    frontier = materialize(
         sources.select(F.col("Node").alias("node"))
         .join(live, "node", "left_semi")
         .select(
@@ -230,7 +225,7 @@ def candidate_routes(
             "Path_Capacity",
         )
         pool = arrived if best is None else best.drop("Rank").unionByName(arrived)
-        best = _checkpoint(_keep_top(pool, cfg.k))
+        best = materialize(_keep_top(pool, cfg.k))
         # The k-th best cost of every pair that already has k routes.
         bound = best.where(F.col("Rank") == cfg.k).select("Source", "Destination", F.col("Path_Cost").alias("bound"))
         slack = (
@@ -241,7 +236,7 @@ def candidate_routes(
             .groupBy("Source", "node")
             .agg(F.max(F.coalesce(F.col("bound") - F.col("dist"), F.lit(INF))).alias("limit"))
         )
-        frontier = _checkpoint(
+        frontier = materialize(
             grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit")).drop("limit")
         )
         if frontier.isEmpty():
@@ -297,6 +292,42 @@ def select_routes(candidates: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
     )
 
 
+def bottleneck_edges(routes: DataFrame, clean: DataFrame, separator: str = " -> ") -> DataFrame:
+    """Per edge: the number of chosen routes whose capacity it sets.
+
+    A route's capacity is the least capacity of its edges; every edge of the
+    route at that capacity sets it, so tied edges all count. Routes of
+    unlimited capacity have no bottleneck. Edges that limit no route are left
+    out. The route text is split on ``separator``, which node names must not
+    contain.
+
+    Popular edges (a plant's first link) lie on many routes; the join with
+    the edge list is left to adaptive execution, which splits such skewed
+    keys, and the final count aggregates partially before its shuffle.
+    """
+    nodes = F.split(F.col("Selected_Route"), "\\Q" + separator + "\\E")
+    last = F.size("n") - 1
+    pairs = F.zip_with(
+        F.slice("n", 1, last), F.slice("n", 2, last), lambda a, b: F.struct(a.alias("source"), b.alias("target"))
+    )
+    # Column names are case-insensitive: the route's ends get names apart from the edge's.
+    hops = (
+        routes.select(F.col("Source").alias("_from"), F.col("Destination").alias("_to"), nodes.alias("n"))
+        .where(F.size("n") > 1)
+        .select("_from", "_to", F.explode(pairs).alias("e"))
+        .select("_from", "_to", "e.source", "e.target")
+    )
+    per_route = Window.partitionBy("_from", "_to")
+    on_route = hops.join(clean.select("source", "target", "capacity"), ["source", "target"]).withColumn(
+        "_least", F.min("capacity").over(per_route)
+    )
+    return (
+        on_route.where((F.col("capacity") == F.col("_least")) & (F.col("_least") < INF))
+        .groupBy("source", "target", "capacity")
+        .agg(F.count("*").cast("long").alias("Bottleneck_Routes"))
+    )
+
+
 def routing_summary(endpoints: DataFrame, scored: DataFrame, routes: DataFrame) -> DataFrame:
     """One row (none without routes): plants, mean hops and cost of chosen routes, candidates evaluated."""
     from supplyplan.functions.numeric import round_even

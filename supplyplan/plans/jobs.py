@@ -31,7 +31,7 @@ from supplyplan.operators import production as prod
 from supplyplan.operators import routing as rt
 from supplyplan.operators.forest import forest_forecasts
 from supplyplan.operators.quality import duplicate_mapping_keys
-from supplyplan.session import checkpoint_root
+from supplyplan.session import materialize as materialize_now
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -40,11 +40,6 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 @dataclass
 class DemandResult:
     eligibility: DataFrame
@@ -70,7 +65,7 @@ def run_demand(facts: DataFrame, cfg: ForecastConfig = ForecastConfig(), materia
     eligibility = dm.history_eligibility(facts, cfg)
     if FOREST in cfg.models:
         # Forest fits are costly and feed several outputs: always keep them.
-        keep = materialize if materialize is not _same else _checkpoint
+        keep = materialize if materialize is not _same else materialize_now
         rf_val = keep(forest_forecasts(positioned, cfg, dm.VALIDATION))
         errors = dm.model_errors(dm.candidate_forecasts(positioned, cfg, rf_val), dm.VALIDATION)
         selection = keep(dm.select_model(errors))

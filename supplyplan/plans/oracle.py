@@ -427,6 +427,17 @@ SELECT SkuId, Date, Lag1, Lag7, y, Split FROM (
 )
 VALIDATION_ERRORS_SQL = _q(DEMAND, "SELECT * FROM errs")
 SELECTION_SQL = _q(DEMAND, "SELECT * FROM sel")
+# Per model: SKUs, wins, mean validation WAPE and SKUs within one WAPE point (6 dp) of the winner.
+MODEL_ACCURACY_SQL = _q(
+    DEMAND,
+    f"""
+SELECT e.Model, count(*) AS SKUs, count(*) FILTER (WHERE e.Model = s.SelectedModel) AS Wins,
+  avg(e.WAPE) AS Mean_Validation_WAPE,
+  count(*) FILTER (WHERE {_R6.format(x="e.WAPE")} - {_R6.format(x="s.Validation_WAPE")} <= 1.0) AS Near_Winner_SKUs
+FROM errs e JOIN sel s USING (SkuId)
+GROUP BY e.Model
+""",
+)
 REFIT_SQL = _q(DEMAND, "SELECT * FROM refit")
 FORECAST_SQL = _q(DEMAND, "SELECT * FROM forecast")
 METRICS_SQL = _q(THROUGH_METRICS, "SELECT * FROM metrics")
@@ -514,6 +525,28 @@ REACHABLE_SQL = _q(
 CANDIDATES_SQL = _q((ROUTING_CTE,), "SELECT * FROM candidates", recursive=True)
 SCORED_SQL = _q((ROUTING_CTE,), "SELECT * FROM scored", recursive=True)
 ROUTES_SQL = _q((ROUTING_CTE,), "SELECT * FROM routes", recursive=True)
+# Per edge: the chosen routes whose least edge capacity it equals (finite capacities only).
+BOTTLENECK_EDGES_SQL = _q(
+    (ROUTING_CTE,),
+    """
+SELECT source, target, capacity, count(*) AS Bottleneck_Routes FROM (
+  SELECT c.source, c.target, c.capacity,
+    min(c.capacity) OVER (PARTITION BY h.route_from, h.route_to) AS least_capacity
+  FROM (
+    SELECT route_from, route_to, parts[i] AS hop_from, parts[i + 1] AS hop_to FROM (
+      SELECT route_from, route_to, parts, unnest(generate_series(1, len(parts) - 1)) AS i
+      FROM (
+        SELECT Source AS route_from, Destination AS route_to, string_split(Selected_Route, ' -> ') AS parts
+        FROM routes
+      )
+    )
+  ) h JOIN clean c ON c.source = h.hop_from AND c.target = h.hop_to
+)
+WHERE capacity = least_capacity AND least_capacity < 'inf'::DOUBLE
+GROUP BY source, target, capacity
+""",
+    recursive=True,
+)
 ROUTING_SUMMARY_SQL = _q((ROUTING_CTE,), "SELECT * FROM routing_summary", recursive=True)
 PLAN_ROWS_SQL = _q(
     THROUGH_FINANCE + (METRICS_CTE, PRODUCTION_CTE),
@@ -545,6 +578,7 @@ ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "validation_errors": VALIDATION_ERRORS_SQL,
     "select_model": SELECTION_SQL,
+    "forecast_model_accuracy": MODEL_ACCURACY_SQL,
     "refit_forecast": REFIT_SQL,
     "forecast_bands": FORECAST_SQL,
     "forecast_metrics": METRICS_SQL,
@@ -578,4 +612,5 @@ ORACLE_SQL = {
     "select_routes": ROUTES_SQL,
     "routing_job": ROUTES_SQL,
     "routing_summary": ROUTING_SUMMARY_SQL,
+    "route_bottleneck_edges": BOTTLENECK_EDGES_SQL,
 }

@@ -22,7 +22,7 @@ from supplyplan.operators import routing as rt
 from supplyplan.operators.forest import forest_forecasts
 from supplyplan.plans import jobs, reports
 from supplyplan.plans import run as plan_run
-from supplyplan.session import checkpoint_root, work_dir
+from supplyplan.session import materialize, work_dir
 from supplyplan.sources import order_lines as ol
 from supplyplan.sources import results as res
 from supplyplan.sources.facts import FactStore, resolve_facts
@@ -42,8 +42,7 @@ def _facts(spark: SparkSession, root: str, columns=FORECAST_COLUMNS) -> DataFram
 
 def _keep(df: DataFrame) -> DataFrame:
     """Materialise a result reused by several written outputs, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _forecast_result(spark: SparkSession, root: str, cfg: ForecastConfig = ForecastConfig()) -> jobs.DemandResult:
@@ -172,6 +171,12 @@ def select_model(spark: SparkSession, root: str) -> DataFrame:
     return _forecast_result(spark, root).selection
 
 
+def forecast_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per baseline model: SKUs won, mean validation WAPE and SKUs within one WAPE point of the winner."""
+    result = _forecast_result(spark, root)
+    return dm.model_accuracy(result.errors, result.selection)
+
+
 def refit_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _forecast_result(spark, root).refit
 
@@ -368,6 +373,12 @@ def select_routes(spark: SparkSession, root: str) -> DataFrame:
     return rt.select_routes(_candidates(spark, root))
 
 
+def route_bottleneck_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Per edge: how many chosen routes have their capacity set by it, the capacity report after routing."""
+    result = jobs.run_routing(read_table(spark, root, "network_edges"), materialize=_keep)
+    return rt.bottleneck_edges(result.routes, result.clean)
+
+
 def routing_summary(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_routing(read_table(spark, root, "network_edges")).summary
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyplan.config import PlanConfig
 from supplyplan.operators.quality import duplicate_fact_keys, require_empty
 from supplyplan.plans import jobs, reports
-from supplyplan.session import checkpoint_root
+from supplyplan.session import materialize
 from supplyplan.sources import results as res
 from supplyplan.sources.facts import latest_versions, quarantined, usable
 
@@ -47,11 +47,6 @@ class RunOutput:
         return res.read_result(spark, self.out_dir, name, self.fmt)
 
 
-def _checkpointer(spark: SparkSession):
-    checkpoint_root(spark)
-    return lambda df: df.checkpoint(eager=True)
-
-
 def plan_rows(metrics: DataFrame, packs: DataFrame, schedule: DataFrame, bridge: DataFrame) -> DataFrame:
     """One row per forecast SKU and scenario joining forecast quality, pack, schedule and bridge."""
     return (
@@ -79,7 +74,7 @@ def supply_plan_run(
     fmt: str = "parquet",
 ) -> RunOutput:
     """Plan from raw facts, mapping, network and scenarios and write the full result set to ``out_dir``."""
-    keep = _checkpointer(spark)
+    keep = materialize
     if "LoadedAt" in raw_facts.columns:
         latest = keep(latest_versions(raw_facts))
     else:

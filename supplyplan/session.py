@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "supplyplan.work.dir"
 
@@ -59,3 +59,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job's outputs, below ``supplyplan.work.dir`` or the checkpoint folder."""
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_root(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return it with its lineage cut.
+
+    Used for results read several times (multi-pass algorithms, tables
+    feeding several outputs) and for the state of iterative loops. The data
+    sits on shared storage, so a lost executor does not force recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

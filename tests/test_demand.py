@@ -162,3 +162,21 @@ def test_four_model_job_runs_the_forest(spark):
     assert models == {"naive_last", "rolling_mean_7d", "seasonal_naive_7d", "random_forest"}
     assert result.forecast.count() == 30
     assert all(r.ForecastQty >= 0 for r in result.forecast.collect())
+
+
+def test_model_accuracy_counts_wins_and_near_misses(spark):
+    errs = spark.createDataFrame(
+        [
+            ("A", "naive_last", 10.0), ("A", "rolling_mean_7d", 10.5), ("A", "seasonal_naive_7d", 20.0),
+            ("B", "naive_last", 5.0), ("B", "rolling_mean_7d", 3.0), ("B", "seasonal_naive_7d", 4.0),
+            ("C", "naive_last", 0.0), ("C", "rolling_mean_7d", 0.0), ("C", "seasonal_naive_7d", 0.0),
+        ],
+        "SkuId string, Model string, WAPE double",
+    )
+    sel = dm.select_model(errs.withColumns({"MAE": F.lit(0.0), "RMSE": F.lit(0.0), "sMAPE": F.lit(0.0)}))
+    got = {r.Model: (r.SKUs, r.Wins, r.Near_Winner_SKUs, r.Mean_Validation_WAPE) for r in dm.model_accuracy(errs, sel).collect()}
+    # C ties at 0 everywhere: naive wins by model order and the others are near.
+    # On B naive is 2 points behind the winner, seasonal exactly 1 (still near).
+    assert got["naive_last"] == (3, 2, 2, 5.0)
+    assert got["rolling_mean_7d"] == (3, 1, 3, pytest.approx(13.5 / 3))
+    assert got["seasonal_naive_7d"] == (3, 0, 2, 8.0)

@@ -147,3 +147,20 @@ def test_paths_never_repeat_a_node(spark):
     for r in result.candidates.collect():
         nodes = r.Route.split(" -> ")
         assert len(nodes) == len(set(nodes))
+
+
+def test_bottleneck_edges_count_ties_and_skip_unlimited_routes(spark):
+    rows = [
+        ("P_1", "S_1", 1.0, 80.0),
+        ("S_1", "Customer_A", 1.0, 80.0),  # ties with the plant link: both set the route's capacity
+        ("S_1", "Customer_B", 1.0, 30.0),  # narrower than the plant link: only this one
+        ("P_1", "Customer_C", 1.0, None),  # unlimited capacity: no bottleneck
+        ("P_2", "S_1", 1.0, 200.0),
+    ]
+    _, result = routes_of(spark, rows)
+    got = {(r.source, r.target): (r.capacity, r.Bottleneck_Routes) for r in rt.bottleneck_edges(result.routes, result.clean).collect()}
+    assert got == {
+        ("P_1", "S_1"): (80.0, 1),
+        ("S_1", "Customer_A"): (80.0, 2),
+        ("S_1", "Customer_B"): (30.0, 2),
+    }
