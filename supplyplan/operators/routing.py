@@ -139,30 +139,41 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
 
 
 def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Shortest cost of a path of one or more edges from each node to each destination it reaches."""
+    """Shortest cost of a path of one or more edges from each node to each destination it reaches.
+
+    Bellman-Ford as joins over one state table ``(node, Destination, dist,
+    changed)``: each round relaxes only the entries that changed in the
+    previous one, merges the result into the state with a full outer join and
+    checkpoints it, and the loop ends when no entry changed.
+    """
     links = clean.select(F.col("source").alias("node"), F.col("target").alias("via"), "cost")
-    first = (
+    state = materialize(
         links.join(destinations.select(F.col("Node").alias("via")), "via")
         .groupBy("node", F.col("via").alias("Destination"))
         .agg(F.min("cost").alias("dist"))
+        .withColumn("changed", F.lit(True))
     )
-    dist = materialize(first)
-    delta = dist
     for _ in range(max_rounds):
+        moved = state.where("changed").select(F.col("node").alias("via"), "Destination", F.col("dist").alias("rest"))
         relaxed = (
-            links.join(delta.select(F.col("node").alias("via"), "Destination", F.col("dist").alias("rest")), "via")
+            links.join(moved, "via")
             .groupBy("node", "Destination")
-            .agg(F.min(F.col("cost") + F.col("rest")).alias("dist"))
+            .agg(F.min(F.col("cost") + F.col("rest")).alias("new"))
         )
-        improved = relaxed.join(
-            dist.select("node", "Destination", F.col("dist").alias("old")), ["node", "Destination"], "left"
-        ).where(F.col("old").isNull() | (F.col("dist") < F.col("old")))
-        delta = materialize(improved.select("node", "Destination", "dist"))
-        if delta.isEmpty():
-            return dist
-        dist = materialize(
-            dist.join(delta.select("node", "Destination"), ["node", "Destination"], "left_anti").unionByName(delta)
+        merged = state.select("node", "Destination", F.col("dist").alias("old")).join(
+            relaxed, ["node", "Destination"], "full_outer"
         )
+        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
+        state = materialize(
+            merged.select(
+                "node",
+                "Destination",
+                F.when(better, F.col("new")).otherwise(F.col("old")).alias("dist"),
+                better.alias("changed"),
+            )
+        )
+        if state.where("changed").isEmpty():
+            return state.select("node", "Destination", "dist")
     raise RuntimeError("shortest distances did not converge")
 
 
@@ -175,6 +186,36 @@ def _keep_top(routes: DataFrame, k: int) -> DataFrame:
     return routes.withColumn("Rank", F.row_number().over(w)).where(F.col("Rank") <= k)
 
 
+def _round_state(top: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Kept routes (``_route`` true) and live partial paths (false) of one search round in one table."""
+    no_text = F.lit(None).cast("string")
+    routes = top.select(
+        F.lit(True).alias("_route"),
+        "Source",
+        "Destination",
+        "Route",
+        "Path_Cost",
+        "Hops",
+        "Path_Capacity",
+        "Rank",
+        no_text.alias("node"),
+        F.lit(None).cast("array<string>").alias("path"),
+    )
+    partial = survivors.select(
+        F.lit(False).alias("_route"),
+        "Source",
+        no_text.alias("Destination"),
+        no_text.alias("Route"),
+        "Path_Cost",
+        "Hops",
+        "Path_Capacity",
+        F.lit(None).cast("int").alias("Rank"),
+        "node",
+        "path",
+    )
+    return routes.unionByName(partial)
+
+
 def candidate_routes(
     clean: DataFrame,
     sources: DataFrame,
@@ -225,9 +266,9 @@ def candidate_routes(
             "Path_Capacity",
         )
         pool = arrived if best is None else best.drop("Rank").unionByName(arrived)
-        best = materialize(_keep_top(pool, cfg.k))
+        top = _keep_top(pool, cfg.k)
         # The k-th best cost of every pair that already has k routes.
-        bound = best.where(F.col("Rank") == cfg.k).select("Source", "Destination", F.col("Path_Cost").alias("bound"))
+        bound = top.where(F.col("Rank") == cfg.k).select("Source", "Destination", F.col("Path_Cost").alias("bound"))
         slack = (
             grown.select("Source", "node")
             .distinct()
@@ -236,9 +277,12 @@ def candidate_routes(
             .groupBy("Source", "node")
             .agg(F.max(F.coalesce(F.col("bound") - F.col("dist"), F.lit(INF))).alias("limit"))
         )
-        frontier = materialize(
-            grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit")).drop("limit")
-        )
+        survivors = grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit")).drop("limit")
+        # Kept routes and surviving partial paths are stored as one tagged
+        # table, so each round is a single checkpoint.
+        state = materialize(_round_state(top, survivors))
+        best = state.where("_route").select("Source", "Destination", "Route", "Path_Cost", "Hops", "Path_Capacity", "Rank")
+        frontier = state.where(~F.col("_route")).select("Source", "node", "path", "Path_Cost", "Path_Capacity", "Hops")
         if frontier.isEmpty():
             break
     else:
