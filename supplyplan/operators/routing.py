@@ -112,27 +112,38 @@ def route_destinations(clean: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
 
 
 def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(Source, Destination, MinHops)`` for every pair joined by a directed path of one or more edges."""
+    """``(Source, Destination, MinHops)`` for every pair joined by a directed path of one or more edges.
+
+    Breadth-first search from all plants at once over one state table
+    ``(Source, node, hops, fresh)``: each round extends only the nodes first
+    reached in the previous round, adds the newly reached ones and
+    checkpoints the state; the loop ends when a round reaches nothing new.
+    """
     links = clean.select(F.col("source").alias("node"), F.col("target").alias("next"))
-    frontier = materialize(
-        sources.select(F.col("Node").alias("Source"), F.col("Node").alias("node"), F.lit(0).alias("hops"))
+    state = materialize(
+        sources.select(
+            F.col("Node").alias("Source"), F.col("Node").alias("node"), F.lit(0).alias("hops"), F.lit(True).alias("fresh")
+        )
     )
-    visited = frontier
     for _ in range(max_rounds):
-        step = (
-            frontier.join(links, "node")
-            .select("Source", F.col("next").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .dropDuplicates(["Source", "node"])
-            .join(visited.select("Source", "node"), ["Source", "node"], "left_anti")
+        reached = (
+            state.where("fresh")
+            .join(links, "node")
+            .select("Source", F.col("next").alias("node"), (F.col("hops") + 1).alias("new_hops"))
+            .groupBy("Source", "node")
+            .agg(F.min("new_hops").alias("new_hops"))
         )
-        frontier = materialize(step)
-        if frontier.isEmpty():
+        merged = state.select("Source", "node", "hops").join(reached, ["Source", "node"], "full_outer")
+        fresh = F.col("hops").isNull()
+        state = materialize(
+            merged.select("Source", "node", F.coalesce("hops", "new_hops").alias("hops"), fresh.alias("fresh"))
+        )
+        if state.where("fresh").isEmpty():
             break
-        visited = materialize(visited.unionByName(frontier))
     else:
         raise RuntimeError("reachability did not converge")
     return (
-        visited.where(F.col("hops") > 0)
+        state.where(F.col("hops") > 0)
         .join(destinations.select(F.col("Node").alias("node")), "node", "left_semi")
         .select("Source", F.col("node").alias("Destination"), F.col("hops").cast("long").alias("MinHops"))
     )
