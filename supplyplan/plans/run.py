@@ -83,22 +83,35 @@ def supply_plan_run(
     # Keys must be unique before anything is written.
     require_empty(duplicate_fact_keys(facts), "fact table")
 
+    written = []
+
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        """Write a result table that later stages read again, computing it once.
+
+        With a typed format the later stages read the written table itself;
+        CSV would lose exact types, so there the table is checkpointed first.
+        """
+        if fmt == "csv":
+            df = keep(df)
+            written.append(res.write_table(df, out_dir, name, fmt))
+            return df
+        written.append(res.write_table(df, out_dir, name, fmt))
+        return res.read_result(spark, out_dir, name, fmt)
+
     demand = jobs.run_demand(facts, cfg.forecast, keep)
-    forecast = keep(demand.forecast)
+    forecast = publish(demand.forecast, "demand_intelligence_forecast_df")
     packs = jobs.run_packs(forecast, cfg.packs, keep)
     finance = jobs.run_finance(facts, packs.recommendations, scenarios, cfg.finance, keep)
     production = jobs.run_production(forecast, mappings, cfg.production, keep)
     routing = jobs.run_routing(edges, cfg.routing, keep)
-    routes = keep(routing.routes)
+    routes = publish(routing.routes, "dispatch_optimization_path_df")
 
     tables = {
-        "demand_intelligence_forecast_df": forecast,
         "demand_intelligence_metrics_df": demand.metrics,
         "pack_size_optimization_recommendations_df": packs.recommendations,
         "financial_impact_financial_table_df": finance.bridge,
         "production_planning_production_schedule_df": production.schedule,
         "production_planning_utilisation_summary_df": production.utilisation,
-        "dispatch_optimization_path_df": routes,
     }
     # Rows set aside by the quality checks are written only when there are any.
     set_aside = {
@@ -108,7 +121,7 @@ def supply_plan_run(
     if production.duplicate_mappings is not None:
         set_aside["data_quality_duplicate_mappings_df"] = production.duplicate_mappings
     tables.update({name: df for name, df in set_aside.items() if not df.isEmpty()})
-    written = [res.write_table(df, out_dir, name, fmt) for name, df in tables.items()]
+    written += [res.write_table(df, out_dir, name, fmt) for name, df in tables.items()]
 
     metrics = reports.run_metrics(
         demand.summary,

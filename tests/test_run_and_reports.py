@@ -76,3 +76,26 @@ def test_audit_flags_missing_and_empty_tables(spark, run_output, tmp_path):
 def test_audit_without_manifest_is_invalid(spark, tmp_path):
     audit = audit_results(spark, str(tmp_path)).collect()
     assert {r.Status for r in audit} == {"missing"} and not any(r.Valid for r in audit)
+
+
+def test_csv_result_set_is_complete_and_matches_parquet(spark, data_dir, run_output, tmp_path_factory):
+    root = f"{data_dir}/sf0.001"
+    out = str(tmp_path_factory.mktemp("plan-run-csv"))
+    csv_run = supply_plan_run(
+        spark,
+        read_table(spark, root, "sku_daily"),
+        read_table(spark, root, "sku_plants"),
+        read_table(spark, root, "network_edges"),
+        read_table(spark, root, "scenarios"),
+        out,
+        PlanConfig(),
+        fmt="csv",
+    )
+    assert sorted(csv_run.tables) == sorted(run_output.tables)
+    assert all(r.Valid for r in audit_results(spark, csv_run.out_dir).collect())
+
+    def routes(run):
+        rows = run.read(spark, "dispatch_optimization_path_df").collect()
+        return sorted((r.Source, r.Destination, r.Selected_Route) for r in rows)
+
+    assert routes(csv_run) == routes(run_output)
