@@ -41,14 +41,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Daily ``SalesOrderQty``, ``Lines`` and ``Orders`` per ``(Date, SkuId)`` from raw lines.
 
-    The lines are shuffled once by ``OrderId``: copies of a line share its
-    order, so removing copies and the per-order totals both run inside that
-    partitioning without another exchange, and no order id is hot. The daily
-    totals then aggregate partially before their own shuffle, so a SKU-day
-    with a huge number of orders is reduced on the map side instead of in one
-    task.
+    Copies are removed per line, totals are taken per order, then per day.
+    Each step aggregates partially before its shuffle, so a line delivered
+    a huge number of times, an order with a huge number of lines and a
+    SKU-day with a huge number of orders are all reduced on the map side
+    instead of landing whole in one task. Shuffling the raw lines once by
+    order would save an exchange but would give up that protection.
     """
-    per_order = distinct_lines(lines.repartition("OrderId")).groupBy("OrderDate", "SkuId", "OrderId").agg(
+    per_order = distinct_lines(lines).groupBy("OrderDate", "SkuId", "OrderId").agg(
         F.sum("Qty").alias("Qty"), F.count("*").alias("Lines")
     )
     return per_order.groupBy(F.col("OrderDate").alias("Date"), "SkuId").agg(
