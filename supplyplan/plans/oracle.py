@@ -558,6 +558,88 @@ FROM bridge b JOIN metrics m USING (SkuId) JOIN packs p USING (SkuId) JOIN sched
 """,
 )
 
+# Stage metrics of a full run (three baseline models, active scenario 'base') in long form.
+_RUN_METRIC_ROWS = (
+    ("Demand Intelligence", "demand_summary",
+     ("Global_Test_WAPE", "Global_Test_MAE", "SKUs_Forecasted", "Excluded_SKUs", "RF_Win_Rate")),
+    ("Pack Size Optimization", "velocity_counts", ("fast_movers", "medium_movers", "slow_movers")),
+    ("Financial Impact", "active_finance", ("Revenue_Change_Pct", "Operating_Contribution_Change_Pct")),
+    ("Production Planning", "production_summary", ("plants_analysed", "avg_target_utilisation")),
+    ("Dispatch Optimization", "routing_summary",
+     ("total_plants", "average_network_hops", "average_path_cost", "total_candidate_routes_evaluated")),
+)
+
+
+def _run_metrics_cte() -> str:
+    rows = [
+        "SELECT 'Financial Impact' AS Agent, 'Scenario' AS Metric, CAST(NULL AS DOUBLE) AS Value, Scenario AS ValueText"
+        " FROM active_finance"
+    ]
+    for agent, table, metrics in _RUN_METRIC_ROWS:
+        for m in metrics:
+            rows.append(
+                f"SELECT '{agent}', '{m}', CAST({m} AS DOUBLE), CAST(NULL AS VARCHAR) FROM {table} WHERE {m} IS NOT NULL"
+            )
+    union = "\n  UNION ALL ".join(rows)
+    return f"""
+velocity_counts AS (
+  SELECT count(*) FILTER (WHERE VelocityClass = 'fast_mover') AS fast_movers,
+    count(*) FILTER (WHERE VelocityClass = 'medium_mover') AS medium_movers,
+    count(*) FILTER (WHERE VelocityClass = 'slow_mover') AS slow_movers
+  FROM packs
+),
+active_finance AS (SELECT * FROM fin_summary WHERE Scenario = 'base'),
+run_metrics AS (
+  {union}
+)"""
+
+
+THROUGH_RUN = THROUGH_FINANCE + (METRICS_CTE, PRODUCTION_CTE, ROUTING_CTE, _run_metrics_cte())
+RUN_METRICS_SQL = _q(THROUGH_RUN, "SELECT * FROM run_metrics", recursive=True)
+
+
+def _metric(agent: str, metric: str) -> str:
+    return f"max(Value) FILTER (WHERE Agent = '{agent}' AND Metric = '{metric}')"
+
+
+# Dashboard headline figures of the run at 1 dp.
+KPI_OVERVIEW_SQL = _q(
+    THROUGH_RUN,
+    f"""
+SELECT max(ValueText) FILTER (WHERE Agent = 'Financial Impact' AND Metric = 'Scenario') AS Scenario,
+  {_r(_metric("Financial Impact", "Operating_Contribution_Change_Pct"), 1)} AS Contribution_Change_Pct,
+  {_r(_metric("Financial Impact", "Revenue_Change_Pct"), 1)} AS Revenue_Change_Pct,
+  {_r(_metric("Dispatch Optimization", "average_network_hops"), 1)} AS Average_Network_Hops,
+  {_r(_metric("Demand Intelligence", "Global_Test_WAPE"), 1)} AS Global_Test_WAPE
+FROM run_metrics
+""",
+    recursive=True,
+)
+
+# One explanation per model choice, pack and route; numbers rounded half-even before formatting.
+DECISION_LOG_SQL = _q(
+    THROUGH_PACKS + (ROUTING_CTE,),
+    f"""
+SELECT 'Demand Intelligence' AS agent, printf('Model Selection (%s)', SkuId) AS action,
+  printf('Selected %s (WAPE: %s%%) because validation WAPE was lower than %s (WAPE: %s%%).',
+    SelectedModel, printf('%.1f', {_r("Validation_WAPE", 1)}), coalesce(RunnerUp, 'None'),
+    printf('%.1f', {_r("coalesce(RunnerUp_WAPE, 0.0)", 1)})) AS details
+FROM sel
+UNION ALL
+SELECT 'Pack Size Optimization', printf('Pack Size Recommendation (%s)', SkuId),
+  printf('Selected %d units because it satisfies MOQ 100 and case multiple 12.', RecommendedPackQty)
+FROM packs
+UNION ALL
+SELECT 'Dispatch Optimization', printf('Route Selection (%s -> %s)', Source, Destination),
+  printf('Selected %s out of %d candidates. Cost: %s. Capacity > 50 requirement met: %s. Reason: %s.',
+    Selected_Route, Candidate_Route_Count,
+    CASE WHEN abs(Path_Cost) < 1e7 THEN CAST(Path_Cost AS VARCHAR) ELSE printf('%.1f', Path_Cost) END,
+    CASE WHEN Capacity_Feasibility THEN 'True' ELSE 'False' END, Selection_Reason)
+FROM routes
+""",
+    recursive=True,
+)
+
 ORACLE_SQL = {
     "fact_ingest_upsert": FACT_TABLE_SQL,
     "daily_sales_from_order_lines": DAILY_SALES_SQL,
@@ -612,5 +694,8 @@ ORACLE_SQL = {
     "select_routes": ROUTES_SQL,
     "routing_job": ROUTES_SQL,
     "routing_summary": ROUTING_SUMMARY_SQL,
+    "run_metrics": RUN_METRICS_SQL,
+    "kpi_overview": KPI_OVERVIEW_SQL,
+    "decision_log": DECISION_LOG_SQL,
     "route_bottleneck_edges": BOTTLENECK_EDGES_SQL,
 }
