@@ -93,3 +93,24 @@ def test_level_wise_forest_equals_recursive_trees_on_the_same_bootstrap():
         for row in np.vstack([x, rng.integers(-1, 16, (20, 2))]):
             want = [_brute_predict(t, row) for t in trees]
             assert forest.leaves(row).tolist() == want
+
+
+def test_held_out_weekly_pattern_is_continued_exactly():
+    week = np.array([3.0, 9.0, 4.0, 12.0, 7.0, 1.0, 15.0])
+    series = np.tile(week, 20)
+    history, held_out = series[:-14], series[-14:]
+    assert np.array_equal(recursive_forecast(history, 14), held_out)
+
+
+def test_held_out_accuracy_beats_the_last_value_on_a_noisy_week():
+    rng = np.random.default_rng(7)
+    week = np.array([20.0, 35.0, 30.0, 60.0, 80.0, 10.0, 5.0])
+    series = np.tile(week, 30) + rng.normal(0, 3, 210).round()
+    history, held_out = series[:-28], series[-28:]
+
+    def wape(p):
+        return np.abs(held_out - p).sum() / held_out.sum() * 100
+
+    forest = wape(recursive_forecast(history, 28))
+    naive = wape(np.full(28, history[-1]))
+    assert forest < 15.0 < naive
