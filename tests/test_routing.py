@@ -164,3 +164,23 @@ def test_bottleneck_edges_count_ties_and_skip_unlimited_routes(spark):
         ("S_1", "Customer_A"): (80.0, 2),
         ("S_1", "Customer_B"): (30.0, 2),
     }
+
+
+def test_routes_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(3)
+    nodes = ["P_1", "P_2"] + [f"S_{i}" for i in range(6)] + [f"Customer_{i}" for i in range(5)]
+    rows = {}
+    for _ in range(40):
+        s, t = rnd.sample(nodes, 2)
+        if not s.startswith("Customer"):
+            rows[(s, t)] = float(rnd.randint(1, 9))
+    edge_rows = [(s, t, c, float(rnd.choice([40, 60, 500]))) for (s, t), c in rows.items()]
+
+    def run(edges):
+        clean = rt.clean_edges(edges)
+        endpoints = rt.network_endpoints(clean)
+        routes = rt.select_routes(rt.candidate_routes(clean, rt.route_sources(endpoints), rt.route_destinations(clean)))
+        return sorted(tuple(r) for r in routes.collect())
+
+    edges = edges_df(spark, edge_rows)
+    assert run(edges.repartition(7)) == run(edges.coalesce(1))
