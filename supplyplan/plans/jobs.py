@@ -60,12 +60,18 @@ def run_demand(facts: DataFrame, cfg: ForecastConfig = ForecastConfig(), materia
     With the random forest configured, the forest is fitted at the
     validation origin for every SKU but refitted at the test origin only for
     the SKUs it wins.
+
+    The positioned history (one narrow row per fact row of an eligible SKU)
+    feeds every later step. Whenever the stage materialises its results, it
+    is materialised first, so the fact table is resolved and shuffled by SKU
+    once, not once per result that is computed.
     """
-    positioned = dm.positioned_history(facts, cfg)
+    uses_forest = FOREST in cfg.models
+    # Forest fits are costly and feed several outputs: with the forest, always keep.
+    keep = materialize_now if uses_forest and materialize is _same else materialize
+    positioned = keep(dm.positioned_history(facts, cfg))
     eligibility = dm.history_eligibility(facts, cfg)
-    if FOREST in cfg.models:
-        # Forest fits are costly and feed several outputs: always keep them.
-        keep = materialize if materialize is not _same else materialize_now
+    if uses_forest:
         rf_val = keep(forest_forecasts(positioned, cfg, dm.VALIDATION))
         errors = dm.model_errors(dm.candidate_forecasts(positioned, cfg, rf_val), dm.VALIDATION)
         selection = keep(dm.select_model(errors))
