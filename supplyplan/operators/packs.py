@@ -81,3 +81,34 @@ def velocity_counts(packs: DataFrame) -> DataFrame:
         F.count_if(cls == MEDIUM).cast("long").alias("medium_movers"),
         F.count_if(cls == SLOW).cast("long").alias("slow_movers"),
     )
+
+
+def stock_cover(facts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Days of cover of each forecast SKU's latest stock reading at its mean daily forecast.
+
+    The reading is the fact row with the latest date among those carrying
+    ``OnHandQty``. Cover is stock divided by demand, null without a reading
+    or without positive demand; ``Below_Target`` flags cover under the SKU's
+    class coverage days (null when cover is null), the SKUs whose packs are
+    due now. The reading is a grouped ``max_by``, so one SKU's history never
+    has to meet in one task.
+    """
+    require_columns(facts, ("SkuId", "Date", "OnHandQty"), "stock_cover")
+    require_columns(targets, ("SkuId", "VelocityClass", "Demand", "CoverageDays"), "stock_cover")
+    latest = (
+        facts.where(F.col("OnHandQty").isNotNull())
+        .groupBy("SkuId")
+        .agg(F.max_by(F.struct("Date", "OnHandQty"), "Date").alias("s"))
+    )
+    demand = F.col("Demand")
+    cover = F.when(demand > 0, F.col("s.OnHandQty") / F.when(demand > 0, demand))
+    return targets.join(latest, "SkuId", "left").select(
+        "SkuId",
+        "VelocityClass",
+        "CoverageDays",
+        F.col("s.Date").alias("Stock_Date"),
+        F.col("s.OnHandQty").alias("OnHandQty"),
+        "Demand",
+        cover.alias("Cover_Days"),
+        (cover < F.col("CoverageDays")).alias("Below_Target"),
+    )

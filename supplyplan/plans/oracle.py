@@ -474,6 +474,19 @@ SELECT count(*) FILTER (WHERE VelocityClass = 'fast_mover') AS fast_movers,
 FROM packs
 """,
 )
+# Latest stock reading per forecast SKU, its days of cover at mean daily demand, and the class target check.
+STOCK_COVER_SQL = _q(
+    THROUGH_PACKS,
+    """
+SELECT t.SkuId, t.VelocityClass, t.CoverageDays, s.Stock_Date, s.OnHandQty, t.Demand,
+  CASE WHEN t.Demand > 0 THEN s.OnHandQty / t.Demand END AS Cover_Days,
+  (CASE WHEN t.Demand > 0 THEN s.OnHandQty / t.Demand END) < t.CoverageDays AS Below_Target
+FROM targets t LEFT JOIN (
+  SELECT SkuId, max(Date) AS Stock_Date, arg_max(OnHandQty, Date) AS OnHandQty
+  FROM facts WHERE OnHandQty IS NOT NULL GROUP BY SkuId
+) s USING (SkuId)
+""",
+)
 AVERAGES_SQL = _q(THROUGH_FINANCE, "SELECT * FROM averages")
 PARAMETERS_SQL = _q(THROUGH_FINANCE, "SELECT * FROM params")
 INPUTS_SQL = _q(THROUGH_FINANCE, "SELECT * FROM inputs")
@@ -673,6 +686,7 @@ ORACLE_SQL = {
     "coverage_targets": COVERAGE_SQL,
     "pack_recommendations": PACKS_SQL,
     "velocity_counts": VELOCITY_COUNTS_SQL,
+    "stock_cover_days": STOCK_COVER_SQL,
     "sku_history_averages": AVERAGES_SQL,
     "scenario_parameters": PARAMETERS_SQL,
     "scenario_inputs": INPUTS_SQL,

@@ -251,6 +251,11 @@ def velocity_counts(spark: SparkSession, root: str) -> DataFrame:
     return _packs(spark, root).counts
 
 
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of cover of each forecast SKU's latest stock at its mean daily forecast, against its class target."""
+    return pk.stock_cover(_facts(spark, root, FINANCE_COLUMNS), _packs(spark, root).targets)
+
+
 def pack_sizing_job(spark: SparkSession, root: str) -> DataFrame:
     result = jobs.run_packs(_forecast(spark, root), materialize=_keep)
     out = _write(spark, "pack-sizing", {"recommendations_df": result.recommendations, "velocity_counts_df": result.counts})

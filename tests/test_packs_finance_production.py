@@ -137,3 +137,28 @@ def test_unmapped_and_twice_mapped_skus_get_a_null_plant(spark):
     assert set(util) == {"P_1", None}
     assert util[None].TotalDailyLoad == pytest.approx((2.0 + 3.0 + 4.0) * 1.05)
     assert prod.production_summary(prod.plant_utilisation(sched)).first().plants_analysed == 2
+
+
+def test_stock_cover_uses_the_latest_reading_and_flags_short_cover(spark):
+    import datetime as dt
+
+    d = dt.date(2024, 1, 1)
+    facts = spark.createDataFrame(
+        [
+            ("A", d, 500.0),
+            ("A", d + dt.timedelta(days=3), 100.0),  # latest reading wins
+            ("A", d + dt.timedelta(days=5), None),  # a day without a stock figure is skipped
+            ("B", d, 900.0),
+            ("C", d, 50.0),
+        ],
+        "SkuId string, Date date, OnHandQty double",
+    )
+    targets = spark.createDataFrame(
+        [("A", "fast_mover", 20.0, 14), ("B", "slow_mover", 10.0, 90), ("C", "medium_mover", 0.0, 30), ("D", "slow_mover", 5.0, 90)],
+        "SkuId string, VelocityClass string, Demand double, CoverageDays long",
+    )
+    got = {r.SkuId: (r.Stock_Date, r.OnHandQty, r.Cover_Days, r.Below_Target) for r in pk.stock_cover(facts, targets).collect()}
+    assert got["A"] == (d + dt.timedelta(days=3), 100.0, 5.0, True)
+    assert got["B"] == (d, 900.0, 90.0, False)  # exactly on target is not below it
+    assert got["C"] == (d, 50.0, None, None)  # no demand: cover is undefined
+    assert got["D"] == (None, None, None, None)  # no stock reading at all
