@@ -29,6 +29,8 @@ ODD_SET = (
     "scenario_parameters",
     "clean_edges",
     "network_endpoints",
+    "stock_cover_days",
+    "route_bottleneck_edges",
 )
 
 
