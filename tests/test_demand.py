@@ -180,3 +180,17 @@ def test_model_accuracy_counts_wins_and_near_misses(spark):
     assert got["naive_last"] == (3, 2, 2, 5.0)
     assert got["rolling_mean_7d"] == (3, 1, 3, pytest.approx(13.5 / 3))
     assert got["seasonal_naive_7d"] == (3, 0, 2, 8.0)
+
+
+def test_test_values_never_reach_the_forest_or_the_choice(spark):
+    cfg = ForecastConfig(validation_rows=10, test_rows=10, min_train_rows=30, models=FOUR_MODELS.models)
+    base = {f"S{i}": [float((d * (i + 1)) % 13 + (d % 7) * 2) for d in range(70)] for i in range(3)}
+    outcomes = []
+    for scale in (1.0, 50.0):
+        # Only the last 10 rows (the test period) differ between the two runs.
+        series = {k: v[:60] + [x * scale for x in v[60:]] for k, v in base.items()}
+        result = jobs.run_demand(facts_df(spark, series), cfg)
+        choice = sorted((r.SkuId, r.SelectedModel, r.Validation_WAPE) for r in result.selection.collect())
+        forecast = sorted((r.SkuId, str(r.Date), r.ForecastQty) for r in result.forecast.collect())
+        outcomes.append((choice, forecast))
+    assert outcomes[0] == outcomes[1]
