@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig
 from supplyplan.functions import errors
 from supplyplan.operators import demand as dm
+from supplyplan.operators.forest import forest_forecasts
 from supplyplan.plans import jobs
 
 SMALL = ForecastConfig(validation_rows=10, test_rows=10, min_train_rows=30)
@@ -194,3 +195,16 @@ def test_test_values_never_reach_the_forest_or_the_choice(spark):
         forecast = sorted((r.SkuId, str(r.Date), r.ForecastQty) for r in result.forecast.collect())
         outcomes.append((choice, forecast))
     assert outcomes[0] == outcomes[1]
+
+
+def test_forest_forecasts_do_not_depend_on_partitioning(spark):
+    cfg = ForecastConfig(validation_rows=10, test_rows=10, min_train_rows=30, models=FOUR_MODELS.models)
+    series = {f"S{i}": [float((d * (i + 3)) % 17 + (d % 7)) for d in range(75)] for i in range(4)}
+    facts = facts_df(spark, series)
+
+    def forest(df):
+        positioned = dm.positioned_history(df, cfg)
+        rows = forest_forecasts(positioned, cfg, dm.VALIDATION).collect()
+        return sorted((r.SkuId, str(r.Date), r.ForecastQty) for r in rows)
+
+    assert forest(facts.repartition(7)) == forest(facts.coalesce(1))
