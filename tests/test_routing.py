@@ -184,3 +184,28 @@ def test_routes_do_not_depend_on_partitioning(spark):
 
     edges = edges_df(spark, edge_rows)
     assert run(edges.repartition(7)) == run(edges.coalesce(1))
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_bottleneck_edges_match_a_python_count(spark, seed):
+    rnd = random.Random(seed)
+    nodes = ["P_1", "P_2", "P_3"] + [f"S_{i}" for i in range(5)] + [f"Customer_{i}" for i in range(6)]
+    rows = {}
+    for _ in range(35):
+        s, t = rnd.sample(nodes, 2)
+        if not s.startswith("Customer"):
+            rows[(s, t)] = (float(rnd.randint(1, 9)), rnd.choice([40.0, 60.0, 60.0, 500.0, None]))
+    _, result = routes_of(spark, [(s, t, c, cap) for (s, t), (c, cap) in rows.items()])
+    capacity = {(r.source, r.target): r.capacity for r in result.clean.collect()}
+    want = {}
+    for r in result.routes.collect():
+        hops = r.Selected_Route.split(" -> ")
+        caps = [capacity[(a, b)] for a, b in zip(hops, hops[1:])]
+        least = min(caps)
+        if math.isinf(least):
+            continue
+        for a, b in zip(hops, hops[1:]):
+            if capacity[(a, b)] == least:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    got = {(r.source, r.target): r.Bottleneck_Routes for r in rt.bottleneck_edges(result.routes, result.clean).collect()}
+    assert got == want and want
