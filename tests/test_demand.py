@@ -208,3 +208,28 @@ def test_forest_forecasts_do_not_depend_on_partitioning(spark):
         return sorted((r.SkuId, str(r.Date), r.ForecastQty) for r in rows)
 
     assert forest(facts.repartition(7)) == forest(facts.coalesce(1))
+
+
+def test_model_accuracy_matches_a_python_count(spark):
+    import random
+
+    rnd = random.Random(5)
+    order = ["naive_last", "rolling_mean_7d", "seasonal_naive_7d"]
+    rows = []
+    for k in range(40):
+        # Values on a coarse grid, so ties and exact 1-point gaps occur.
+        rows += [(f"S{k}", m, rnd.randint(0, 12) * 0.5) for m in order]
+    errs = spark.createDataFrame(rows, "SkuId string, Model string, WAPE double")
+    sel = dm.select_model(errs.withColumns({"MAE": F.lit(0.0), "RMSE": F.lit(0.0), "sMAPE": F.lit(0.0)}))
+    got = {r.Model: (r.SKUs, r.Wins, r.Near_Winner_SKUs) for r in dm.model_accuracy(errs, sel).collect()}
+    by_sku = {}
+    for sku, m, w in rows:
+        by_sku.setdefault(sku, {})[m] = w
+    want = {m: [0, 0, 0] for m in order}
+    for scores in by_sku.values():
+        winner = min(order, key=lambda m: (scores[m], order.index(m)))
+        for m in order:
+            want[m][0] += 1
+            want[m][1] += m == winner
+            want[m][2] += scores[m] - scores[winner] <= 1.0
+    assert got == {m: tuple(v) for m, v in want.items()}
