@@ -191,8 +191,9 @@ def test_test_values_never_reach_the_forest_or_the_choice(spark):
         # Only the last 10 rows (the test period) differ between the two runs.
         series = {k: v[:60] + [x * scale for x in v[60:]] for k, v in base.items()}
         result = jobs.run_demand(facts_df(spark, series), cfg)
-        choice = sorted((r.SkuId, r.SelectedModel, r.Validation_WAPE) for r in result.selection.collect())
-        forecast = sorted((r.SkuId, str(r.Date), r.ForecastQty) for r in result.forecast.collect())
+        # Sums may differ in the last bit with the summation order, so compare at 9 dp.
+        choice = sorted((r.SkuId, r.SelectedModel, round(r.Validation_WAPE, 9)) for r in result.selection.collect())
+        forecast = sorted((r.SkuId, str(r.Date), round(r.ForecastQty, 9)) for r in result.forecast.collect())
         outcomes.append((choice, forecast))
     assert outcomes[0] == outcomes[1]
 
