@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.components import components
 from supplyplan.llm.storage import stored
 from supplyplan.llm.words import combine, mix, shingle_sets, text_slices
+from supplyplan.session import materialize
 
 
 @dataclass(frozen=True)
@@ -21,16 +24,25 @@ class NearDedupConfig:
     """Two texts are linked when ``100 * intersection >= percent * union`` of their shingle sets.
 
     With 32 bands of 4 bins, a pair at a similarity of 0.75 shares no bucket
-    with a probability of about 5 in a million.
+    with a probability of about 5 in a million. Buckets of more than
+    ``small_bucket`` texts that are not all linked are dealt again by
+    ``finer_keys`` keys of ``finer_rows`` more bins, which leaves that
+    probability at about 2 in 10,000 for a pair that only such buckets join.
     """
 
     shingle_words: int = 5
     percent: int = 75
     bands: int = 32
     rows: int = 4
+    small_bucket: int = 256
+    finer_rows: int = 5
+    finer_keys: int = 5
 
 
-_SKETCH = "doc_id long, n_shingles long, set_id binary, buckets array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_id binary, buckets array<long>, marks array<long>"
+
+#: A mark is four bits of a bin's value; a long holds sixteen.
+_MARK_BITS, _MARKS = 4, 16
 
 
 def _bins(config: NearDedupConfig) -> int:
@@ -75,9 +87,12 @@ def _sketches(config: NearDedupConfig):
             keys = combine([*(grid[:, :, k].ravel() for k in range(config.rows)), band.ravel()]).view(np.int64)
             ends = np.cumsum([config.bands * (n > 0) for n in sizes])
             buckets = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(keys))
+            bits = (mix(grid.reshape(-1, _MARKS)) & np.uint64(15)) << (np.arange(_MARKS, dtype=np.uint64) * np.uint64(_MARK_BITS))
+            packed = np.bitwise_or.reduce(bits, axis=1).view(np.int64)
+            marks = pa.ListArray.from_arrays(pa.array([0, *(ends * bins // _MARKS // config.bands)], pa.int32()), pa.array(packed))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), buckets],
-                ["doc_id", "n_shingles", "set_id", "buckets"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), buckets, marks],
+                ["doc_id", "n_shingles", "set_id", "buckets", "marks"],
             )
 
     return run
@@ -114,44 +129,81 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     return sized.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _shared_buckets(leaders: DataFrame) -> DataFrame:
-    """The nodes of every bucket that holds several, each with the bucket's smallest node as its hub."""
-    members = leaders.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("hub"), F.count("*").alias("width"))
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """The members of every bucket that holds several, each with the bucket's smallest node as its hub."""
+    carried = [c for c in ("node", "n_shingles", "root", "marks") if c in members.columns]
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(*carried)).alias("hub"), F.count("*").alias("width"))
     return stored(members.join(hubs.where("width > 1"), "bucket"), "buckets")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Component links between nodes that share buckets, one star of pairs per bucket at a time.
+def _alike(config: NearDedupConfig) -> Column:
+    """Whether the marks ``ma`` and ``mb`` of two nodes leave room for a link.
 
-    The first star of a bucket joins its smallest node to the others. A bucket
-    whose nodes are then still in several components gets more hubs, four
-    times as many each round, until every node has been one. Pairs inside a
-    component are never made, so a large group of near copies stays linear,
-    and no link between different components is missed.
+    Marks of linked sets agree in a known share of bins; pairs more than five
+    standard deviations below it are ruled out.
     """
-    star = members.where("node > hub.node").select(
-        F.col("hub.node").alias("a"), F.col("hub.n_shingles").alias("na"), F.col("node").alias("b"), F.col("n_shingles").alias("nb")
-    )
-    roots = components(_confirmed(_possible(star, percent), sets, percent))
-    members = members.drop("hub").withColumn("turn", F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 30)) / float(1 << 30))
-    done, reach = 0.0, 4.0
+    bins = _bins(config)
+    share = config.percent / 100
+    share += (1 - share) / 2**_MARK_BITS
+    least = bins * share - 5 * math.sqrt(bins * share * (1 - share))
+    differing = []
+    for k in range(bins // _MARKS):
+        x = F.get("ma", F.lit(k)).bitwiseXOR(F.get("mb", F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
+    return bins - reduce(lambda a, b: a + b, differing) >= least
+
+
+def _finer(members: DataFrame, config: NearDedupConfig, level: int) -> DataFrame:
+    """Members dealt to smaller buckets, by several keys of more marks each."""
+    draw = np.random.default_rng(level)
+
+    def mark(k: int) -> Column:
+        return F.shiftrightunsigned(F.get("marks", F.lit(k // _MARKS)), k % _MARKS * _MARK_BITS).bitwiseAND(F.lit(15))
+
+    keys = [
+        F.xxhash64("bucket", F.lit(key), *(mark(int(k)) for k in draw.choice(_bins(config), config.finer_rows, replace=False)))
+        for key in range(config.finer_keys)
+    ]
+    return members.select("node", "n_shingles", "root", "marks", F.explode(F.array(*keys)).alias("bucket"))
+
+
+def _links(leaders: DataFrame, members: DataFrame, sets: DataFrame, config: NearDedupConfig) -> DataFrame:
+    """Component links between nodes that share buckets.
+
+    A star of pairs joins each bucket's smallest node to the others. Where a
+    bucket's nodes are then still in several components, a small bucket is
+    compared across them in full; a large one is dealt to finer buckets, which
+    get stars in turn. Pairs inside a component are never made, so the number
+    of pairs follows the number of nodes, not the square of a group.
+    """
+    few = F.col("width") <= config.small_bucket
+    hub, rest = F.col("hub"), F.col("node") > F.col("hub.node")
+    star = [hub["node"].alias("a"), hub["n_shingles"].alias("na"), F.col("node").alias("b"), F.col("n_shingles").alias("nb")]
+    roots = components(_confirmed(_possible(members.where(rest).select(*star), config.percent), sets, config.percent))
+    members, marks, level = members.drop("hub"), leaders.select("node", "marks"), 0
     while True:
-        placed = members.join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
-        placed = placed.withColumn("root", F.coalesce("root", "node"))
+        own = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        placed = members.drop("root").join(own, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = stored(placed.join(split.select("bucket"), "bucket").where(F.col("width") > done), "buckets")
+        placed = placed.join(split.select("bucket"), "bucket")
+        members = stored(placed if level else placed.join(marks, "node"), "open-buckets")
         if members.isEmpty():
             return roots
-        turn = F.col("turn") * F.col("width")
-        hub = members.where((turn >= done) & (turn < reach))
-        pairs = hub.select(
-            "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("root").alias("ra")
-        ).join(members.select("bucket", F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("root").alias("rb")), "bucket")
-        found = _confirmed(_possible(pairs.where("ra <> rb"), percent), sets, percent)
-        roots = components(roots.unionByName(found))
-        members = members.drop("root")
-        done, reach = reach, 4 * reach
+        names = {"node": "", "n_shingles": "n", "root": "r", "marks": "m"}
+        one, two = (
+            members.where(few).select("bucket", *(F.col(c).alias(n + side if n else side) for c, n in names.items())) for side in "ab"
+        )
+        pairs = one.join(two, "bucket").where((F.col("a") < F.col("b")) & (F.col("ra") != F.col("rb")) & _alike(config))
+        level += 1
+        members = _with_hubs(_finer(members.where(~few), config, level))
+        across = members.where(rest & (hub["root"] != F.col("root"))).select(*star, hub["marks"].alias("ma"), F.col("marks").alias("mb"))
+        pairs = pairs.select("a", "na", "b", "nb").unionByName(across.where(_alike(config)).select("a", "na", "b", "nb"))
+        found = materialize(_confirmed(_possible(pairs, config.percent), sets, config.percent))
+        if not found.isEmpty():
+            roots = components(roots.unionByName(found))
+        members = members.drop("hub")
 
 
 def near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> DataFrame:
@@ -175,11 +227,12 @@ def near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> D
         nodes.select(F.col("set_id").alias("leader_set"), "node"),
         (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("leader_set")),
     )
-    members = _shared_buckets(stored(leaders.select("node", "n_shingles", "buckets"), "leaders"))
+    leaders = stored(leaders.select("node", "n_shingles", "buckets", "marks"), "leaders")
+    members = _with_hubs(leaders.select("node", "n_shingles", F.explode("buckets").alias("bucket")))
     wanted = members.select("node").distinct()
     texts = docs.join(wanted, docs.doc_id == wanted.node).select("node", "text")
     sets = stored(texts.mapInArrow(_full_sets(config), "node long, shingles array<long>"), "shingles")
-    roots = _links(members, sets, config.percent)
+    roots = _links(leaders, members, sets, config)
     placed = nodes.join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
     placed = placed.select("set_id", F.coalesce("root", "node").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
