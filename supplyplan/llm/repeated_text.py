@@ -222,7 +222,7 @@ def _repeated_starts(docs: DataFrame, config: RepeatedTextConfig) -> DataFrame:
     """Intervals of window starts (doc, version, low, high) whose ``min_bytes`` bytes also start elsewhere."""
     anchors = docs.mapInArrow(_anchors(config), "doc long, version long, core long, context long, at int, low int, high int")
     anchors = stored(anchors, "anchors")
-    cores = anchors.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core")
+    cores = stored(anchors.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core"), "shared-cores")
     anchors = stored(anchors.join(cores, "core"), "shared-anchors")
     contexts = anchors.groupBy("core", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "version", "at", "low", "high")).alias("sample")
