@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import combine, text_slices, word_hashes
 
 
@@ -73,6 +73,7 @@ def _text_seeds(config: DecontaminationConfig, shared):
     return run
 
 
+@frees_tables
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, config: DecontaminationConfig | None = None) -> DataFrame:
     """Find benchmark items (item_id, text) inside training documents (doc_id, text).
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import mix, text_slices
 
 UNKNOWN = "und"
@@ -78,6 +78,7 @@ def _slots(grams: np.ndarray, config: LanguageConfig) -> Iterator[np.ndarray]:
         yield (mix(grams + np.uint64(k << 56)) % np.uint64(config.slots)).astype(np.int64)
 
 
+@frees_tables
 def _filter(known: DataFrame, config: LanguageConfig) -> tuple[list[str], np.ndarray]:
     """Language names, and per filter slot a bit mask of the languages (64 to a plane) with an n-gram there.
 

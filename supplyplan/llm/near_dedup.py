@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.components import components
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import combine, mix, shingle_sets, text_slices
 from supplyplan.session import materialize
 
@@ -206,6 +206,7 @@ def _links(leaders: DataFrame, members: DataFrame, sets: DataFrame, config: Near
         members = members.drop("hub")
 
 
+@frees_tables
 def near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> DataFrame:
     """Group documents (doc_id, text) whose word-shingle sets are similar.
 

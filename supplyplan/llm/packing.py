@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,7 @@ def bucket_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return ends[::-1]
 
 
+@frees_tables
 def pack_documents(docs: DataFrame, length: Column | None = None, config: PackingConfig | None = None) -> DataFrame:
     """Assign every document (doc_id, text) to batches of sequences of similar length.
 

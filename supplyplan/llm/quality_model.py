@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.signals import with_counts
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 
 #: Features of a text, from its counts.
 FEATURES = {
@@ -136,6 +136,7 @@ def fit_additive_model(x: np.ndarray, y: np.ndarray, config: QualityModelConfig)
     return model
 
 
+@frees_tables
 def quality_scores(docs: DataFrame, labels: DataFrame, config: QualityModelConfig | None = None) -> DataFrame:
     """Score how likely each document (doc_id, text) is of good quality, learning from ``labels`` (doc_id, quality).
 

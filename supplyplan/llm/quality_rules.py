@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.signals import with_counts
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ def _thresholds(measured: DataFrame, config: QualityRulesConfig) -> DataFrame:
     return joined.select("g.lang", "g.source", F.coalesce("by_lang_source", "by_lang", "by").alias("limits")).select("lang", "source", "limits.*")
 
 
+@frees_tables
 def quality_verdicts(docs: DataFrame, config: QualityRulesConfig | None = None) -> DataFrame:
     """Judge every document (doc_id, text, lang, source) by fixed base rules and by its group's own thresholds.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.front_coding import front_code, merge_runs
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import mix, text_slices
 
 
@@ -49,6 +49,7 @@ class RepeatedTextConfig:
 
 
 _GRAM = 8
+_SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _INTERVALS = "doc long, version long, low int, high int"
@@ -89,7 +90,7 @@ def _anchors(config: RepeatedTextConfig):
     width, reach = config.min_bytes, config.reach
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=_SLICE_BYTES):
             data, first = _bytes_of(batch.column("text"))
             size = np.diff(first)
             if not (size >= width).any():
@@ -199,7 +200,7 @@ def _window_hashes(config: RepeatedTextConfig):
     """Every single window of crowded anchors, for counting."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=_SLICE_BYTES):
             data, first = _bytes_of(batch.column("text"))
             hashes = _Hashes(data)
             for k, spots in enumerate(batch.column("spots").to_pylist()):
@@ -218,12 +219,19 @@ def _with_text(docs: DataFrame, spots: DataFrame) -> DataFrame:
     return docs.join(spots.groupBy("doc", "version").agg(F.collect_list(spot).alias("spots")), ["doc", "version"])
 
 
-def _repeated_starts(docs: DataFrame, config: RepeatedTextConfig) -> DataFrame:
-    """Intervals of window starts (doc, version, low, high) whose ``min_bytes`` bytes also start elsewhere."""
+@frees_tables
+def _shared_anchors(docs: DataFrame, config: RepeatedTextConfig) -> DataFrame:
+    """The anchors whose own string occurs at another anchor too."""
     anchors = docs.mapInArrow(_anchors(config), "doc long, version long, core long, context long, at int, low int, high int")
     anchors = stored(anchors, "anchors")
     cores = stored(anchors.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core"), "shared-cores")
-    anchors = stored(anchors.join(cores, "core"), "shared-anchors")
+    return anchors.join(cores, "core")
+
+
+@frees_tables
+def _repeated_starts(docs: DataFrame, config: RepeatedTextConfig) -> DataFrame:
+    """Per text, the intervals of window starts (low, high) whose ``min_bytes`` bytes also start elsewhere."""
+    anchors = _shared_anchors(docs, config)
     contexts = anchors.groupBy("core", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "version", "at", "low", "high")).alias("sample")
     )
@@ -250,7 +258,7 @@ def _repeated_starts(docs: DataFrame, config: RepeatedTextConfig) -> DataFrame:
         again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
         single = windows.join(again, "window").select("doc", "version", F.col("start").alias("low"), F.col("start").alias("high"))
         found = found.unionByName(single)
-    return found
+    return found.groupBy("doc", "version").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
 def _kept_bytes(data: bytes, spans: list[dict], width: int) -> tuple[bytes, int]:
@@ -268,7 +276,7 @@ def _cut(docs: DataFrame, config: RepeatedTextConfig, make: Callable, schema: st
         {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), "version": F.xxhash64("text")}
     )
     narrow = keyed.select("doc", "version", "text")
-    spans = _repeated_starts(narrow, config).groupBy("doc", "version").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = _repeated_starts(narrow, config)
     width = config.min_bytes
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.llm.storage import stored
+from supplyplan.llm.storage import frees_tables, stored
 
 _BAD = "=bad"
 
@@ -58,6 +58,7 @@ def _tokens() -> Column:
     return F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike(r"^\d+$")))
 
 
+@frees_tables
 def mined_rules(pages: DataFrame, config: UrlFilterConfig) -> DataFrame:
     """Token combinations of bad pages: ``tokens`` and ``confidence``, from pages with ``tokens`` and ``bad``.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _ODD = (np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
