@@ -17,7 +17,7 @@ listing them.
 
 The log is the source of truth: a derived partition lost to a failure in step
 2 is rebuilt by replaying the batch, and the result never depends on batch
-order. Work per merge grows with the periods a batch touches, not with the table.
+order. A batch with an undated row fails as a whole. Work per merge grows with the periods a batch touches, not with the table.
 """
 
 from __future__ import annotations
@@ -95,11 +95,12 @@ class DatePartitionedStore:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         rows = self.prepare(batch) if self.prepare else batch
         names = [f.name for f in self.log_schema.fields]
+        undated = F.raise_error(F.lit(f"a row of batch {batch_id} has no {self.date_col}")).cast("date")
         (
             rows.select(*names)
-            .where(F.col(self.date_col).isNotNull())
-            .withColumn(PERIOD_COL, self._period(self.date_col))
+            .withColumn(PERIOD_COL, F.coalesce(self._period(self.date_col), undated))
             .withColumn(BATCH_COL, F.lit(batch_id))
+            .hint("rebalance", PERIOD_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD_COL, BATCH_COL)
@@ -118,6 +119,7 @@ class DatePartitionedStore:
             self.derive(affected)
             .select(*derived_names)
             .withColumn(PERIOD_COL, self._period(self.derived_date_col))
+            .hint("rebalance", PERIOD_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD_COL)

@@ -9,8 +9,7 @@ from supplyplan.schemas import RAW_FACTS
 from supplyplan.sources import csv_io, wide
 from supplyplan.sources.facts import FactStore, resolve_facts
 from supplyplan.sources.order_lines import DailySalesStore, daily_sales, duplicate_order_lines
-from supplyplan.streaming.facts_stream import run_fact_stream
-from supplyplan.streaming.sales_stream import run_sales_stream
+from supplyplan.streaming.upserts import run_fact_stream, run_sales_stream
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 2, 3)
 T0 = dt.datetime(2024, 3, 1, 8, 0)
@@ -172,3 +171,63 @@ def test_sales_stream_counts_late_copies_once(spark, scratch):
     lines_df(spark, second).coalesce(1).write.mode("append").parquet(source)
     run_sales_stream(spark, source, store, ckpt)
     assert sorted_rows(store.daily()) == sorted_rows(daily_sales(lines_df(spark, first + second)))
+
+
+def test_two_streams_into_one_store_keep_each_others_rows(spark, scratch):
+    facts, sales = FactStore(spark, os.path.join(scratch, "facts")), DailySalesStore(spark, os.path.join(scratch, "sales"))
+    for k, sku in enumerate("AB"):
+        source = os.path.join(scratch, f"in{k}")
+        raw_df(spark, [raw_fact(D1, sku, 1.0, T0)]).write.parquet(f"{source}/facts")
+        lines_df(spark, [(k, k, D1, sku, 2.0)]).write.parquet(f"{source}/lines")
+        for _ in range(2):
+            run_fact_stream(spark, f"{source}/facts", facts, os.path.join(scratch, f"facts-ckpt{k}"))
+            run_sales_stream(spark, f"{source}/lines", sales, os.path.join(scratch, f"sales-ckpt{k}"))
+    assert sorted(r.SkuId for r in facts.facts().collect()) == ["A", "B"]
+    assert sorted(r.SkuId for r in sales.daily().collect()) == ["A", "B"]
+
+
+def test_undated_rows_fail_the_merge(spark, scratch):
+    with pytest.raises(Exception, match="has no Date"):
+        FactStore(spark, os.path.join(scratch, "facts")).merge(raw_df(spark, [raw_fact(None, "A", 1.0, T0)]))
+
+
+def test_wide_facts_leave_out_unreadable_dates(spark, scratch):
+    unit = os.path.join(scratch, wide.WIDE_DIR)
+    os.makedirs(unit)
+    with open(os.path.join(unit, wide.WIDE_FILES["SalesOrderQty"]), "w") as f:
+        f.write("Day,SKU_1\n2024-01-01,3\nsoon,4\n")
+    assert [tuple(r) for r in wide.read_dataset(spark, scratch).facts.collect()] == [(D1, "SKU_1", 3.0, 0.0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("bad", [{"Date": "2024"}, {"Date": "not-a-date"}, {"Price": "5d"}])
+def test_an_unreadable_cell_fails_even_a_count(spark, scratch, bad):
+    from supplyplan.schemas import FACTS
+    from supplyplan.sources.csv_io import read_facts_csv
+
+    cells = {n: "1" for n in FACTS.fieldNames()} | {"Date": "2024-01-01"}
+    path = os.path.join(scratch, "facts.csv")
+    with open(path, "w") as f:
+        f.write(",".join(cells) + "\n" + ",".join(cells.values()) + "\n")
+    assert read_facts_csv(spark, path).count() == 1
+    with open(path, "a") as f:
+        f.write(",".join((cells | bad).values()) + "\n")
+    with pytest.raises(Exception, match="cannot read"):
+        read_facts_csv(spark, path).count()
+
+
+def test_csv_results_keep_ids_as_written(spark, scratch):
+    from supplyplan.sources.results import read_result, write_table
+
+    rows = [("00012", 1.5), (" A ", None)]
+    write_table(spark.createDataFrame(rows, "SkuId string, Qty double"), scratch, "t", "csv")
+    assert sorted(map(tuple, read_result(spark, scratch, "t", "csv").collect())) == sorted(rows)
+
+
+def test_costs_in_the_decision_log_are_plain_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from supplyplan.plans.reports import _plain_number
+
+    costs = {21.59 + 23.82 + 9.41: "54.82", 0.0005: "0.0005", 12345678.25: "12345678.25", 150.0: "150.0"}
+    rows = spark.createDataFrame([(c,) for c in costs], "c double").select("c", _plain_number(F.col("c")))
+    assert dict(map(tuple, rows.collect())) == costs
