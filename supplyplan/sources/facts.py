@@ -36,8 +36,8 @@ def latest_versions(raw: DataFrame, columns=None) -> DataFrame:
     require_columns(raw, keep, "latest_versions")
     return (
         raw.groupBy(*FACT_KEY)
-        .agg(F.max_by(F.struct(*keep), "LoadedAt").alias("row"))
-        .select(*[F.col(f"row.{c}").alias(c) for c in keep])
+        .agg(*[F.max_by(c, "LoadedAt").alias(c) for c in keep if c not in FACT_KEY])
+        .select(*keep)
     )
 
 
