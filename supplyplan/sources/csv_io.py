@@ -7,6 +7,8 @@ non-empty cell that does not parse fails the job instead of becoming null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,17 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_PATTERNS = {"date": r"^\s*\d{4}-\d{2}-\d{2}\s*$"}
+
+
 def strict_cast(name: str, kind: str, present: bool = True) -> Column:
     """Cast a text column, failing on any non-empty cell that does not parse; empty cells are null."""
     if not present:
         return F.lit(None).cast(kind).alias(name)
     raw = F.col(f"`{name}`")
     blank = raw.isNull() | (F.trim(raw) == "")
-    parsed = raw.try_cast(kind)
+    parsed = F.when(raw.rlike(_PATTERNS.get(kind, _NUMBER)), raw.try_cast(kind))
     failure = F.raise_error(F.concat(F.lit(f"cannot read {name} as {kind}: "), raw)).cast(kind)
     return F.when(blank, F.lit(None).cast(kind)).when(parsed.isNull(), failure).otherwise(parsed).alias(name)
 
@@ -38,13 +44,10 @@ def read_facts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Long-format fact rows; an unparsable date or number fails the read."""
     raw = _read_text(spark, path)
     require_columns(raw, FACTS.fieldNames(), "read_facts_csv")
-    cols = []
-    for field in FACTS.fields:
-        if field.name == "SkuId":
-            cols.append(F.col("SkuId"))
-        else:
-            cols.append(strict_cast(field.name, field.dataType.simpleString()))
-    return raw.select(*cols)
+    typed = {f.name: strict_cast(f.name, f.dataType.simpleString()) for f in FACTS.fields if f.name != "SkuId"}
+    # In a filter, the checks also run for readers that use none of the columns.
+    readable = reduce(lambda a, b: a & b, (F.coalesce(c.cast("string"), F.lit("")) != "unreadable" for c in typed.values()))
+    return raw.where(readable).select(*[typed.get(f.name, F.col(f.name)) for f in FACTS.fields])
 
 
 def read_mappings_csv(spark: SparkSession, path: str) -> DataFrame:

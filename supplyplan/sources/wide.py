@@ -80,7 +80,10 @@ def assemble_facts(sales: DataFrame, measures: dict[str, DataFrame] | None = Non
 
 
 def read_wide_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Facts from the wide folder below ``root``; the sales file is required."""
+    """Facts from the wide folder below ``root``; the sales file is required.
+
+    Rows whose date cannot be read belong to no day and are left out.
+    """
     unit = f"{root.rstrip('/')}/{WIDE_DIR}"
     sales_path = f"{unit}/{WIDE_FILES['SalesOrderQty']}"
     if not _exists(spark, sales_path):
@@ -91,7 +94,7 @@ def read_wide_facts(spark: SparkSession, root: str) -> DataFrame:
         path = f"{unit}/{WIDE_FILES[name]}"
         if _exists(spark, path):
             others[name] = unpivot_measure(read_wide_measure(spark, path))
-    return assemble_facts(sales, others)
+    return assemble_facts(sales, others).where("Date is not null")
 
 
 @dataclass
