@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.config import PlanConfig
-from supplyplan.operators.quality import duplicate_fact_keys, require_empty
+from supplyplan.operators.quality import duplicate_fact_keys, duplicate_mapping_keys, require_empty
 from supplyplan.plans import jobs, reports
 from supplyplan.session import materialize
 from supplyplan.sources import results as res
@@ -82,6 +82,9 @@ def supply_plan_run(
     facts = usable(latest)
     # Keys must be unique before anything is written.
     require_empty(duplicate_fact_keys(facts), "fact table")
+    repeated = None if mappings is None else keep(duplicate_mapping_keys(mappings))
+    # Until the new manifest is written, the set counts as incomplete.
+    res.write_manifest(spark, out_dir, [], None, config_name, asdict(cfg), fmt)
 
     written = []
 
@@ -113,14 +116,14 @@ def supply_plan_run(
         "production_planning_production_schedule_df": production.schedule,
         "production_planning_utilisation_summary_df": production.utilisation,
     }
-    # Rows set aside by the quality checks are written only when there are any.
+    # Rows set aside by the quality checks; these tables may be empty.
     set_aside = {
         "data_quality_fact_quarantine_df": quarantined(latest),
         "data_quality_rejected_edges_df": routing.rejected,
     }
-    if production.duplicate_mappings is not None:
-        set_aside["data_quality_duplicate_mappings_df"] = production.duplicate_mappings
-    tables.update({name: df for name, df in set_aside.items() if not df.isEmpty()})
+    if repeated is not None:
+        set_aside["data_quality_duplicate_mappings_df"] = repeated
+    aside = [res.write_table(df, out_dir, name, fmt) for name, df in set_aside.items()]
     written += [res.write_table(df, out_dir, name, fmt) for name, df in tables.items()]
 
     metrics = reports.run_metrics(
@@ -136,7 +139,7 @@ def supply_plan_run(
     )
     written.append(res.write_table(metrics, out_dir, "pipeline_metrics", fmt))
     written.append(res.write_table(trace, out_dir, "orchestration_trace", fmt))
-    res.write_manifest(spark, out_dir, written, data_mode, config_name, asdict(cfg), fmt)
+    res.write_manifest(spark, out_dir, written, data_mode, config_name, asdict(cfg), fmt, aside)
     return RunOutput(out_dir, written, fmt)
 
 

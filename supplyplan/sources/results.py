@@ -13,11 +13,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import supplyplan
 
 SCHEMA_VERSION = "1.0"
 MANIFEST = "metadata.json"
+# Column types of CSV tables, which the files themselves cannot keep.
+SCHEMAS = "table_schemas"
 FORECAST_TABLE = "demand_intelligence_forecast_df"
 FINANCE_TABLE = "financial_impact_financial_table_df"
 REQUIRED_TABLES = (FORECAST_TABLE, FINANCE_TABLE)
@@ -27,7 +30,9 @@ def write_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") ->
     path = f"{out_dir.rstrip('/')}/{name}"
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        schema = df.sparkSession.createDataFrame([(df.schema.json(),)], "value string")
+        schema.write.mode("overwrite").text(f"{out_dir.rstrip('/')}/{SCHEMAS}/{name}")
     else:
         writer.format(fmt).save(path)
     return name
@@ -36,7 +41,9 @@ def write_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") ->
 def read_result(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     path = f"{out_dir.rstrip('/')}/{name}"
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+        stored = spark.read.text(f"{out_dir.rstrip('/')}/{SCHEMAS}/{name}").first()[0]
+        reader = spark.read.schema(StructType.fromJson(json.loads(stored)))
+        return reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return spark.read.format(fmt).load(path)
 
 
@@ -48,8 +55,13 @@ def write_manifest(
     config_name: str,
     configuration: dict,
     fmt: str = "parquet",
+    set_aside: list[str] | None = None,
 ) -> None:
-    """Write the manifest as the last step of a run."""
+    """Write the manifest as the last step of a run.
+
+    ``set_aside`` names the tables of rejected rows, which may be empty. Without
+    a ``data_mode`` the manifest marks a result set that is being written.
+    """
     row = {
         "schema_version": SCHEMA_VERSION,
         "generated_at": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
@@ -58,11 +70,12 @@ def write_manifest(
         "pipeline_version": supplyplan.__version__,
         "table_format": fmt,
         "artifacts_generated": list(tables),
+        "set_aside": list(set_aside or []),
         "configuration_used": json.dumps(configuration, sort_keys=True, default=str),
     }
     schema = (
         "schema_version string, generated_at string, config_name string, data_mode string, "
-        "pipeline_version string, table_format string, artifacts_generated array<string>, configuration_used string"
+        "pipeline_version string, table_format string, artifacts_generated array<string>, set_aside array<string>, configuration_used string"
     )
     spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/{MANIFEST}")
 
@@ -96,10 +109,7 @@ def audit_results(spark: SparkSession, out_dir: str, required=REQUIRED_TABLES) -
         if not _exists(spark, path):
             counts.append((name, None))
             continue
-        try:
-            counts.append((name, read_result(spark, out_dir, name, fmt).count()))
-        except Exception:
-            counts.append((name, None))
+        counts.append((name, read_result(spark, out_dir, name, fmt).count()))
     table = spark.createDataFrame(counts, "Table string, Rows long")
     status = (
         F.when(F.col("Rows").isNull(), F.lit("missing")).when(F.col("Rows") == 0, F.lit("empty")).otherwise(F.lit("ok"))
