@@ -105,7 +105,6 @@ class RoutingConfig:
     capacity_threshold: float = 50.0
     plant_prefix: str = "P_"
     customer_prefix: str = "Customer"
-    max_rounds: int = 1000
 
     def __post_init__(self) -> None:
         if self.k <= 0:

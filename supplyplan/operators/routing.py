@@ -111,7 +111,7 @@ def route_destinations(clean: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
     return customers.unionByName(leaves.crossJoin(no_customer).where("none").select("Node"))
 
 
-def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFrame) -> DataFrame:
     """``(Source, Destination, MinHops)`` for every pair joined by a directed path of one or more edges.
 
     Breadth-first search from all plants at once over one state table
@@ -125,7 +125,7 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
             F.col("Node").alias("Source"), F.col("Node").alias("node"), F.lit(0).alias("hops"), F.lit(True).alias("fresh")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         reached = (
             state.where("fresh")
             .join(links, "node")
@@ -140,8 +140,6 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
         )
         if state.where("fresh").isEmpty():
             break
-    else:
-        raise RuntimeError("reachability did not converge")
     return (
         state.where(F.col("hops") > 0)
         .join(destinations.select(F.col("Node").alias("node")), "node", "left_semi")
@@ -149,7 +147,7 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
     )
 
 
-def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def distances_to_destinations(clean: DataFrame, destinations: DataFrame) -> DataFrame:
     """Shortest cost of a path of one or more edges from each node to each destination it reaches.
 
     Bellman-Ford as joins over one state table ``(node, Destination, dist,
@@ -164,7 +162,7 @@ def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rou
         .agg(F.min("cost").alias("dist"))
         .withColumn("changed", F.lit(True))
     )
-    for _ in range(max_rounds):
+    while True:
         moved = state.where("changed").select(F.col("node").alias("via"), "Destination", F.col("dist").alias("rest"))
         relaxed = (
             links.join(moved, "via")
@@ -185,11 +183,11 @@ def distances_to_destinations(clean: DataFrame, destinations: DataFrame, max_rou
         )
         if state.where("changed").isEmpty():
             return state.select("node", "Destination", "dist")
-    raise RuntimeError("shortest distances did not converge")
 
 
 def _route_order():
-    return [F.col("Path_Cost"), F.col("Hops"), F.col("Route")]
+    # Sums of the same costs in another order differ in their last digits and are still ties.
+    return [F.round("Path_Cost", 6), F.col("Hops"), F.col("Route")]
 
 
 def _keep_top(routes: DataFrame, k: int) -> DataFrame:
@@ -209,7 +207,7 @@ def candidate_routes(
     """
     spark: SparkSession = clean.sparkSession
     links = clean.select(F.col("source").alias("node"), F.col("target").alias("next"), "cost", "capacity")
-    dist = distances_to_destinations(clean, destinations, cfg.max_rounds)
+    dist = distances_to_destinations(clean, destinations)
     live = dist.select("node").distinct()
     dests = destinations.select(F.col("Node").alias("node"))
     frontier = materialize(
@@ -225,7 +223,7 @@ def candidate_routes(
         )
     )
     best = None
-    for _ in range(cfg.max_rounds):
+    while True:
         grown = (
             frontier.join(links, "node")
             .where(~F.array_contains(F.col("path"), F.col("next")))
@@ -259,12 +257,10 @@ def candidate_routes(
             .agg(F.max(F.coalesce(F.col("bound") - F.col("dist"), F.lit(INF))).alias("limit"))
         )
         frontier = materialize(
-            grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit")).drop("limit")
+            grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit") + 1e-6).drop("limit")
         )
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("route search did not finish within max_rounds")
     if best is None:
         return spark.createDataFrame(
             [], "Source string, Destination string, Rank int, Route string, Path_Cost double, Hops long, Path_Capacity double"
