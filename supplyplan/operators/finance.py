@@ -15,8 +15,6 @@ from supplyplan.functions.numeric import round_even
 from supplyplan.schemas import require_columns
 
 PARAMETERS = tuple(SCENARIO_DEFAULTS)
-# Largest scenario table that is broadcast to every SKU partition.
-BROADCAST_SCENARIO_LIMIT = 10000
 
 
 def sku_history_averages(facts: DataFrame) -> DataFrame:
@@ -60,19 +58,12 @@ def scenarios_from_names(spark, names, overrides=None) -> DataFrame:
 
 
 def scenario_inputs(averages: DataFrame, packs: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per SKU with both averages and a pack, and per scenario.
-
-    The scenario table is a small configuration table; it is broadcast after
-    its size is checked, and joined as a plain product beyond that size.
-    """
+    """One row per SKU with both averages and a pack, and per scenario."""
     per_sku = averages.join(
         packs.select("SkuId", F.col("RecommendedPackQty").cast("double").alias("RecommendedPackQty")),
         "SkuId",
     )
-    params = parameters.select("Scenario", *PARAMETERS)
-    if params.limit(BROADCAST_SCENARIO_LIMIT + 1).count() <= BROADCAST_SCENARIO_LIMIT:
-        params = F.broadcast(params)
-    return per_sku.crossJoin(params).select(
+    return per_sku.crossJoin(parameters.select("Scenario", *PARAMETERS)).select(
         "SkuId",
         "Scenario",
         "Baseline_Unit_Price",

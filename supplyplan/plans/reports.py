@@ -64,8 +64,8 @@ def _pct1(c) -> F.Column:
 
 
 def _plain_number(c) -> F.Column:
-    """A double as Python prints it for everyday magnitudes (``150.0``, ``178.5``)."""
-    return F.when(F.abs(c) < 1e7, c.cast("string")).otherwise(F.format_string("%.1f", c))
+    """A number rounded to 6 decimals, without trailing zeros but for one (``150.0``, ``178.5``)."""
+    return F.regexp_replace(F.format_string("%.6f", round_even(c, 6)), r"(\.\d+?)0+$", "$1")
 
 
 def decision_log(
