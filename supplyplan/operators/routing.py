@@ -1,29 +1,18 @@
 """Network routing: edge cleaning, endpoints, reachability, the k cheapest loop-free
 routes per plant and destination, scoring and route choice.
 
-The route search is a breadth-first expansion of all plants at once: each
-round joins the frontier of partial paths with the edge list on the current
-node, drops extensions that revisit a node, records the ones that reach a
-destination and keeps the best ``k`` per pair. Two exact prunings bound the
-frontier:
-
-* a partial path is kept only if its last node can still reach a
-  destination; and
-* once a pair has ``k`` routes, a partial path is dropped when even its
-  cheapest possible continuation (its cost plus the unconstrained shortest
-  distance to that destination) is dearer than the pair's ``k``-th route, for
-  every destination it can reach.
-
-Costs are non-negative, so both prunings only drop paths that cannot enter
-any top ``k``; the search needs no hop limit and works on graphs with cycles.
-Each round's state is checkpointed to cut lineage. Shortest distances to the
-destinations come from the same kind of loop run backwards (Bellman-Ford as
-joins, relaxing only the entries that improved).
+The route search first finds the cheapest way on from every node to every
+destination it reaches. It then walks all pairs' routes edge by edge, and keeps
+the ``k`` beginnings per pair whose best complete route is cheapest. Each
+beginning leads to a route of its own, so no route among the ``k`` cheapest is
+lost, and no beginning is followed that ends in a dead end or only leads back.
+The work therefore follows the number and length of the routes wanted, on
+graphs with cycles as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyplan.config import RoutingConfig
@@ -31,6 +20,7 @@ from supplyplan.schemas import require_columns
 from supplyplan.session import materialize
 
 INF = float("inf")
+SEPARATOR = " -> "
 FEASIBLE_REASON = "Lowest cost feasible route"
 FALLBACK_REASON = "Shortest route (infeasible capacity)"
 
@@ -147,52 +137,103 @@ def reachable_pairs(clean: DataFrame, sources: DataFrame, destinations: DataFram
     )
 
 
-def distances_to_destinations(clean: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Shortest cost of a path of one or more edges from each node to each destination it reaches.
+def _way(cost, hops, text, nodes):
+    """A path as a value that sorts as routes do: by cost in millionths, hops, then text."""
+    return F.struct(cost.alias("cost"), hops.alias("hops"), text.alias("text"), nodes.alias("nodes"))
 
-    Bellman-Ford as joins over one state table ``(node, Destination, dist,
-    changed)``: each round relaxes only the entries that changed in the
-    previous one, merges the result into the state with a full outer join and
-    checkpoints it, and the loop ends when no entry changed.
+
+def _joined(first, then):
+    """Two ways in a row; ``then`` starts at a neighbour of the last node of ``first``."""
+    return _way(
+        first["cost"] + then["cost"],
+        first["hops"] + then["hops"],
+        F.concat(first["text"], F.lit(SEPARATOR), then["text"]),
+        F.concat(first["nodes"], then["nodes"]),
+    )
+
+
+def _step(cost):
+    """The cost of one edge in millionths, so that equal sums are equal in any order of addition."""
+    return F.round(cost * 1_000_000).cast("long")
+
+
+def ways_on(links: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Per node and destination, each edge that leads there and the best way ``rest`` from its end.
+
+    Takes links ``(node, next, cost, capacity)``. Best ways come from
+    Bellman-Ford as joins over one state table: each round relaxes only the
+    entries that changed in the previous one, and the loop ends when none did.
     """
-    links = clean.select(F.col("source").alias("node"), F.col("target").alias("via"), "cost")
+    name = F.col("Node")
     state = materialize(
-        links.join(destinations.select(F.col("Node").alias("via")), "via")
-        .groupBy("node", F.col("via").alias("Destination"))
-        .agg(F.min("cost").alias("dist"))
-        .withColumn("changed", F.lit(True))
+        destinations.select(
+            name.alias("next"),
+            name.alias("Destination"),
+            _way(F.lit(0).cast("long"), F.lit(0).cast("long"), name, F.array(name)).alias("rest"),
+            F.lit(True).alias("changed"),
+        )
     )
+    onward = links.where(F.col("node") != F.col("next"))
     while True:
-        moved = state.where("changed").select(F.col("node").alias("via"), "Destination", F.col("dist").alias("rest"))
+        here = _way(_step(F.col("cost")), F.lit(1).cast("long"), F.col("node"), F.array("node"))
         relaxed = (
-            links.join(moved, "via")
-            .groupBy("node", "Destination")
-            .agg(F.min(F.col("cost") + F.col("rest")).alias("new"))
-        )
-        merged = state.select("node", "Destination", F.col("dist").alias("old")).join(
-            relaxed, ["node", "Destination"], "full_outer"
+            onward.join(state.where("changed").drop("changed"), "next")
+            .where(F.col("node") != F.col("Destination"))
+            .groupBy(F.col("node").alias("next"), "Destination")
+            .agg(F.min(_joined(here, F.col("rest"))).alias("new"))
         )
-        better = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
+        merged = state.drop("changed").join(relaxed, ["next", "Destination"], "full_outer")
+        better = F.col("new").isNotNull() & (F.col("rest").isNull() | (F.col("new") < F.col("rest")))
         state = materialize(
             merged.select(
-                "node",
-                "Destination",
-                F.when(better, F.col("new")).otherwise(F.col("old")).alias("dist"),
-                better.alias("changed"),
+                "next", "Destination", F.when(better, F.col("new")).otherwise(F.col("rest")).alias("rest"), better.alias("changed")
             )
         )
         if state.where("changed").isEmpty():
-            return state.select("node", "Destination", "dist")
-
+            return materialize(onward.join(state.drop("changed"), "next").where(F.col("node") != F.col("Destination")))
 
-def _route_order():
-    # Sums of the same costs in another order differ in their last digits and are still ties.
-    return [F.round("Path_Cost", 6), F.col("Hops"), F.col("Route")]
 
+def _detours(blocked: DataFrame, onward: DataFrame) -> DataFrame:
+    """The best way from ``node`` to ``Destination`` that avoids the nodes in ``trail``, where there is one.
 
-def _keep_top(routes: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("Source", "Destination").orderBy(*_route_order())
-    return routes.withColumn("Rank", F.row_number().over(w)).where(F.col("Rank") <= k)
+    Walks on only through nodes whose own best way runs into the trail; from
+    any other node that best way is taken whole.
+    """
+    key = ["trail", "Destination"]
+    edges = onward.select("node", "Destination", "next", _step(F.col("cost")).alias("step"), "rest")
+    seen = materialize(
+        blocked.select(
+            *key,
+            F.col("node").alias("start"),
+            "node",
+            _way(F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("node"), F.array("node")).alias("way"),
+            F.lit(True).alias("changed"),
+        ).distinct()
+    )
+    key.append("start")
+    found = None
+    while True:
+        way, to = F.col("way"), F.col("next")
+        walked = (
+            seen.where("changed")
+            .join(edges, ["node", "Destination"])
+            .where(~F.array_contains("trail", to))
+            .withColumn("way", way.withField("cost", way["cost"] + F.col("step")).withField("hops", way["hops"] + 1))
+        )
+        walked = materialize(walked.withColumn("free", ~F.arrays_overlap("trail", F.col("rest.nodes"))))
+        ended = walked.where("free").select(*key, _joined(way, F.col("rest")).alias("detour"))
+        found = ended if found is None else found.unionByName(ended)
+        found = materialize(found.groupBy(*key).agg(F.min("detour").alias("detour")))
+        end = _way(F.lit(0).cast("long"), F.lit(0).cast("long"), to, F.array(to))
+        reached = walked.where("not free").groupBy(*key, to.alias("node")).agg(F.min(_joined(way, end)).alias("new"))
+        better = F.col("new").isNotNull() & (way.isNull() | (F.col("new") < way))
+        seen = materialize(
+            seen.drop("changed")
+            .join(reached, [*key, "node"], "full_outer")
+            .select(*key, "node", F.when(better, F.col("new")).otherwise(way).alias("way"), better.alias("changed"))
+        )
+        if seen.where("changed").isEmpty():
+            return found
 
 
 def candidate_routes(
@@ -203,75 +244,63 @@ def candidate_routes(
 ) -> DataFrame:
     """The ``k`` cheapest loop-free routes of any length per reachable pair.
 
-    Ordered by cost, then hops, then route text; ``Rank`` starts at 1.
+    Ordered by cost, then hops, then route text; ``Rank`` starts at 1. Costs
+    are compared in millionths.
     """
-    spark: SparkSession = clean.sparkSession
-    links = clean.select(F.col("source").alias("node"), F.col("target").alias("next"), "cost", "capacity")
-    dist = distances_to_destinations(clean, destinations)
-    live = dist.select("node").distinct()
-    dests = destinations.select(F.col("Node").alias("node"))
-    frontier = materialize(
-        sources.select(F.col("Node").alias("node"))
-        .join(live, "node", "left_semi")
+    links = materialize(clean.select(F.col("source").alias("node"), F.col("target").alias("next"), "cost", "capacity"))
+    onward = ways_on(links, destinations)
+    pair = ["Source", "Destination"]
+    kept = materialize(
+        onward.join(sources.select(F.col("Node").alias("node")), "node", "left_semi")
+        .select(F.col("node").alias("Source"), "Destination", "node")
+        .distinct()
         .select(
-            F.col("node").alias("Source"),
+            *pair,
             "node",
-            F.array(F.col("node")).alias("path"),
+            _way(F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("node"), F.array("node")).alias("way"),
+            F.lit(None).cast("struct<cost:bigint,hops:bigint,text:string,nodes:array<string>>").alias("route"),
             F.lit(0.0).alias("Path_Cost"),
             F.lit(INF).alias("Path_Capacity"),
-            F.lit(0).cast("long").alias("Hops"),
         )
     )
-    best = None
-    while True:
+    columns = kept.columns
+    best_first = Window.partitionBy(*pair).orderBy("route")
+    ahead = F.count_if(~F.col("clash")).over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    unfinished = F.col("node") != F.col("Destination")
+    while not kept.where(unfinished).isEmpty():
+        way, to = F.col("way"), F.col("next")
         grown = (
-            frontier.join(links, "node")
-            .where(~F.array_contains(F.col("path"), F.col("next")))
+            kept.where(unfinished)
+            .join(onward, ["node", "Destination"])
+            .where(~F.array_contains("way.nodes", to))
             .select(
-                "Source",
-                F.col("next").alias("node"),
-                F.concat(F.col("path"), F.array(F.col("next"))).alias("path"),
+                *pair,
+                to.alias("node"),
+                F.col("way.nodes").alias("trail"),
+                _joined(way, _way(_step(F.col("cost")), F.lit(1).cast("long"), to, F.array(to))).alias("way"),
+                _joined(way.withField("cost", way["cost"] + _step(F.col("cost"))).withField("hops", way["hops"] + 1), F.col("rest")).alias("route"),
                 (F.col("Path_Cost") + F.col("cost")).alias("Path_Cost"),
-                F.least(F.col("Path_Capacity"), F.col("capacity")).alias("Path_Capacity"),
-                (F.col("Hops") + 1).alias("Hops"),
+                F.least("Path_Capacity", "capacity").alias("Path_Capacity"),
+                F.arrays_overlap("way.nodes", "rest.nodes").alias("clash"),
             )
         )
-        arrived = grown.join(dests, "node", "left_semi").select(
-            "Source",
-            F.col("node").alias("Destination"),
-            F.array_join("path", " -> ").alias("Route"),
-            "Path_Cost",
-            "Hops",
-            "Path_Capacity",
-        )
-        pool = arrived if best is None else best.drop("Rank").unionByName(arrived)
-        best = materialize(_keep_top(pool, cfg.k))
-        # The k-th best cost of every pair that already has k routes.
-        bound = best.where(F.col("Rank") == cfg.k).select("Source", "Destination", F.col("Path_Cost").alias("bound"))
-        slack = (
-            grown.select("Source", "node")
-            .distinct()
-            .join(dist, "node")
-            .join(bound, ["Source", "Destination"], "left")
-            .groupBy("Source", "node")
-            .agg(F.max(F.coalesce(F.col("bound") - F.col("dist"), F.lit(INF))).alias("limit"))
-        )
-        frontier = materialize(
-            grown.join(slack, ["Source", "node"]).where(F.col("Path_Cost") <= F.col("limit") + 1e-6).drop("limit")
-        )
-        if frontier.isEmpty():
-            break
-    if best is None:
-        return spark.createDataFrame(
-            [], "Source string, Destination string, Rank int, Route string, Path_Cost double, Hops long, Path_Capacity double"
-        )
-    return best.select(
-        "Source",
-        "Destination",
-        F.col("Rank").cast("int").alias("Rank"),
-        "Route",
+        arrived = kept.where(~unfinished).withColumns({"trail": F.col("way.nodes"), "clash": F.lit(False)})
+        # A clashing route is a lower bound: with k real routes ahead of it, its beginning can go.
+        pool = materialize(grown.unionByName(arrived).withColumn("ahead", ahead).where(F.col("ahead") < cfg.k).drop("ahead"))
+        clashing = pool.where("clash")
+        if not clashing.isEmpty():
+            detours = _detours(clashing.select("trail", "Destination", "node"), onward).withColumnRenamed("start", "node")
+            before = way.withField("nodes", F.col("trail")).withField("text", F.array_join("trail", SEPARATOR))
+            around = clashing.join(detours, ["trail", "Destination", "node"]).withColumn("route", _joined(before, F.col("detour")))
+            pool = pool.where("not clash").select(columns).unionByName(around.select(columns))
+        rank = F.row_number().over(best_first)
+        kept = materialize(pool.select(*columns, rank.alias("Rank")).where(F.col("Rank") <= cfg.k).select(columns))
+    return kept.select(
+        *pair,
+        F.row_number().over(best_first).alias("Rank"),
+        F.col("route.text").alias("Route"),
         "Path_Cost",
-        F.col("Hops").cast("long").alias("Hops"),
+        F.col("route.hops").alias("Hops"),
         "Path_Capacity",
     )
 
@@ -310,7 +339,7 @@ def select_routes(candidates: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
     )
 
 
-def bottleneck_edges(routes: DataFrame, clean: DataFrame, separator: str = " -> ") -> DataFrame:
+def bottleneck_edges(routes: DataFrame, clean: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Per edge: the number of chosen routes whose capacity it sets.
 
     A route's capacity is the least capacity of its edges; every edge of the

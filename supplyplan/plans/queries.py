@@ -75,7 +75,7 @@ def _clean_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _endpoints(spark, root):
-    clean = _clean_edges(spark, root)
+    clean = _keep(_clean_edges(spark, root))
     endpoints = rt.network_endpoints(clean)
     return clean, rt.route_sources(endpoints), rt.route_destinations(clean)
 

@@ -104,7 +104,7 @@ def brute_force(rows, k):
 
     for p in plants:
         walk(p, [p], 0.0, math.inf)
-    return {pair: sorted(v)[:k] for pair, v in found.items()}
+    return {pair: sorted(v, key=lambda r: (round(r[0], 6), *r[1:]))[:k] for pair, v in found.items()}
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4])
@@ -209,3 +209,27 @@ def test_bottleneck_edges_match_a_python_count(spark, seed):
                 want[(a, b)] = want.get((a, b), 0) + 1
     got = {(r.source, r.target): r.Bottleneck_Routes for r in rt.bottleneck_edges(result.routes, result.clean).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize(("seed", "k"), [(11, 3), (12, 5), (13, 40)])
+def test_fractional_costs_and_ties_match_brute_force(spark, seed, k):
+    rnd = random.Random(seed)
+    storages = [f"S_{i}" for i in range(6)]
+    rows = [(a, b, rnd.choice([0.0, 0.1, 0.2, 0.3, 9.41]), float(rnd.randint(10, 99))) for a in storages for b in storages if a != b and rnd.random() < 0.6]
+    rows += [("P_1", s, 0.1, 80.0) for s in storages[:3]] + [(s, c, 0.2, 70.0) for s in storages[2:4] for c in ("Customer_A", "Customer_B")]
+    clean = rt.clean_edges(edges_df(spark, rows))
+    found = {}
+    routes = rt.candidate_routes(clean, rt.route_sources(rt.network_endpoints(clean)), rt.route_destinations(clean), RoutingConfig(k=k))
+    for r in routes.orderBy("Source", "Destination", "Rank").collect():
+        found.setdefault((r.Source, r.Destination), []).append((pytest.approx(r.Path_Cost), r.Hops, r.Route, r.Path_Capacity))
+    assert brute_force(rows, k) == found
+
+
+def test_a_dense_cluster_without_a_way_out_is_not_walked(spark):
+    cluster = [f"S_{i}" for i in range(20)]
+    rows = [(a, b, 1.0, 99.0) for a in cluster for b in cluster if a != b]
+    rows += [("P_1", "S_gate", 1.0, 99.0), ("S_gate", "Customer_A", 1.0, 99.0)]
+    rows += [("S_gate", s, 1.0, 99.0) for s in cluster] + [(s, "S_gate", 1.0, 99.0) for s in cluster]
+    routes, _ = routes_of(spark, rows)
+    assert routes["P_1", "Customer_A"].Selected_Route == "P_1 -> S_gate -> Customer_A"
+    assert routes["P_1", "Customer_A"].Candidate_Route_Count == 1
