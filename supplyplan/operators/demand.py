@@ -192,7 +192,7 @@ def model_errors(candidates: DataFrame, origin: str = VALIDATION) -> DataFrame:
     )
 
 
-def _priority(model: Column) -> Column:
+def model_priority(model: Column) -> Column:
     pairs = []
     for i, name in enumerate(MODEL_ORDER):
         pairs += [F.lit(name), F.lit(i)]
@@ -206,7 +206,7 @@ def select_model(errors_by_model: DataFrame) -> DataFrame:
             F.collect_list(
                 F.struct(
                     settle("WAPE", 6).alias("k"),
-                    _priority(F.col("Model")).alias("p"),
+                    model_priority(F.col("Model")).alias("p"),
                     F.col("Model").alias("m"),
                     F.col("WAPE").alias("w"),
                 )

@@ -44,3 +44,23 @@ def require_empty(violations: DataFrame, what: str) -> None:
     if not violations.isEmpty():
         sample = [r.asDict() for r in violations.take(5)]
         raise DuplicateKeyError(f"{what}: repeated keys, for example {sample}")
+
+
+def sales_reconciliation(facts: DataFrame, daily_sales: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Days on which the fact table and the order lines disagree on a SKU's sales.
+
+    Both sides hold one row per (Date, SkuId). A missing side counts as 0, so a
+    day without sales needs no order lines.
+    """
+    none = F.lit(None).cast("double")
+    quantity = F.col("SalesOrderQty").cast("double")
+    both = facts.select("Date", "SkuId", quantity.alias("f"), none.alias("l")).unionByName(
+        daily_sales.select("Date", "SkuId", none.alias("f"), quantity.alias("l"))
+    )
+    sides = both.groupBy("Date", "SkuId").agg(F.max("f").alias("FactQty"), F.max("l").alias("LineQty"))
+    issue = (
+        F.when(F.col("FactQty").isNull(), "missing_in_facts").when(F.col("LineQty").isNull(), "missing_in_lines").otherwise("different")
+    )
+    return sides.withColumns(
+        {"Difference": F.coalesce("LineQty", F.lit(0.0)) - F.coalesce("FactQty", F.lit(0.0)), "Issue": issue}
+    ).where(F.abs("Difference") > tolerance)

@@ -653,7 +653,104 @@ FROM routes
     recursive=True,
 )
 
+OUTLOOK_CTE = """
+outlook AS (
+  SELECT SkuId, CAST(e + CAST(h + 1 AS INTEGER) AS DATE) AS Date, SelectedModel, h,
+    CASE SelectedModel WHEN 'naive_last' THEN t[7] WHEN 'rolling_mean_7d' THEN m ELSE t[CAST(h % 7 AS INTEGER) + 1] END AS ForecastQty
+  FROM (
+    SELECT SkuId, max(Date) AS e, avg(y) AS m, list(y ORDER BY Date) AS t FROM pos WHERE FromEnd <= 7 GROUP BY SkuId
+  ) JOIN sel USING (SkuId) CROSS JOIN range(30) AS d(h)
+)"""
+OUTLOOK_SQL = _q(
+    DEMAND + (OUTLOOK_CTE,),
+    """
+    SELECT SkuId, Date, SelectedModel, ForecastQty,
+      greatest(0.0, 0.8 * ForecastQty) AS CI_Lower, 1.2 * ForecastQty AS CI_Upper FROM outlook
+    """,
+)
+REPLENISHMENT_CTE = """
+course AS (
+  SELECT p.SkuId, CAST(-1 AS BIGINT) AS h, CAST(NULL AS DATE) AS Date, CAST(0 AS BIGINT) AS Packs,
+    CAST(p.RecommendedPackQty AS BIGINT) AS pack, coalesce(s.OnHandQty, 0.0) AS StockAfter
+  FROM packs p LEFT JOIN (
+    SELECT SkuId, arg_max(OnHandQty, Date) AS OnHandQty FROM facts WHERE OnHandQty IS NOT NULL GROUP BY SkuId
+  ) s USING (SkuId)
+  UNION ALL
+  SELECT SkuId, h, Date, Packs, pack, round(l + Packs * pack, 6) FROM (
+    SELECT SkuId, h, Date, pack, l, CAST(CASE WHEN l < 0 THEN ceil(-l / pack) ELSE 0 END AS BIGINT) AS Packs FROM (
+      SELECT c.SkuId, o.h, o.Date, c.pack, round(c.StockAfter - o.ForecastQty, 6) AS l
+      FROM course c JOIN outlook o ON o.SkuId = c.SkuId AND o.h = c.h + 1
+    )
+  )
+)"""
+REPLENISHMENT_SQL = _q(
+    THROUGH_PACKS + (OUTLOOK_CTE, REPLENISHMENT_CTE),
+    "SELECT SkuId, Date, Packs, Packs * pack AS OrderQty, StockAfter FROM course WHERE Packs > 0",
+    recursive=True,
+)
+ROLLING_BACKTEST_SQL = _q(
+    DEMAND,
+    """
+    SELECT SkuId, Model, Folds, WAPE,
+      row_number() OVER (PARTITION BY SkuId ORDER BY round(WAPE, 6), Model) = 1 AS Selected
+    FROM (
+      SELECT SkuId, Model, count(DISTINCT fold) AS Folds,
+        CASE WHEN sum(y) = 0 THEN 0.0 ELSE sum(abs(y - p)) / sum(y) * 100.0 END AS WAPE
+      FROM (
+        SELECT r.SkuId, r.fold, r.y, m.Model,
+          CASE m.Model WHEN 'naive_last' THEN t[7] WHEN 'rolling_mean_7d' THEN list_avg(t)
+            ELSE t[CAST((60 + 30 * r.fold - r.FromEnd) % 7 AS INTEGER) + 1] END AS p
+        FROM (
+          SELECT a.SkuId, a.y, a.FromEnd, (a.FromEnd - 31) // 30 AS fold, list(b.y ORDER BY b.Date) AS t
+          FROM pos a JOIN pos b ON a.SkuId = b.SkuId
+            AND b.FromEnd BETWEEN 61 + 30 * ((a.FromEnd - 31) // 30) AND 67 + 30 * ((a.FromEnd - 31) // 30)
+          WHERE a.FromEnd > 30 AND a.Rows - 60 - 30 * ((a.FromEnd - 31) // 30) >= 90
+          GROUP BY ALL
+        ) r CROSS JOIN (VALUES ('naive_last'), ('rolling_mean_7d'), ('seasonal_naive_7d')) AS m(Model)
+      ) GROUP BY SkuId, Model
+    )
+    """,
+)
+PLANT_GROUP_LOAD_SQL = _q(
+    THROUGH_PACKS,
+    """
+    SELECT PlantId, ProductGroup, count(*) AS Skus, sum(1.05 * Demand) AS TargetDailyProduction,
+      sum(1.05 * Demand) / 10000.0 * 100.0 AS CapacitySharePct
+    FROM demand LEFT JOIN (
+      SELECT SkuId, min(PlantId) AS PlantId, nullif(upper(trim(min(ProductGroup))), '') AS ProductGroup
+      FROM sku_plants GROUP BY SkuId HAVING count(*) = 1
+    ) USING (SkuId) GROUP BY PlantId, ProductGroup
+    """,
+)
+RECONCILIATION_SQL = _q(
+    (FACTS_CTE, ORDER_LINES_CTE),
+    """
+    SELECT Date, SkuId, FactQty, LineQty, coalesce(LineQty, 0) - coalesce(FactQty, 0) AS Difference,
+      CASE WHEN FactQty IS NULL THEN 'missing_in_facts' WHEN LineQty IS NULL THEN 'missing_in_lines' ELSE 'different' END AS Issue
+    FROM (SELECT Date, SkuId, SalesOrderQty AS FactQty FROM facts)
+    FULL JOIN (SELECT Date, SkuId, SalesOrderQty AS LineQty FROM daily_sales) USING (Date, SkuId)
+    WHERE abs(coalesce(LineQty, 0) - coalesce(FactQty, 0)) > 0.000001
+    """,
+)
+_PLAN_SQL = _q(THROUGH_PACKS, "SELECT SkuId, SelectedModel AS m, VelocityClass AS c, RecommendedPackQty AS p FROM packs JOIN sel USING (SkuId)")
+_EARLIER_PLAN_SQL = _PLAN_SQL.replace(
+    "FROM sku_daily", "FROM (SELECT * FROM sku_daily WHERE LoadedAt < TIMESTAMP '2025-10-01 00:00:00')"
+)
+PLAN_CHANGES_SQL = f"""
+SELECT coalesce(b.SkuId, a.SkuId) AS SkuId,
+  CASE WHEN b.SkuId IS NULL THEN 'new' WHEN a.SkuId IS NULL THEN 'dropped'
+    WHEN (b.m, b.c, b.p) IS DISTINCT FROM (a.m, a.c, a.p) THEN 'changed' ELSE 'same' END AS Change,
+  b.m AS Model_Before, a.m AS Model_After, b.c AS Class_Before, a.c AS Class_After, b.p AS Pack_Before, a.p AS Pack_After
+FROM ({_EARLIER_PLAN_SQL}) b FULL JOIN ({_PLAN_SQL}) a ON a.SkuId = b.SkuId
+"""
+
 ORACLE_SQL = {
+    "demand_outlook": OUTLOOK_SQL,
+    "replenishment_plan": REPLENISHMENT_SQL,
+    "rolling_origin_backtest": ROLLING_BACKTEST_SQL,
+    "plant_group_load": PLANT_GROUP_LOAD_SQL,
+    "sales_reconciliation": RECONCILIATION_SQL,
+    "plan_changes": PLAN_CHANGES_SQL,
     "fact_ingest_upsert": FACT_TABLE_SQL,
     "daily_sales_from_order_lines": DAILY_SALES_SQL,
     "demand_forecast_job": FORECAST_SQL,

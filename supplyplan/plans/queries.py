@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig, PlanConfig
 from supplyplan.operators import demand as dm
 from supplyplan.operators import finance as fin
+from supplyplan.operators import outlook as ahead
 from supplyplan.operators import packs as pk
 from supplyplan.operators import production as prod
 from supplyplan.operators import quality as qc
@@ -436,3 +437,49 @@ def decision_log(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.kpi_overview(run_metrics(spark, root))
+
+
+# Looking ahead and comparing plans
+
+
+def demand_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Demand of the 30 days after each SKU's history."""
+    facts = _facts(spark, root)
+    return ahead.demand_outlook(facts, jobs.run_demand(facts).selection)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Pack orders that keep each SKU in stock over its outlook."""
+    facts = _facts(spark, root, ("SalesOrderQty", "OnHandQty"))
+    demand = jobs.run_demand(facts, materialize=_keep)
+    packs = jobs.run_packs(demand.forecast).recommendations
+    return ahead.replenishment_plan(facts, ahead.demand_outlook(facts, demand.selection), packs)
+
+
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Model errors over the whole history instead of one validation window."""
+    return ahead.rolling_backtest(_facts(spark, root))
+
+
+def plant_group_load(spark: SparkSession, root: str) -> DataFrame:
+    """What fills each plant, by product group."""
+    return prod.plant_group_load(dm.mean_daily_forecast(_forecast(spark, root)), read_table(spark, root, "sku_plants"))
+
+
+def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which facts and order lines disagree."""
+    return qc.sales_reconciliation(_facts(spark, root), daily_sales_from_order_lines(spark, root))
+
+
+def plan_changes(spark: SparkSession, root: str, since: str = "2025-10-01 00:00:00") -> DataFrame:
+    """What rows loaded at or after ``since`` changed in the plan."""
+    raw = read_table(spark, root, "sku_daily")
+
+    def plan(rows: DataFrame) -> DataFrame:
+        demand = jobs.run_demand(resolve_facts(rows, FORECAST_COLUMNS), materialize=_keep)
+        packs = jobs.run_packs(demand.forecast).recommendations
+        return packs.join(demand.selection, "SkuId").select(
+            "SkuId", F.col("SelectedModel").alias("Model"), F.col("VelocityClass").alias("Class"), F.col("RecommendedPackQty").alias("Pack")
+        )
+
+    return reports.plan_changes(plan(raw.where(F.col("LoadedAt") < F.lit(since).cast("timestamp_ntz"))), plan(raw))

@@ -165,3 +165,24 @@ def forecast_drilldown(forecast: DataFrame, facts: DataFrame, sku: str) -> DataF
         .select("Date", "SkuId", "Actual", "ForecastQty", "CI_Lower", "CI_Upper", "SelectedModel")
         .orderBy("Date")
     )
+
+
+def plan_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per SKU, how its model, velocity class and pack differ between two plans.
+
+    Each plan holds ``SkuId``, ``Model``, ``Class`` and ``Pack``.
+    """
+    values = ("Model", "Class", "Pack")
+    sides = {
+        side: plan.select("SkuId", F.lit(True).alias(f"_{side}"), *(F.col(v).alias(f"{v}_{side}") for v in values))
+        for side, plan in (("Before", before), ("After", after))
+    }
+    equal = [F.col(f"{v}_Before").eqNullSafe(F.col(f"{v}_After")) for v in values]
+    change = (
+        F.when(F.col("_Before").isNull(), "new")
+        .when(F.col("_After").isNull(), "dropped")
+        .when(equal[0] & equal[1] & equal[2], "same")
+        .otherwise("changed")
+    )
+    joined = sides["Before"].join(sides["After"], "SkuId", "full_outer")
+    return joined.select("SkuId", change.alias("Change"), *(f"{v}_{side}" for v in values for side in ("Before", "After")))

@@ -31,6 +31,9 @@ ODD_SET = (
     "network_endpoints",
     "stock_cover_days",
     "route_bottleneck_edges",
+    "plant_group_load",
+    "sales_reconciliation",
+    "demand_outlook",
 )
 
 
