@@ -131,34 +131,6 @@ SCENARIO_DEFAULTS = {
     "adopt_pack_recommendations": False,
 }
 
-# The shipped named scenarios; parameters not listed take the defaults above.
-NAMED_SCENARIOS = {
-    "conservative": {
-        "cogs_ratio": 0.65,
-        "overhead_ratio": 0.15,
-        "carrying_cost_rate": 0.25,
-        "demand_uplift_pct": 0.02,
-        "pack_consolidation_benefit_multiplier": 0.95,
-    },
-    "base": {
-        "cogs_ratio": 0.60,
-        "overhead_ratio": 0.12,
-        "carrying_cost_rate": 0.20,
-        "demand_uplift_pct": 0.0,
-        "stockout_recovery_uplift_pct": 0.0,
-        "pack_revenue_impact_pct": 0.0,
-        "pack_consolidation_benefit_multiplier": 1.0,
-    },
-    "optimistic": {
-        "cogs_ratio": 0.55,
-        "overhead_ratio": 0.10,
-        "carrying_cost_rate": 0.15,
-        "demand_uplift_pct": 0.10,
-        "pack_consolidation_benefit_multiplier": 0.85,
-        "adopt_pack_recommendations": True,
-    },
-}
-
 
 @dataclass(frozen=True)
 class PlanConfig:

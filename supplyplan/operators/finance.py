@@ -39,24 +39,6 @@ def scenario_parameters(scenarios: DataFrame) -> DataFrame:
     return scenarios.select(*cols)
 
 
-def scenarios_from_names(spark, names, overrides=None) -> DataFrame:
-    """A scenario table for named scenarios; unknown names raise instead of running on defaults."""
-    from supplyplan.config import NAMED_SCENARIOS
-
-    rows = []
-    for name in names:
-        if name not in NAMED_SCENARIOS and not (overrides and name in overrides):
-            raise ValueError(f"unknown scenario {name!r}")
-        params = dict(SCENARIO_DEFAULTS)
-        params.update(NAMED_SCENARIOS.get(name, {}))
-        params.update((overrides or {}).get(name, {}))
-        rows.append((name, *[params[p] for p in PARAMETERS]))
-    ddl = "Scenario string, " + ", ".join(
-        f"{p} {'boolean' if isinstance(SCENARIO_DEFAULTS[p], bool) else 'double'}" for p in PARAMETERS
-    )
-    return spark.createDataFrame(rows, ddl)
-
-
 def scenario_inputs(averages: DataFrame, packs: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row per SKU with both averages and a pack, and per scenario."""
     per_sku = averages.join(

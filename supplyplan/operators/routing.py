@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyplan.config import RoutingConfig
+from supplyplan.operators.production import single_plants
 from supplyplan.schemas import require_columns
 from supplyplan.session import materialize
 
@@ -339,6 +340,62 @@ def select_routes(candidates: DataFrame, cfg: RoutingConfig = RoutingConfig()) -
     )
 
 
+def route_edges(routes: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """The edges (source, target) of each chosen route, with its ends as ``_from`` and ``_to``."""
+    nodes = F.split(F.col("Selected_Route"), "\\Q" + separator + "\\E")
+    last = F.size("n") - 1
+    pairs = F.zip_with(
+        F.slice("n", 1, last), F.slice("n", 2, last), lambda a, b: F.struct(a.alias("source"), b.alias("target"))
+    )
+    # Column names are case-insensitive: the route's ends get names apart from the edge's.
+    return (
+        routes.select(F.col("Source").alias("_from"), F.col("Destination").alias("_to"), nodes.alias("n"))
+        .where(F.size("n") > 1)
+        .select("_from", "_to", F.explode(pairs).alias("e"))
+        .select("_from", "_to", "e.source", "e.target")
+    )
+
+
+def shipped_lines(lines: DataFrame, mappings: DataFrame, routes: DataFrame) -> DataFrame:
+    """Order lines that were not cancelled, with the plant that ships them and why they cannot travel.
+
+    Copies of a line count once. ``Reason`` is null for a line with a route,
+    else ``no_plant``, ``no_customer`` or ``no_route``.
+    """
+    status = F.lower(F.regexp_replace(F.coalesce("Status", F.lit("")), r"^\s+|\s+$", ""))
+    distinct = lines.where(status != "cancelled").groupBy("OrderLineId", "OrderDate", "SkuId", "CustomerId").agg(F.max("Qty").alias("Qty"))
+    plants = single_plants(mappings).select("SkuId", "PlantId")
+    served = routes.select(F.col("Source").alias("PlantId"), F.col("Destination").alias("CustomerId"), F.lit(True).alias("_served"))
+    reason = (
+        F.when(F.col("PlantId").isNull(), "no_plant").when(F.col("CustomerId").isNull(), "no_customer").when(F.col("_served").isNull(), "no_route")
+    )
+    placed = distinct.join(plants, "SkuId", "left").join(served, ["PlantId", "CustomerId"], "left")
+    return placed.select("OrderLineId", "OrderDate", "SkuId", "CustomerId", "PlantId", "Qty", reason.alias("Reason"))
+
+
+def network_demand_load(shipped: DataFrame, routes: DataFrame, clean: DataFrame) -> DataFrame:
+    """Units that order lines put on each edge of their routes, in total and on the busiest day.
+
+    Lines are added up per pair and day before they spread over the edges.
+    """
+    per_pair = (
+        shipped.where(F.col("Reason").isNull())
+        .groupBy(F.col("PlantId").alias("_from"), F.col("CustomerId").alias("_to"), "OrderDate")
+        .agg(F.coalesce(F.sum("Qty"), F.lit(0.0)).alias("units"))
+    )
+    per_day = per_pair.join(route_edges(routes), ["_from", "_to"]).groupBy("source", "target", "OrderDate").agg(F.sum("units").alias("units"))
+    return (
+        per_day.join(clean.select("source", "target", F.col("capacity").alias("Capacity")), ["source", "target"])
+        .groupBy("source", "target", "Capacity")
+        .agg(
+            F.sum("units").alias("TotalUnits"),
+            F.count("*").alias("LoadedDays"),
+            F.max("units").alias("PeakDayUnits"),
+            F.count_if(F.col("units") > F.col("Capacity")).alias("DaysOverCapacity"),
+        )
+    )
+
+
 def bottleneck_edges(routes: DataFrame, clean: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Per edge: the number of chosen routes whose capacity it sets.
 
@@ -352,18 +409,7 @@ def bottleneck_edges(routes: DataFrame, clean: DataFrame, separator: str = SEPAR
     the edge list is left to adaptive execution, which splits such skewed
     keys, and the final count aggregates partially before its shuffle.
     """
-    nodes = F.split(F.col("Selected_Route"), "\\Q" + separator + "\\E")
-    last = F.size("n") - 1
-    pairs = F.zip_with(
-        F.slice("n", 1, last), F.slice("n", 2, last), lambda a, b: F.struct(a.alias("source"), b.alias("target"))
-    )
-    # Column names are case-insensitive: the route's ends get names apart from the edge's.
-    hops = (
-        routes.select(F.col("Source").alias("_from"), F.col("Destination").alias("_to"), nodes.alias("n"))
-        .where(F.size("n") > 1)
-        .select("_from", "_to", F.explode(pairs).alias("e"))
-        .select("_from", "_to", "e.source", "e.target")
-    )
+    hops = route_edges(routes, separator)
     per_route = Window.partitionBy("_from", "_to")
     on_route = hops.join(clean.select("source", "target", "capacity"), ["source", "target"]).withColumn(
         "_least", F.min("capacity").over(per_route)

@@ -743,8 +743,29 @@ SELECT coalesce(b.SkuId, a.SkuId) AS SkuId,
   b.m AS Model_Before, a.m AS Model_After, b.c AS Class_Before, a.c AS Class_After, b.p AS Pack_Before, a.p AS Pack_After
 FROM ({_EARLIER_PLAN_SQL}) b FULL JOIN ({_PLAN_SQL}) a ON a.SkuId = b.SkuId
 """
+NETWORK_LOAD_SQL = _q(
+    (ROUTING_CTE,),
+    """
+    SELECT d.source, d.target, c.capacity AS Capacity, sum(u) AS TotalUnits, count(*) AS LoadedDays, max(u) AS PeakDayUnits,
+      count(*) FILTER (WHERE u > c.capacity) AS DaysOverCapacity
+    FROM (
+      SELECT n[i] AS source, n[i + 1] AS target, OrderDate, sum(Qty) AS u
+      FROM (
+        SELECT l.OrderDate, l.Qty, string_split(r.Selected_Route, ' -> ') AS n,
+          unnest(range(1, len(string_split(r.Selected_Route, ' -> ')))) AS i
+        FROM (SELECT DISTINCT OrderLineId, OrderDate, SkuId, CustomerId, Qty FROM order_lines
+              WHERE lower(trim(coalesce(Status, ''))) <> 'cancelled') l
+        JOIN (SELECT SkuId, min(PlantId) AS PlantId FROM sku_plants GROUP BY SkuId HAVING count(*) = 1) p USING (SkuId)
+        JOIN routes r ON r.Source = p.PlantId AND r.Destination = l.CustomerId
+      ) GROUP BY ALL
+    ) d JOIN clean c ON c.source = d.source AND c.target = d.target
+    GROUP BY ALL
+    """,
+    recursive=True,
+)
 
 ORACLE_SQL = {
+    "network_demand_load": NETWORK_LOAD_SQL,
     "demand_outlook": OUTLOOK_SQL,
     "replenishment_plan": REPLENISHMENT_SQL,
     "rolling_origin_backtest": ROLLING_BACKTEST_SQL,

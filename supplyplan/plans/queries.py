@@ -96,10 +96,15 @@ def _write(spark: SparkSession, label: str, tables: dict[str, DataFrame]) -> str
 # Ingest and data quality
 
 
-def fact_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge ``sku_daily`` into a persistent fact table and return it (quarantined keys left out)."""
-    store = FactStore(spark, work_dir(spark, "fact-table"))
+def fact_ingest_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merge ``sku_daily`` into the fact table at ``table_dir`` and return it.
+
+    Without a folder, a fresh table is made. Keys without a sales quantity are
+    left out and written to ``quarantine`` beside the table.
+    """
+    store = FactStore(spark, table_dir or work_dir(spark, "fact-table"))
     store.merge(read_table(spark, root, "sku_daily"))
+    res.write_table(store.quarantine(), store.path, "quarantine")
     return store.facts()
 
 
@@ -355,7 +360,10 @@ def production_planning_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_edges(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_edges(spark, root)
+    """Usable edges; those that lack an end are written to ``rejected_edges_df`` beside them."""
+    raw = read_table(spark, root, "network_edges")
+    out = _write(spark, "network", {"edges_df": rt.clean_edges(raw), "rejected_edges_df": rt.rejected_edges(raw)})
+    return res.read_result(spark, out, "edges_df")
 
 
 def network_endpoints(spark: SparkSession, root: str) -> DataFrame:
@@ -385,6 +393,16 @@ def route_bottleneck_edges(spark: SparkSession, root: str) -> DataFrame:
     return rt.bottleneck_edges(result.routes, result.clean)
 
 
+def network_demand_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load of customer orders on each link; lines that cannot travel are written to ``unshipped_lines_df``."""
+    result = jobs.run_routing(read_table(spark, root, "network_edges"), materialize=_keep)
+    routes = _keep(result.routes)
+    shipped = rt.shipped_lines(read_table(spark, root, "order_lines"), read_table(spark, root, "sku_plants"), routes)
+    load = rt.network_demand_load(shipped, routes, result.clean)
+    out = _write(spark, "network-load", {"load_df": load, "unshipped_lines_df": shipped.where(F.col("Reason").isNotNull())})
+    return res.read_result(spark, out, "load_df")
+
+
 def routing_summary(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_routing(read_table(spark, root, "network_edges")).summary
 

@@ -69,8 +69,12 @@ def finance_inputs(spark, scenario):
     return fin.scenario_inputs(averages, packs, fin.scenario_parameters(scenario))
 
 
+def scenario(spark, **parameters):
+    return spark.createDataFrame([{"Scenario": "trial", **parameters}])
+
+
 def test_neutral_scenario_changes_nothing(spark):
-    scen = fin.scenarios_from_names(spark, ["base"])
+    scen = scenario(spark)
     bridge = fin.contribution_bridge(finance_inputs(spark, scen)).first()
     assert bridge.Baseline_Revenue == pytest.approx(365000.0)
     assert bridge.Baseline_Operating_Contribution == pytest.approx(188600.0)
@@ -80,11 +84,7 @@ def test_neutral_scenario_changes_nothing(spark):
 
 
 def test_uplift_formulas_and_reconciliation(spark):
-    scen = fin.scenarios_from_names(
-        spark,
-        ["trial"],
-        {"trial": {"demand_uplift_pct": 0.10, "pack_revenue_impact_pct": 0.05, "pack_consolidation_benefit_multiplier": 0.95}},
-    )
+    scen = scenario(spark, demand_uplift_pct=0.10, pack_revenue_impact_pct=0.05, pack_consolidation_benefit_multiplier=0.95)
     row = fin.contribution_table(finance_inputs(spark, scen)).first()
     assert row.Scenario_Units == pytest.approx(4015.0)
     assert row.Scenario_Revenue == pytest.approx(421575.0)
@@ -96,16 +96,11 @@ def test_uplift_formulas_and_reconciliation(spark):
 
 
 def test_adopted_packs_set_the_carrying_cost(spark):
-    scen = fin.scenarios_from_names(spark, ["optimistic"])
+    scen = scenario(spark, carrying_cost_rate=0.15, adopt_pack_recommendations=True)
     row = fin.contribution_table(finance_inputs(spark, scen)).first()
     assert row.Scenario_Carrying_Cost == pytest.approx(200 / 2 * 60.0 * 0.15)
 
 
-def test_unknown_scenario_name_raises(spark):
-    with pytest.raises(ValueError):
-        fin.scenarios_from_names(spark, ["no-such-scenario"])
-
-
 def test_null_parameters_take_defaults(spark):
     scen = spark.createDataFrame([("x", None, 0.5)], "Scenario string, cogs_ratio double, overhead_ratio double")
     row = fin.scenario_parameters(scen).first()

@@ -34,6 +34,7 @@ ODD_SET = (
     "plant_group_load",
     "sales_reconciliation",
     "demand_outlook",
+    "network_demand_load",
 )
 
 
