@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyplan.config import PackConfig, RoutingConfig
@@ -28,35 +30,30 @@ def _long(summary: DataFrame, agent: str, metrics) -> DataFrame:
 def run_metrics(
     demand_summary: DataFrame,
     velocity_counts: DataFrame,
-    financial_summary: DataFrame,
+    financial_summary: DataFrame | None,
     production_summary: DataFrame,
-    routing_summary: DataFrame,
+    routing_summary: DataFrame | None,
     active_scenario: str = "base",
 ) -> DataFrame:
-    """All stage metrics of a run, one row per stage and metric (17 for a full run)."""
-    active = financial_summary.where(F.col("Scenario") == active_scenario)
-    scenario_row = active.select(
-        F.lit(FINANCE_AGENT).alias("Agent"),
-        F.lit("Scenario").alias("Metric"),
-        F.lit(None).cast("double").alias("Value"),
-        F.col("Scenario").alias("ValueText"),
-    )
+    """All stage metrics of a run, one row per stage and metric (17 for a full run); skipped stages have none."""
     parts = [
         _long(demand_summary, DEMAND_AGENT, ["Global_Test_WAPE", "Global_Test_MAE", "SKUs_Forecasted", "Excluded_SKUs", "RF_Win_Rate"]),
         _long(velocity_counts, PACK_AGENT, ["fast_movers", "medium_movers", "slow_movers"]),
-        scenario_row,
-        _long(active, FINANCE_AGENT, ["Revenue_Change_Pct", "Operating_Contribution_Change_Pct"]),
         _long(production_summary, PRODUCTION_AGENT, ["plants_analysed", "avg_target_utilisation"]),
-        _long(
-            routing_summary,
-            DISPATCH_AGENT,
-            ["total_plants", "average_network_hops", "average_path_cost", "total_candidate_routes_evaluated"],
-        ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if financial_summary is not None:
+        active = financial_summary.where(F.col("Scenario") == active_scenario)
+        scenario_row = active.select(
+            F.lit(FINANCE_AGENT).alias("Agent"),
+            F.lit("Scenario").alias("Metric"),
+            F.lit(None).cast("double").alias("Value"),
+            F.col("Scenario").alias("ValueText"),
+        )
+        parts += [scenario_row, _long(active, FINANCE_AGENT, ["Revenue_Change_Pct", "Operating_Contribution_Change_Pct"])]
+    if routing_summary is not None:
+        names = ["total_plants", "average_network_hops", "average_path_cost", "total_candidate_routes_evaluated"]
+        parts.append(_long(routing_summary, DISPATCH_AGENT, names))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _pct1(c) -> F.Column:
@@ -71,11 +68,11 @@ def _plain_number(c) -> F.Column:
 def decision_log(
     selection: DataFrame,
     packs: DataFrame,
-    routes: DataFrame,
+    routes: DataFrame | None,
     pack_cfg: PackConfig = PackConfig(),
     routing_cfg: RoutingConfig = RoutingConfig(),
 ) -> DataFrame:
-    """One explanation per model choice, pack recommendation and route choice."""
+    """One explanation per model choice, pack recommendation and, where routes were planned, route choice."""
     models = selection.select(
         F.lit("Demand Intelligence").alias("agent"),
         F.format_string("Model Selection (%s)", F.col("SkuId")).alias("action"),
@@ -95,6 +92,8 @@ def decision_log(
             F.col("RecommendedPackQty"),
         ).alias("details"),
     )
+    if routes is None:
+        return models.unionByName(pack_rows)
     threshold = f"{routing_cfg.capacity_threshold:g}"
     route_rows = routes.select(
         F.lit(DISPATCH_AGENT).alias("agent"),
@@ -122,6 +121,12 @@ def skip_notes(eligibility: DataFrame) -> DataFrame:
     )
 
 
+def skipped_stages(spark: SparkSession, reasons: dict[str, str]) -> DataFrame:
+    """One trace row per stage that a run left out, with the data it lacked."""
+    rows = [(agent, "Stage skipped", f"The input has {reason}.") for agent, reason in reasons.items()]
+    return spark.createDataFrame(rows, "agent string, action string, details string")
+
+
 def kpi_overview(metrics: DataFrame) -> DataFrame:
     """Headline figures of a run at 1 dp; a missing metric gives null."""
 

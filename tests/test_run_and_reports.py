@@ -3,8 +3,10 @@ import os
 import pytest
 
 from supplyplan.config import PlanConfig
+from supplyplan.operators.quality import DuplicateKeyError
 from supplyplan.plans import reports
-from supplyplan.plans.run import plan_rows_from_output, supply_plan_run
+from supplyplan.plans.run import dataset_plan_run, plan_rows_from_output, supply_plan_run
+from supplyplan.sources.facts import resolve_facts
 from supplyplan.sources.results import audit_results
 from supplyplan.sources.tables import read_table
 
@@ -99,3 +101,23 @@ def test_csv_result_set_is_complete_and_matches_parquet(spark, data_dir, run_out
         return sorted((r.Source, r.Destination, r.Selected_Route) for r in rows)
 
     assert routes(csv_run) == routes(run_output)
+
+
+def test_long_dataset_is_merged_priced_and_planned_without_a_network(spark, data_dir, tmp_path):
+    source, folder = read_table(spark, f"{data_dir}/sf0.001", "sku_daily"), str(tmp_path / "data")
+    resolve_facts(source).drop("LoadedAt").write.option("header", True).csv(f"{folder}/facts.csv")
+    run = dataset_plan_run(spark, folder, str(tmp_path / "plan"))
+    plan = plan_rows_from_output(spark, run).collect()
+    assert plan and {(r.Scenario, r.PlantId) for r in plan} == {("base", "UnknownPlant")}
+    trace = run.read(spark, "orchestration_trace").where("action = 'Stage skipped'").collect()
+    assert [r.agent for r in trace] == ["Dispatch Optimization"]
+    assert "dispatch_optimization_path_df" not in run.tables
+    assert all(r.Valid for r in audit_results(spark, run.out_dir).collect())
+
+
+def test_repeated_fact_keys_stop_a_dataset_run_before_it_writes(spark, data_dir, tmp_path):
+    facts = resolve_facts(read_table(spark, f"{data_dir}/sf0.001", "sku_daily")).drop("LoadedAt")
+    facts.unionByName(facts.limit(1)).write.option("header", True).csv(f"{tmp_path}/data/facts.csv")
+    with pytest.raises(DuplicateKeyError):
+        dataset_plan_run(spark, f"{tmp_path}/data", f"{tmp_path}/plan")
+    assert not os.path.exists(f"{tmp_path}/plan")
