@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from supplyplan.llm.components import components
 from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import combine, mix, shingle_sets, text_slices
-from supplyplan.session import materialize
 
 
 @dataclass(frozen=True)
@@ -24,10 +23,8 @@ class NearDedupConfig:
     """Two texts are linked when ``100 * intersection >= percent * union`` of their shingle sets.
 
     With 32 bands of 4 bins, a pair at a similarity of 0.75 shares no bucket
-    with a probability of about 5 in a million. Buckets of more than
-    ``small_bucket`` texts that are not all linked are dealt again by
-    ``finer_keys`` keys of ``finer_rows`` more bins, which leaves that
-    probability at about 2 in 10,000 for a pair that only such buckets join.
+    with a probability of about 5 in a million. All texts of a bucket that are
+    not linked yet are compared, in blocks of about ``small_bucket`` texts.
     """
 
     shingle_words: int = 5
@@ -35,20 +32,18 @@ class NearDedupConfig:
     bands: int = 32
     rows: int = 4
     small_bucket: int = 256
-    finer_rows: int = 5
-    finer_keys: int = 5
 
 
 _SKETCH = "doc_id long, n_shingles long, set_id binary, buckets array<long>, marks array<long>"
 
-#: A mark is four bits of a bin's value; a long holds sixteen.
-_MARK_BITS, _MARKS = 4, 16
+#: A mark is four bits of a bin's value. Each bit has a long of its own for every 64 bins.
+_MARK_BITS, _WORD = 4, 64
 
 
 def _bins(config: NearDedupConfig) -> int:
     n = config.bands * config.rows
-    if n & (n - 1):
-        raise ValueError("bands * rows must be a power of two")
+    if n & (n - 1) or n < _WORD:
+        raise ValueError(f"bands * rows must be a power of two, {_WORD} or more")
     return n
 
 
@@ -87,9 +82,10 @@ def _sketches(config: NearDedupConfig):
             keys = combine([*(grid[:, :, k].ravel() for k in range(config.rows)), band.ravel()]).view(np.int64)
             ends = np.cumsum([config.bands * (n > 0) for n in sizes])
             buckets = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(keys))
-            bits = (mix(grid.reshape(-1, _MARKS)) & np.uint64(15)) << (np.arange(_MARKS, dtype=np.uint64) * np.uint64(_MARK_BITS))
-            packed = np.bitwise_or.reduce(bits, axis=1).view(np.int64)
-            marks = pa.ListArray.from_arrays(pa.array([0, *(ends * bins // _MARKS // config.bands)], pa.int32()), pa.array(packed))
+            values, places = mix(grid.reshape(-1, 1, _WORD)), np.arange(_WORD, dtype=np.uint64)
+            bits = (values >> np.arange(_MARK_BITS, dtype=np.uint64)[:, None] & np.uint64(1)) << places
+            packed = np.bitwise_or.reduce(bits, axis=2).ravel().view(np.int64)
+            marks = pa.ListArray.from_arrays(pa.array([0, *(ends // config.bands * (bins // _WORD * _MARK_BITS))], pa.int32()), pa.array(packed))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), buckets, marks],
                 ["doc_id", "n_shingles", "set_id", "buckets", "marks"],
@@ -129,13 +125,6 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     return sized.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _with_hubs(members: DataFrame) -> DataFrame:
-    """The members of every bucket that holds several, each with the bucket's smallest node as its hub."""
-    carried = [c for c in ("node", "n_shingles", "root", "marks") if c in members.columns]
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(*carried)).alias("hub"), F.count("*").alias("width"))
-    return stored(members.join(hubs.where("width > 1"), "bucket"), "buckets")
-
-
 def _alike(config: NearDedupConfig) -> Column:
     """Whether the marks ``ma`` and ``mb`` of two nodes leave room for a link.
 
@@ -147,63 +136,56 @@ def _alike(config: NearDedupConfig) -> Column:
     share += (1 - share) / 2**_MARK_BITS
     least = bins * share - 5 * math.sqrt(bins * share * (1 - share))
     differing = []
-    for k in range(bins // _MARKS):
-        x = F.get("ma", F.lit(k)).bitwiseXOR(F.get("mb", F.lit(k)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
+    for k in range(0, bins // _WORD * _MARK_BITS, _MARK_BITS):
+        planes = [F.get("ma", F.lit(k + bit)).bitwiseXOR(F.get("mb", F.lit(k + bit))) for bit in range(_MARK_BITS)]
+        differing.append(F.bit_count(reduce(Column.bitwiseOR, planes)))
     return bins - reduce(lambda a, b: a + b, differing) >= least
 
 
-def _finer(members: DataFrame, config: NearDedupConfig, level: int) -> DataFrame:
-    """Members dealt to smaller buckets, by several keys of more marks each."""
-    draw = np.random.default_rng(level)
+def _across(members: DataFrame, leaders: DataFrame, config: NearDedupConfig) -> DataFrame:
+    """All pairs of nodes that share a bucket but no component, less those whose marks rule a link out.
+
+    One node of such a pair lies outside the bucket's largest component, so
+    only these outsiders are paired with the bucket's nodes. Both sides are
+    dealt to a grid of blocks, which bounds the work under one key. A pair is
+    made in the first bucket it shares: none of its buckets is left out, since
+    a bucket with nodes of one component only would have joined the pair.
+    """
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("width"), F.count("*").alias("roots"))
+    blocks = F.ceil(F.col("width") / config.small_bucket).cast("int")
+    members = members.join(largest.where("roots > 1").select("bucket", "main", blocks.alias("blocks")), "bucket").join(leaders, "node")
+    members = stored(members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "open-buckets")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
-    def mark(k: int) -> Column:
-        return F.shiftrightunsigned(F.get("marks", F.lit(k // _MARKS)), k % _MARKS * _MARK_BITS).bitwiseAND(F.lit(15))
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        carried = {"node": "", "n_shingles": "n", "root": "r", "marks": "m", "buckets": "k"}
+        columns = [F.col(c).alias(prefix + name) for c, prefix in carried.items()]
+        return rows.select("bucket", F.col("block").alias(own), every.alias(other), (F.col("root") != F.col("main")).alias(f"o{name}"), *columns)
 
-    keys = [
-        F.xxhash64("bucket", F.lit(key), *(mark(int(k)) for k in draw.choice(_bins(config), config.finer_rows, replace=False)))
-        for key in range(config.finer_keys)
-    ]
-    return members.select("node", "n_shingles", "root", "marks", F.explode(F.array(*keys)).alias("bucket"))
+    one = side(members.where("root <> main"), "a", "row", "column")
+    two = side(members, "b", "column", "row")
+    once = (F.col("ra") != F.col("rb")) & (~F.col("ob") | (F.col("a") < F.col("b")))
+    first = F.array_min(F.array_intersect("ka", "kb")) == F.col("bucket")
+    return one.join(two, ["bucket", "row", "column"]).where(once & _alike(config) & first).select("a", "na", "b", "nb")
 
 
 def _links(leaders: DataFrame, members: DataFrame, sets: DataFrame, config: NearDedupConfig) -> DataFrame:
     """Component links between nodes that share buckets.
 
     A star of pairs joins each bucket's smallest node to the others. Where a
-    bucket's nodes are then still in several components, a small bucket is
-    compared across them in full; a large one is dealt to finer buckets, which
-    get stars in turn. Pairs inside a component are never made, so the number
-    of pairs follows the number of nodes, not the square of a group.
+    bucket's nodes are then still in several components, they are compared
+    across them in full. Pairs inside a component are never made, so a group of
+    linked texts costs pairs in proportion to its size.
     """
-    few = F.col("width") <= config.small_bucket
-    hub, rest = F.col("hub"), F.col("node") > F.col("hub.node")
-    star = [hub["node"].alias("a"), hub["n_shingles"].alias("na"), F.col("node").alias("b"), F.col("n_shingles").alias("nb")]
-    roots = components(_confirmed(_possible(members.where(rest).select(*star), config.percent), sets, config.percent))
-    members, marks, level = members.drop("hub"), leaders.select("node", "marks"), 0
-    while True:
-        own = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        placed = members.drop("root").join(own, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        placed = placed.join(split.select("bucket"), "bucket")
-        members = stored(placed if level else placed.join(marks, "node"), "open-buckets")
-        if members.isEmpty():
-            return roots
-        names = {"node": "", "n_shingles": "n", "root": "r", "marks": "m"}
-        one, two = (
-            members.where(few).select("bucket", *(F.col(c).alias(n + side if n else side) for c, n in names.items())) for side in "ab"
-        )
-        pairs = one.join(two, "bucket").where((F.col("a") < F.col("b")) & (F.col("ra") != F.col("rb")) & _alike(config))
-        level += 1
-        members = _with_hubs(_finer(members.where(~few), config, level))
-        across = members.where(rest & (hub["root"] != F.col("root"))).select(*star, hub["marks"].alias("ma"), F.col("marks").alias("mb"))
-        pairs = pairs.select("a", "na", "b", "nb").unionByName(across.where(_alike(config)).select("a", "na", "b", "nb"))
-        found = materialize(_confirmed(_possible(pairs, config.percent), sets, config.percent))
-        if not found.isEmpty():
-            roots = components(roots.unionByName(found))
-        members = members.drop("hub")
+    hub = F.col("hub")
+    star = members.where(F.col("node") > hub["node"])
+    star = star.select(hub["node"].alias("a"), hub["n_shingles"].alias("na"), F.col("node").alias("b"), F.col("n_shingles").alias("nb"))
+    roots = components(_confirmed(_possible(star, config.percent), sets, config.percent))
+    own = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    placed = members.select("bucket", "node").join(own, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    found = _confirmed(_possible(_across(placed, leaders, config), config.percent), sets, config.percent)
+    return components(roots.unionByName(found))
 
 
 @frees_tables
@@ -229,7 +211,9 @@ def near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> D
         (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("leader_set")),
     )
     leaders = stored(leaders.select("node", "n_shingles", "buckets", "marks"), "leaders")
-    members = _with_hubs(leaders.select("node", "n_shingles", F.explode("buckets").alias("bucket")))
+    members = leaders.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("hub"), F.count("*").alias("width"))
+    members = stored(members.join(hubs.where("width > 1").drop("width"), "bucket"), "buckets")
     wanted = members.select("node").distinct()
     texts = docs.join(wanted, docs.doc_id == wanted.node).select("node", "text")
     sets = stored(texts.mapInArrow(_full_sets(config), "node long, shingles array<long>"), "shingles")

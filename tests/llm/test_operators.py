@@ -15,7 +15,7 @@ from supplyplan.llm.front_coding import front_code, merge_runs
 from supplyplan.llm.language_id import identify_languages
 from supplyplan.llm.license_scan import license_matches
 from supplyplan.llm.license_texts import FULL_TEXTS
-from supplyplan.llm.near_dedup import drop_near_duplicates, near_duplicates
+from supplyplan.llm.near_dedup import NearDedupConfig, drop_near_duplicates, near_duplicates
 from supplyplan.llm.packing import PackingConfig, bucket_boundaries, pack_documents
 from supplyplan.llm.quality_model import quality_scores
 from supplyplan.llm.quality_rules import quality_verdicts
@@ -50,21 +50,37 @@ def frame(spark, texts, langs=None):
     return spark.createDataFrame(rows, DOCS)
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    texts, sets = corpus(), []
+def crowd():
+    """Invented variants of one text that crowd the same buckets; some pairs are linked, most lie just below."""
+    rng = random.Random(8)
+    base = words(rng, 200)
+    texts = []
+    for k in range(120):
+        near = list(base)
+        for place in rng.sample(range(200), 4):
+            near[place] = f"edit{k}x{place}"
+        texts.append(" ".join(near))
+    return texts
+
+
+@pytest.mark.parametrize(("texts", "config"), [(corpus(), None), (crowd(), NearDedupConfig(small_bucket=4))])
+def test_near_duplicates_equal_brute_force(spark, texts, config):
+    sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         sets.append({tuple(w[k : k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()))
     root = list(range(len(texts)))
+    alike = [
+        (a, b) for a in range(len(texts)) for b in range(a)
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
     for _ in texts:
-        for a in range(len(texts)):
-            for b in range(len(texts)):
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in alike:
+            root[a] = root[b] = min(root[a], root[b])
     docs = frame(spark, texts)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, config).collect()}
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, config)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in range(len(texts)) if root[i] == i}
 
