@@ -8,6 +8,7 @@ as the next stage's documents, so a stage can be rerun alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyplan.llm.decontaminate import drop_contaminated
 from supplyplan.llm.near_dedup import drop_near_duplicates
@@ -15,6 +16,7 @@ from supplyplan.llm.packing import pack_documents
 from supplyplan.llm.quality_rules import drop_low_quality
 from supplyplan.llm.repeated_text import RepeatedTextConfig, drop_repeated_text
 from supplyplan.llm.storage import stored
+from supplyplan.llm.token_files import token_counts, tokenizer_definition
 
 #: About fifty short words: passages of that length and more go if they repeat.
 REPEATED = RepeatedTextConfig(min_bytes=200)
@@ -42,7 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Assign the remaining documents to training batches."""
-    return pack_documents(docs)
+    return pack_documents(token_counts(docs, tokenizer_definition()), F.col("n_tokens"))
 
 
 STAGES = [

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from supplyplan.llm.packing import pack_documents
 from supplyplan.llm.quality_model import quality_scores
 from supplyplan.llm.quality_rules import quality_verdicts
 from supplyplan.llm.repeated_text import repeated_text_report
-from supplyplan.llm.token_files import read_token_index, write_token_files
+from supplyplan.llm.token_files import read_token_index, token_counts, tokenizer_definition, write_token_files
 from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, url_verdicts
 from supplyplan.session import work_dir
 
@@ -70,9 +67,8 @@ def token_ids(spark: SparkSession, root: str, tokenizer: str | None = None) -> D
     ``tokenizer`` is a tokenizer's JSON file, by default ``byte_bpe_50k.json``
     in the folder that TOKENIZER_DIR names. The files stay in the work folder.
     """
-    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
     path = work_dir(spark, "token-files")
-    write_token_files(_table(spark, root, "documents"), path, definition)
+    write_token_files(_table(spark, root, "documents"), path, tokenizer_definition(tokenizer))
     return read_token_index(spark, path)
 
 
@@ -82,8 +78,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Training batches of all documents."""
-    return pack_documents(_table(spark, root, "documents"))
+    """Training batches of all documents, measured in tokens."""
+    return pack_documents(token_counts(_table(spark, root, "documents"), tokenizer_definition()), F.col("n_tokens"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token ids of a corpus in grammar-compressed files with random access to every document."""
+"""Token ids of a corpus in grammar-compressed files with random access to every document, and token counts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,32 @@ _BLOCK = pa.schema(
 )
 
 
+def tokenizer_definition(path: str | None = None) -> str:
+    """The content of a tokenizer's JSON file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
+def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The number of tokens of every row (doc_id, text), its end mark included: ``doc_id`` and ``n_tokens``.
+
+    Null texts count as empty. Repeated rows and rows without a doc_id are
+    counted like others.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition.value)
+        for batch in text_slices(batches):
+            texts = pc.fill_null(batch.column("text"), "").to_pylist()
+            counts = [len(e) + 1 for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, config: TokenFileConfig | None = None) -> None:
     """Encode whole texts (doc_id, text) and write them to ``path`` in ascending doc_id order.
 

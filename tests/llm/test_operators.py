@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from supplyplan.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from supplyplan.llm.front_coding import front_code, merge_runs
 from supplyplan.llm.language_id import identify_languages
@@ -19,6 +20,7 @@ from supplyplan.llm.near_dedup import NearDedupConfig, drop_near_duplicates, nea
 from supplyplan.llm.packing import PackingConfig, bucket_boundaries, pack_documents
 from supplyplan.llm.quality_model import quality_scores
 from supplyplan.llm.quality_rules import quality_verdicts
+from supplyplan.llm.queries import packed_sequences
 from supplyplan.llm.repeated_text import RepeatedTextConfig, drop_repeated_text, repeated_text_report
 from supplyplan.llm.token_files import read_document, read_token_index, write_token_files
 from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, url_verdicts
@@ -188,6 +190,16 @@ def test_packing(spark):
         assert n == 300 // length if batch < last else n <= 300 // length
 
 
+def test_packed_lengths_are_tokens(spark, scratch):
+    from tokenizers import Tokenizer
+
+    tokenizer, texts = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), corpus()
+    expected = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    frame(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    for packed in (packed_sequences(spark, scratch), corpus_pipeline.packing(spark, frame(spark, texts), scratch)):
+        assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg({"n_tokens": "sum"}).toDF("doc_id", "n").collect()} == expected
+
+
 def test_license_scan(spark):
     mit = "The MIT Licence\nCopyright (c) 2001 Some Body\n" + dict(FULL_TEXTS)["MIT"].split("\n", 1)[1].upper()
     texts = [mit, "Text.\nReleased under the MIT License.", "This work is licensed under the GNU GPL, version 3.", "under way", None]
