@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.llm.license_texts import FULL_TEXTS, NAMED
+from supplyplan.llm.license_texts import FULL_TEXTS, HEADERS, LONG_TEXTS, NAMED
 
 #: A text without any of these stems, in lower case, equals no known license text or notice.
 STEMS = ("licen", "permission", "redistribution", " under ")
@@ -50,9 +50,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for name in names
         for version in versions
     ]
-    entries = [F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in [*notices, *FULL_TEXTS]]
+    entries = [F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in [*notices, *HEADERS, *FULL_TEXTS]]
     table = spark.range(1).select(F.inline(F.array(*entries)))
-    return table.select(_digest(F.col("text")).alias("digest"), "license").distinct()
+    long = F.array(*(F.struct(F.lit(d).alias("digest"), F.lit(i).alias("license")) for i, digests in LONG_TEXTS for d in digests))
+    return table.select(_digest(F.col("text")).alias("digest"), "license").unionByName(spark.range(1).select(F.inline(long))).distinct()
 
 
 def _may_match(text: Column) -> Column:

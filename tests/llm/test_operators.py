@@ -207,6 +207,15 @@ def test_license_scan(spark):
     assert found == {(0, "MIT", "text"), (1, "MIT", "line"), (2, "GPL-3.0", "text"), (2, "GPL-3.0", "line")}
 
 
+@pytest.mark.skipif(not Path("/usr/share/common-licenses/GPL-3").exists(), reason="needs the license texts of a Debian system")
+def test_license_scan_finds_long_texts_and_headers(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [Path("/usr/share/common-licenses", name).read_text(encoding="utf-8") for name in files]
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.'
+    found = {(r.doc_id, r.license, r.scope) for r in license_matches(frame(spark, [*texts, header])).collect()}
+    assert {(i, name, "text") for i, name in enumerate(files.values())} | {(len(texts), "Apache-2.0", "line")} <= found
+
+
 def test_url_filter(spark):
     urls = [f"http://{'spam' if k % 4 == 0 else 'site'}{k % 2}.example.org/a/{k}" for k in range(400)]
     urls += ["https://Sub.Net/x?q", "http://net/en/1", "no scheme", None, "http://xnet/"]
