@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.llm.components import components
+from supplyplan.llm.rows import keyed
 from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import combine, mix, shingle_sets, text_slices
 
@@ -230,6 +231,15 @@ def near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, config: NearDedupConfig | None = None) -> DataFrame:
-    """The documents without the near duplicates: the smallest doc_id of each group stays, columns unchanged."""
-    gone = near_duplicates(docs, config).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents without the near duplicates, columns unchanged: exactly one row of each group stays.
+
+    It is one with the group's smallest doc_id. Rows that repeat or lack a
+    doc_id are grouped by their own text like all others.
+    """
+    rows = keyed(docs, "doc_id", "text")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), config)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    named = rows.select("row_key", F.col("row.doc_id").alias("doc_id")).distinct().join(groups, "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = named.groupBy("component_id").agg(first).select("first.row_key")
+    return rows.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select("row.*")

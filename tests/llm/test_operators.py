@@ -87,6 +87,15 @@ def test_near_duplicates_equal_brute_force(spark, texts, config):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(len(texts)) if root[i] == i}
 
 
+def test_one_of_repeated_rows_survives_deduplication(spark):
+    rng = random.Random(4)
+    twice, unnamed, copied, unique = (" ".join(words(rng, 90)) for _ in range(4))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (2, copied), (3, copied), (3, unique)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = drop_repeated_text(kept, RepeatedTextConfig(min_bytes=200))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, twice), (None, unnamed), (2, copied), (3, unique)], key=str)
+
+
 @pytest.mark.parametrize("limits", [{}, {"merge_rows": 20, "crowd": 1}])
 def test_repeated_text_equals_brute_force(spark, limits):
     texts, width = corpus(), 100
