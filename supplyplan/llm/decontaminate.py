@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyplan.llm.rows import keyed
 from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import combine, text_slices, word_hashes
 
@@ -119,6 +120,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, config: Decontaminatio
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, config: DecontaminationConfig | None = None) -> DataFrame:
-    """The documents in which no benchmark item leaked, columns unchanged."""
-    leaked = benchmark_overlaps(docs, items, config).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents in which no benchmark item leaked, columns unchanged; rows without a doc_id are searched too."""
+    rows = keyed(docs, "doc_id", "text")
+    overlaps = benchmark_overlaps(rows.select(F.col("row_key").alias("doc_id"), "row.text"), items, config)
+    leaked = overlaps.select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(leaked, "row_key", "left_anti").select("row.*")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyplan.llm.rows import keyed
 from supplyplan.llm.signals import with_counts
 from supplyplan.llm.storage import frees_tables, stored
 
@@ -110,6 +111,8 @@ def quality_verdicts(docs: DataFrame, config: QualityRulesConfig | None = None)
 
 
 def drop_low_quality(docs: DataFrame, config: QualityRulesConfig | None = None) -> DataFrame:
-    """The documents that pass ``quality_verdicts``, columns unchanged; rows that share a doc_id must all pass."""
-    rejected = quality_verdicts(docs, config).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents that pass ``quality_verdicts``, columns unchanged; every row is judged by itself."""
+    rows = keyed(docs, "doc_id", "lang", "source", "text")
+    verdicts = quality_verdicts(rows.select(F.col("row_key").alias("doc_id"), "row.lang", "row.source", "row.text"), config)
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(rejected, "row_key", "left_anti").select("row.*")

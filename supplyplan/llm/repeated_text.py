@@ -335,8 +335,9 @@ def drop_repeated_text(docs: DataFrame, config: RepeatedTextConfig | None = None
         ),
         "doc_id long, text string, new_text string, cut boolean",
     )
-    changed = kept.where("cut").select("doc_id", F.xxhash64("text").alias("version"), "new_text").distinct()
-    joined = docs.withColumn("version", F.xxhash64("text")).join(changed, ["doc_id", "version"], "left")
+    changed = kept.where("cut").select(F.col("doc_id").alias("cut_id"), F.xxhash64("text").alias("cut_version"), "new_text").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version"))
+    joined = docs.join(changed, same, "left")
     text = F.coalesce("new_text", "text")
     joined = joined.where("new_text is null or new_text <> ''").withColumn("text", text)
     if "n_chars" in docs.columns:

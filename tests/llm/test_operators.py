@@ -19,7 +19,7 @@ from supplyplan.llm.license_texts import FULL_TEXTS
 from supplyplan.llm.near_dedup import NearDedupConfig, drop_near_duplicates, near_duplicates
 from supplyplan.llm.packing import PackingConfig, bucket_boundaries, pack_documents
 from supplyplan.llm.quality_model import quality_scores
-from supplyplan.llm.quality_rules import quality_verdicts
+from supplyplan.llm.quality_rules import drop_low_quality, quality_verdicts
 from supplyplan.llm.queries import packed_sequences
 from supplyplan.llm.repeated_text import RepeatedTextConfig, drop_repeated_text, repeated_text_report
 from supplyplan.llm.token_files import read_document, read_token_index, write_token_files
@@ -96,6 +96,19 @@ def test_one_of_repeated_rows_survives_deduplication(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, twice), (None, unnamed), (2, copied), (3, unique)], key=str)
 
 
+def test_filters_reach_rows_without_a_doc_id(spark):
+    rng = random.Random(6)
+    item, passage = " ".join(words(rng, 40, "q")), " ".join(words(rng, 80, "p"))
+    clean, other = (" ".join(words(rng, 60)) for _ in range(2))
+    schema = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame([(None, t, "en", "s") for t in (clean, "too short", f"{other} {item}")], schema)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.text for r in drop_low_quality(docs).collect()} == {clean, f"{other} {item}"}
+    assert {r.text for r in drop_contaminated(docs, items).collect()} == {clean, "too short"}
+    repeats = spark.createDataFrame([(None, passage, "en", "s"), (None, passage, "en", "s"), (None, clean, "en", "s")], schema)
+    assert {r.text for r in drop_repeated_text(repeats, RepeatedTextConfig(min_bytes=200)).collect()} == {clean}
+
+
 @pytest.mark.parametrize("limits", [{}, {"merge_rows": 20, "crowd": 1}])
 def test_repeated_text_equals_brute_force(spark, limits):
     texts, width = corpus(), 100
