@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyplan.llm.curve_shards import CurveConfig, record_size, write_curve_shards
 from supplyplan.llm.decontaminate import benchmark_overlaps
+from supplyplan.llm.filter_audit import filter_interactions
 from supplyplan.llm.language_id import identify_languages
 from supplyplan.llm.license_scan import license_matches
+from supplyplan.llm.middle_fill import fill_in_middle, restored
 from supplyplan.llm.near_dedup import near_duplicates
 from supplyplan.llm.packing import pack_documents
 from supplyplan.llm.quality_model import quality_scores
@@ -85,3 +88,35 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(_table(spark, root, "documents"))
+
+
+def curve_shards(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write all documents to shards along a curve through language, source and length, and list them as read back.
+
+    The shards have nearly equal ``bytes``. They are written to ``path``, by
+    default in the work folder.
+    """
+    path = path or work_dir(spark, "curve-shards")
+    write_curve_shards(_table(spark, root, "documents"), path, CurveConfig())
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return spark.read.parquet(path).select(
+        "doc_id",
+        record_size().alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, as hashes of the output and of the text restored from it."""
+    made = fill_in_middle(_table(spark, root, "documents"))
+    hashes = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored(F.col("output"), F.col("form")), 256)}
+    return made.withColumns(hashes).drop("output")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes in every order, per source."""
+    return filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
