@@ -19,6 +19,7 @@ from supplyplan.config import RoutingConfig
 from supplyplan.operators.production import single_plants
 from supplyplan.schemas import require_columns
 from supplyplan.session import materialize
+from supplyplan.sources.order_lines import live_lines
 
 INF = float("inf")
 SEPARATOR = " -> "
@@ -362,14 +363,12 @@ def shipped_lines(lines: DataFrame, mappings: DataFrame, routes: DataFrame) -> D
     Copies of a line count once. ``Reason`` is null for a line with a route,
     else ``no_plant``, ``no_customer`` or ``no_route``.
     """
-    status = F.lower(F.regexp_replace(F.coalesce("Status", F.lit("")), r"^\s+|\s+$", ""))
-    distinct = lines.where(status != "cancelled").groupBy("OrderLineId", "OrderDate", "SkuId", "CustomerId").agg(F.max("Qty").alias("Qty"))
     plants = single_plants(mappings).select("SkuId", "PlantId")
     served = routes.select(F.col("Source").alias("PlantId"), F.col("Destination").alias("CustomerId"), F.lit(True).alias("_served"))
     reason = (
         F.when(F.col("PlantId").isNull(), "no_plant").when(F.col("CustomerId").isNull(), "no_customer").when(F.col("_served").isNull(), "no_route")
     )
-    placed = distinct.join(plants, "SkuId", "left").join(served, ["PlantId", "CustomerId"], "left")
+    placed = live_lines(lines).join(plants, "SkuId", "left").join(served, ["PlantId", "CustomerId"], "left")
     return placed.select("OrderLineId", "OrderDate", "SkuId", "CustomerId", "PlantId", "Qty", reason.alias("Reason"))
 
 

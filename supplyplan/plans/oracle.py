@@ -764,7 +764,54 @@ NETWORK_LOAD_SQL = _q(
     recursive=True,
 )
 
+_LINES_CTE = """
+lines AS (
+  SELECT DISTINCT OrderLineId, OrderId, OrderDate, SkuId, CustomerId, Qty, UnitPrice, lower(trim(Status, E' \\t\\n\\r')) AS status
+  FROM order_lines
+)"""
+
+ORDER_LINE_DISCOUNTS_SQL = _q(
+    (FACTS_CTE, _LINES_CTE),
+    """
+    SELECT l.OrderLineId, l.SkuId, l.OrderDate, l.UnitPrice, p.Price AS ListPrice, p.Date AS PriceDate,
+      CASE WHEN p.Price > 0 THEN (p.Price - l.UnitPrice) / p.Price * 100 END AS DiscountPct
+    FROM lines l ASOF LEFT JOIN (SELECT * FROM facts WHERE Price IS NOT NULL AND Promotional_Flag = 0) p
+      ON l.SkuId = p.SkuId AND l.OrderDate >= p.Date
+    """,
+)
+
+PROMOTION_EFFECT_SQL = _q(
+    (
+        FACTS_CTE,
+        _LINES_CTE,
+        """
+starts AS (
+  SELECT SkuId, Date, coalesce(Date - lag(Date) OVER w > 7, true) AS new
+  FROM facts WHERE Promotional_Flag = 1 WINDOW w AS (PARTITION BY SkuId ORDER BY Date)
+),
+campaigns AS (
+  SELECT SkuId, min(Date) AS s, max(Date) AS e, min(Date) - CAST(max(Date) - min(Date) + 1 AS INTEGER) AS b
+  FROM (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY SkuId ORDER BY Date) AS k FROM starts) GROUP BY SkuId, k
+)""",
+    ),
+    """
+    SELECT c.SkuId, c.s AS StartDate, c.e AS EndDate,
+      coalesce(sum(Qty) FILTER (WHERE OrderDate >= s), 0.0) AS Units,
+      coalesce(sum(Qty) FILTER (WHERE OrderDate < s), 0.0) AS UnitsBefore,
+      CASE WHEN UnitsBefore <> 0 THEN (Units - UnitsBefore) / UnitsBefore * 100 END AS ChangePct,
+      len(list_filter(
+        coalesce(list(DISTINCT CustomerId) FILTER (WHERE OrderDate >= s AND CustomerId IS NOT NULL), []),
+        lambda x: NOT list_contains(coalesce(list(DISTINCT CustomerId) FILTER (WHERE OrderDate < s), []), x)
+      )) AS NewCustomers
+    FROM campaigns c LEFT JOIN (SELECT * FROM lines WHERE status <> 'cancelled') l
+      ON l.SkuId = c.SkuId AND l.OrderDate BETWEEN c.b AND c.e
+    GROUP BY ALL
+    """,
+)
+
 ORACLE_SQL = {
+    "order_line_discounts": ORDER_LINE_DISCOUNTS_SQL,
+    "promotion_effect": PROMOTION_EFFECT_SQL,
     "network_demand_load": NETWORK_LOAD_SQL,
     "demand_outlook": OUTLOOK_SQL,
     "replenishment_plan": REPLENISHMENT_SQL,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig, PlanConfig
 from supplyplan.operators import demand as dm
 from supplyplan.operators import finance as fin
+from supplyplan.operators import dependencies, pricing
 from supplyplan.operators import outlook as ahead
 from supplyplan.operators import packs as pk
 from supplyplan.operators import production as prod
@@ -501,3 +502,21 @@ def plan_changes(spark: SparkSession, root: str, since: str = "2025-10-01 00:00:
         )
 
     return reports.plan_changes(plan(raw.where(F.col("LoadedAt") < F.lit(since).cast("timestamp_ntz"))), plan(raw))
+
+
+# Prices, promotions and risks
+
+
+def order_line_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discount of every order line against the list price known for its day."""
+    return pricing.order_line_discounts(read_table(spark, root, "order_lines"), _facts(spark, root, ("Price", "Promotional_Flag")))
+
+
+def promotion_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What each promotion campaign did to orders, against the time before it."""
+    return pricing.promotion_effect(_facts(spark, root, ("Promotional_Flag",)), read_table(spark, root, "order_lines"))
+
+
+def network_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Links and nodes whose loss alone cuts a plant off from customers."""
+    return dependencies.network_dependencies(*_endpoints(spark, root))

@@ -10,6 +10,7 @@ search to be redone.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,15 @@ PLAN_COLUMNS = ("SkuId", "Scenario", *SKU_COLUMNS[1:], "Scenario_Operating_Contr
 
 @dataclass
 class RunOutput:
+    """A written result set ``out_dir``; ``tables_dir`` holds the tables of this run."""
+
     out_dir: str
+    tables_dir: str
     tables: list[str]
     fmt: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return res.read_result(spark, self.out_dir, name, self.fmt)
+        return res.read_result(spark, self.tables_dir, name, self.fmt)
 
 
 def sku_plan(metrics: DataFrame, packs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -80,7 +84,8 @@ def supply_plan_run(
     Facts with a ``LoadedAt`` are merged into the fact table at ``table_dir``
     (a fresh one by default), and the plan covers that whole table. Without
     scenarios or prices the finance stage is skipped, without edges the routing
-    stage; the decision trace names skipped stages.
+    stage; the decision trace names skipped stages. A rerun into the same
+    folder replaces the whole set once it has finished.
     """
     keep = materialize
     if "LoadedAt" in raw_facts.columns:
@@ -93,9 +98,8 @@ def supply_plan_run(
     # Keys must be unique before anything is written.
     require_empty(duplicate_fact_keys(facts), "fact table")
     repeated = None if mappings is None else keep(duplicate_mapping_keys(mappings))
-    # Until the new manifest is written, the set counts as incomplete.
-    res.write_manifest(spark, out_dir, [], None, config_name, asdict(cfg), fmt)
-
+    folder = f"run-{uuid.uuid4().hex[:12]}"
+    tables_dir = f"{out_dir.rstrip('/')}/{folder}"
     written = []
 
     def publish(df: DataFrame, name: str) -> DataFrame:
@@ -106,10 +110,10 @@ def supply_plan_run(
         """
         if fmt == "csv":
             df = keep(df)
-            written.append(res.write_table(df, out_dir, name, fmt))
+            written.append(res.write_table(df, tables_dir, name, fmt))
             return df
-        written.append(res.write_table(df, out_dir, name, fmt))
-        return res.read_result(spark, out_dir, name, fmt)
+        written.append(res.write_table(df, tables_dir, name, fmt))
+        return res.read_result(spark, tables_dir, name, fmt)
 
     demand = jobs.run_demand(facts, cfg.forecast, keep)
     forecast = publish(demand.forecast, "demand_intelligence_forecast_df")
@@ -141,8 +145,8 @@ def supply_plan_run(
         set_aside["data_quality_rejected_edges_df"] = routing.rejected
     if repeated is not None:
         set_aside["data_quality_duplicate_mappings_df"] = repeated
-    aside = [res.write_table(df, out_dir, name, fmt) for name, df in set_aside.items()]
-    written += [res.write_table(df, out_dir, name, fmt) for name, df in tables.items()]
+    aside = [res.write_table(df, tables_dir, name, fmt) for name, df in set_aside.items()]
+    written += [res.write_table(df, tables_dir, name, fmt) for name, df in tables.items()]
 
     metrics = reports.run_metrics(
         demand.summary,
@@ -157,10 +161,10 @@ def supply_plan_run(
         .unionByName(reports.skipped_stages(spark, skipped))
         .unionByName(reports.decision_log(demand.selection, packs.recommendations, routes, cfg.packs, cfg.routing))
     )
-    written.append(res.write_table(metrics, out_dir, "pipeline_metrics", fmt))
-    written.append(res.write_table(trace, out_dir, "orchestration_trace", fmt))
-    res.write_manifest(spark, out_dir, written, data_mode, config_name, asdict(cfg), fmt, aside)
-    return RunOutput(out_dir, written, fmt)
+    written.append(res.write_table(metrics, tables_dir, "pipeline_metrics", fmt))
+    written.append(res.write_table(trace, tables_dir, "orchestration_trace", fmt))
+    res.write_manifest(spark, out_dir, written, data_mode, config_name, asdict(cfg), fmt, aside, folder)
+    return RunOutput(out_dir, tables_dir, written, fmt)
 
 
 def dataset_plan_run(

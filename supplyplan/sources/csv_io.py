@@ -29,15 +29,20 @@ _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _PATTERNS = {"date": r"^\s*\d{4}-\d{2}-\d{2}\s*$"}
 
 
+def parsed(cell: Column, kind: str) -> Column:
+    """A text cell as ``kind``, null unless it is written exactly as a plain number or an ISO date."""
+    return F.when(cell.rlike(_PATTERNS.get(kind, _NUMBER)), cell.try_cast(kind))
+
+
 def strict_cast(name: str, kind: str, present: bool = True) -> Column:
     """Cast a text column, failing on any non-empty cell that does not parse; empty cells are null."""
     if not present:
         return F.lit(None).cast(kind).alias(name)
     raw = F.col(f"`{name}`")
     blank = raw.isNull() | (F.trim(raw) == "")
-    parsed = F.when(raw.rlike(_PATTERNS.get(kind, _NUMBER)), raw.try_cast(kind))
+    value = parsed(raw, kind)
     failure = F.raise_error(F.concat(F.lit(f"cannot read {name} as {kind}: "), raw)).cast(kind)
-    return F.when(blank, F.lit(None).cast(kind)).when(parsed.isNull(), failure).otherwise(parsed).alias(name)
+    return F.when(blank, F.lit(None).cast(kind)).when(value.isNull(), failure).otherwise(value).alias(name)
 
 
 def read_facts_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("OrderLineId", "OrderId", "OrderDate", "SkuId").agg(F.max("Qty").alias("Qty"))
 
 
+def live_lines(lines: DataFrame) -> DataFrame:
+    """One row per order line that was not cancelled, in whatever spelling: id, day, SKU, customer and quantity."""
+    status = F.lower(F.regexp_replace(F.coalesce("Status", F.lit("")), r"^\s+|\s+$", ""))
+    return lines.where(status != "cancelled").groupBy("OrderLineId", "OrderDate", "SkuId", "CustomerId").agg(F.max("Qty").alias("Qty"))
+
+
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Daily ``SalesOrderQty``, ``Lines`` and ``Orders`` per ``(Date, SkuId)`` from raw lines.
 

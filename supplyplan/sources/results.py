@@ -1,9 +1,11 @@
 """Writing a run's result tables with a manifest, and auditing a written result set.
 
-A result set is a folder holding one table per ``<stage>_<table>`` name, the
-run metrics, the decision trace and ``metadata.json``, the manifest, written
-last. The manifest lists only the tables this run wrote, so an audit can tell
-a complete set from a partial one.
+A result set is a folder with ``metadata.json``, the manifest, and one folder
+per run, which holds the run's tables under their ``<stage>_<table>`` names, its
+metrics and its decision trace. The manifest is written last and names the
+folder and the tables of its run. So a rerun replaces the whole set at once:
+until it has finished, readers see the set before, and afterwards no table that
+only the earlier run wrote. Folders of replaced runs can be removed at any time.
 """
 
 from __future__ import annotations
@@ -56,11 +58,12 @@ def write_manifest(
     configuration: dict,
     fmt: str = "parquet",
     set_aside: list[str] | None = None,
+    folder: str = "",
 ) -> None:
     """Write the manifest as the last step of a run.
 
-    ``set_aside`` names the tables of rejected rows, which may be empty. Without
-    a ``data_mode`` the manifest marks a result set that is being written.
+    ``set_aside`` names the tables of rejected rows, which may be empty;
+    ``folder`` is where the tables are, relative to ``out_dir``.
     """
     row = {
         "schema_version": SCHEMA_VERSION,
@@ -69,13 +72,14 @@ def write_manifest(
         "data_mode": data_mode,
         "pipeline_version": supplyplan.__version__,
         "table_format": fmt,
+        "folder": folder,
         "artifacts_generated": list(tables),
         "set_aside": list(set_aside or []),
         "configuration_used": json.dumps(configuration, sort_keys=True, default=str),
     }
     schema = (
         "schema_version string, generated_at string, config_name string, data_mode string, "
-        "pipeline_version string, table_format string, artifacts_generated array<string>, set_aside array<string>, configuration_used string"
+        "pipeline_version string, table_format string, folder string, artifacts_generated array<string>, set_aside array<string>, configuration_used string"
     )
     spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/{MANIFEST}")
 
@@ -94,22 +98,22 @@ def audit_results(spark: SparkSession, out_dir: str, required=REQUIRED_TABLES) -
     manifest of version 1.0 and a data mode, and every row ``ok``.
     """
     out_dir = out_dir.rstrip("/")
-    manifest_ok, listed, fmt = False, [], "parquet"
+    manifest_ok, listed, fmt, tables_dir = False, [], "parquet", out_dir
     if _exists(spark, f"{out_dir}/{MANIFEST}"):
         rows = spark.read.json(f"{out_dir}/{MANIFEST}").collect()
         if rows:
             m = rows[0].asDict()
             listed = list(m.get("artifacts_generated") or [])
             fmt = m.get("table_format") or "parquet"
+            tables_dir = f"{out_dir}/{m.get('folder') or ''}".rstrip("/")
             manifest_ok = m.get("schema_version") == SCHEMA_VERSION and bool((m.get("data_mode") or "").strip())
     names = list(dict.fromkeys(listed + list(required)))
     counts = []
     for name in names:
-        path = f"{out_dir}/{name}"
-        if not _exists(spark, path):
+        if not _exists(spark, f"{tables_dir}/{name}"):
             counts.append((name, None))
             continue
-        counts.append((name, read_result(spark, out_dir, name, fmt).count()))
+        counts.append((name, read_result(spark, tables_dir, name, fmt).count()))
     table = spark.createDataFrame(counts, "Table string, Rows long")
     status = (
         F.when(F.col("Rows").isNull(), F.lit("missing")).when(F.col("Rows") == 0, F.lit("empty")).otherwise(F.lit("ok"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.sources.csv_io import read_edges_csv, read_facts_csv, read_mappings_csv
+from supplyplan.sources.csv_io import parsed, read_edges_csv, read_facts_csv, read_mappings_csv
 
 WIDE_DIR = "Temporal Data/Unit"
 # File of each measure inside the wide folder; the production file name ends in a space.
@@ -42,18 +42,14 @@ def read_wide_measure(spark: SparkSession, path: str) -> DataFrame:
 def unpivot_measure(wide: DataFrame, value_name: str = "Value") -> DataFrame:
     """Long rows ``(Date, SkuId, value)``: one per input row and SKU column.
 
-    The date is the first cell parsed as a calendar day (null if it does not
-    parse); a blank, unparsable, NaN or null cell gives 0.
+    Dates are written as ``2024-01-31`` and numbers plainly. Any other date is
+    null, and any other cell (blank, null, ``nan``, ``inf``, ``5d``) gives 0.
     """
     first, skus = wide.columns[0], wide.columns[1:]
     text = wide.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in wide.columns])
     long = text.unpivot([F.col(f"`{first}`").alias("_date")], [F.col(f"`{c}`") for c in skus], "SkuId", "_cell")
-    value = F.coalesce(F.nanvl(F.trim(F.col("_cell")).try_cast("double"), F.lit(0.0)), F.lit(0.0))
-    return long.select(
-        F.trim(F.col("_date")).try_cast("date").alias("Date"),
-        "SkuId",
-        value.alias(value_name),
-    )
+    value = F.coalesce(parsed(F.col("_cell"), "double"), F.lit(0.0))
+    return long.select(parsed(F.col("_date"), "date").alias("Date"), "SkuId", value.alias(value_name))
 
 
 def assemble_facts(sales: DataFrame, measures: dict[str, DataFrame] | None = None) -> DataFrame:

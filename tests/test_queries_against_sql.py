@@ -35,6 +35,8 @@ ODD_SET = (
     "sales_reconciliation",
     "demand_outlook",
     "network_demand_load",
+    "order_line_discounts",
+    "promotion_effect",
 )
 
 

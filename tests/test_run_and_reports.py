@@ -64,10 +64,11 @@ def test_audit_flags_missing_and_empty_tables(spark, run_output, tmp_path):
 
     copy = str(tmp_path / "copy")
     shutil.copytree(run_output.out_dir, copy)
-    shutil.rmtree(os.path.join(copy, "financial_impact_financial_table_df"))
-    schema = spark.read.parquet(os.path.join(copy, "pipeline_metrics")).schema
-    shutil.rmtree(os.path.join(copy, "pipeline_metrics"))
-    spark.createDataFrame([], schema).write.parquet(os.path.join(copy, "pipeline_metrics"))
+    tables = os.path.join(copy, os.path.relpath(run_output.tables_dir, run_output.out_dir))
+    shutil.rmtree(os.path.join(tables, "financial_impact_financial_table_df"))
+    schema = spark.read.parquet(os.path.join(tables, "pipeline_metrics")).schema
+    shutil.rmtree(os.path.join(tables, "pipeline_metrics"))
+    spark.createDataFrame([], schema).write.parquet(os.path.join(tables, "pipeline_metrics"))
     audit = {r.Table: r for r in audit_results(spark, copy).collect()}
     assert audit["financial_impact_financial_table_df"].Status == "missing"
     assert audit["financial_impact_financial_table_df"].Rows is None
@@ -75,6 +76,20 @@ def test_audit_flags_missing_and_empty_tables(spark, run_output, tmp_path):
     assert not any(r.Valid for r in audit.values())
 
 
+def test_rerun_without_scenarios_leaves_no_financial_table(spark, data_dir, run_output, tmp_path):
+    import shutil
+
+    out = str(tmp_path / "set")
+    shutil.copytree(run_output.out_dir, out)
+    assert all(r.Valid for r in audit_results(spark, out).collect())
+    facts = read_table(spark, f"{data_dir}/sf0.001", "sku_daily")
+    rerun = supply_plan_run(spark, facts, None, None, None, out)
+    audit = {r.Table: r for r in audit_results(spark, out).collect()}
+    assert {t for t, r in audit.items() if r.Status != "ok"} == {"financial_impact_financial_table_df"}
+    assert set(audit) == {*rerun.tables, "financial_impact_financial_table_df"}
+    assert not any(r.Valid for r in audit.values())
+
+
 def test_audit_without_manifest_is_invalid(spark, tmp_path):
     audit = audit_results(spark, str(tmp_path)).collect()
     assert {r.Status for r in audit} == {"missing"} and not any(r.Valid for r in audit)

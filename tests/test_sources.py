@@ -115,6 +115,14 @@ def test_edges_csv_with_optional_columns_missing(spark, scratch):
     assert [(r.source, r.target, r.type, r.cost, r.capacity) for r in rows] == [("P_1", "S_1 ", None, None, None), ("P_2", None, None, None, None)]
 
 
+def test_wide_cells_are_read_strictly(spark):
+    # Made-up cells that a lenient cast would read as numbers or dates.
+    cells = ["5d", "inf", "nan", "1f", "", " 7.5 ", "1e2", "-3", None]
+    rows = [("2024", "1"), ("2024-02", "1"), *((f" 2024-03-{k + 1:02} ", c) for k, c in enumerate(cells))]
+    got = [(r.Date, r.Value) for r in wide.unpivot_measure(spark.createDataFrame(rows, "Day string, A string")).collect()]
+    assert got == [(None, 1.0), (None, 1.0), *((dt.date(2024, 3, k + 1), v) for k, v in enumerate([0, 0, 0, 0, 0, 7.5, 100, -3, 0]))]
+
+
 def test_unpivot_and_assemble(spark, scratch):
     sales = spark.createDataFrame(
         [("2024-01-01", "5", ""), ("2024-01-02", "NaN", "x1"), ("bad", "2", "3")], "When string, A string, B string"
