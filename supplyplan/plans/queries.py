@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig, PlanConfig
 from supplyplan.operators import demand as dm
 from supplyplan.operators import finance as fin
-from supplyplan.operators import dependencies, pricing
+from supplyplan.operators import dependencies, flows, pricing
 from supplyplan.operators import outlook as ahead
 from supplyplan.operators import packs as pk
 from supplyplan.operators import production as prod
@@ -520,3 +520,41 @@ def promotion_effect(spark: SparkSession, root: str) -> DataFrame:
 def network_dependencies(spark: SparkSession, root: str) -> DataFrame:
     """Links and nodes whose loss alone cuts a plant off from customers."""
     return dependencies.network_dependencies(*_endpoints(spark, root))
+
+
+def _links(clean: DataFrame) -> DataFrame:
+    return clean.select(F.col("source").alias("node"), F.col("target").alias("next"), "cost", "capacity")
+
+
+def capacity_routing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver each day's orders at least cost within the links' capacities.
+
+    Writes the demand that doesn't fit to ``undelivered_df`` and the lines that
+    can't travel at all, with the reason, to ``unshipped_lines_df``.
+    """
+    clean, sources, dests = _endpoints(spark, root)
+    routes = _keep(flows.short_routes(_links(clean), sources, dests, ["cost"]))
+    pairs = routes.select("Source", "Destination").distinct()
+    lines = _keep(rt.shipped_lines(read_table(spark, root, "order_lines"), read_table(spark, root, "sku_plants"), pairs))
+    pair = [F.col("PlantId").alias("Source"), F.col("CustomerId").alias("Destination")]
+    demand = _keep(lines.where("Reason is null").groupBy("OrderDate", *pair).agg(F.sum("Qty").alias("Demand")))
+    delivered = _keep(flows.capacity_routing(demand, routes, clean))
+    day = ["OrderDate", "Source", "Destination"]
+    left = F.col("Demand") - F.coalesce("Units", F.lit(0.0))
+    undelivered = demand.join(delivered.groupBy(*day).agg(F.sum("Units").alias("Units")), day, "left").select(*day, "Demand", left.alias("Undelivered"))
+    tables = {
+        "deliveries_df": delivered,
+        "undelivered_df": undelivered.where(F.col("Undelivered") > F.col("Demand") * 1e-9),
+        "unshipped_lines_df": lines.where(F.col("Reason").isNotNull()),
+    }
+    return res.read_result(spark, _write(spark, "capacity-routing", tables), "deliveries_df")
+
+
+def timed_routing_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest route of every pair that arrives within the promised time, written as ``timed_path_df``."""
+    clean, sources, dests = _endpoints(spark, root)
+    times = read_table(spark, root, "link_times").where(F.col("TransitHours").isNotNull())
+    times = times.groupBy(F.col("source").alias("node"), F.col("target").alias("next")).agg(F.max_by("TransitHours", "LinkTimeId").alias("hours"))
+    links = _keep(_links(clean).join(times, ["node", "next"]))
+    routes = flows.cheapest_timed_routes(links, _keep(rt.reachable_pairs(clean, sources, dests)))
+    return res.read_result(spark, _write(spark, "timed-routing", {"timed_path_df": routes}), "timed_path_df")
