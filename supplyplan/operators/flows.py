@@ -183,5 +183,8 @@ def capacity_routing(demand: DataFrame, routes: DataFrame, clean: DataFrame) ->
         F.filter("links", lambda l: F.array_contains("busy", l["link"])).alias("contested"),
     )
     schema = "OrderDate date, Source string, Destination string, Route string, Units double, Path_Cost double"
-    split = choices.groupBy("OrderDate", "cluster").applyInPandas(_solved, schema).where("Units > 1e-9")
+    # Solving costs CPU, not bytes: an explicit partition count keeps adaptive execution from merging the clusters into few tasks.
+    parts = int(choices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = choices.repartition(parts, "OrderDate", "cluster").groupBy("OrderDate", "cluster").applyInPandas(_solved, schema)
+    split = solved.where("Units > 1e-9")
     return free.unionByName(split)

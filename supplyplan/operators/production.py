@@ -90,22 +90,28 @@ def plant_utilisation(schedule: DataFrame, cfg: ProductionConfig = ProductionCon
     )
 
 
-def plant_group_load(demand: DataFrame, mappings: DataFrame, cfg: ProductionConfig = ProductionConfig()) -> DataFrame:
-    """Buffered daily load and its share of plant capacity, per plant and product group.
+def plants_and_groups(mappings: DataFrame) -> DataFrame:
+    """Plant and product group of every SKU with exactly one mapping row.
 
-    Group labels are compared without case and surrounding white space. SKUs
-    without exactly one mapping row have neither plant nor group.
+    Group labels are compared without case and surrounding white space.
     """
     label = F.upper(F.regexp_replace("ProductGroup", r"^\s+|\s+$", ""))
-    single = (
+    return (
         mappings.groupBy("SkuId")
         .agg(F.count("*").alias("n"), F.first("PlantId").alias("PlantId"), F.first(label).alias("_label"))
         .where("n = 1")
         .select("SkuId", "PlantId", F.when(F.col("_label") != "", F.col("_label")).alias("ProductGroup"))
     )
+
+
+def plant_group_load(demand: DataFrame, mappings: DataFrame, cfg: ProductionConfig = ProductionConfig()) -> DataFrame:
+    """Buffered daily load and its share of plant capacity, per plant and product group.
+
+    SKUs without exactly one mapping row have neither plant nor group.
+    """
     load = F.sum(F.col("Demand") * float(cfg.target_buffer))
     return (
-        demand.join(single, "SkuId", "left")
+        demand.join(plants_and_groups(mappings), "SkuId", "left")
         .groupBy("PlantId", "ProductGroup")
         .agg(F.count("*").alias("Skus"), load.alias("TargetDailyProduction"))
         .withColumn("CapacitySharePct", F.col("TargetDailyProduction") / float(cfg.daily_capacity) * 100.0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig, PlanConfig
 from supplyplan.operators import demand as dm
 from supplyplan.operators import finance as fin
-from supplyplan.operators import dependencies, flows, pricing
+from supplyplan.operators import customers, dependencies, flows, hierarchy, levels, pricing
 from supplyplan.operators import outlook as ahead
 from supplyplan.operators import packs as pk
 from supplyplan.operators import production as prod
@@ -558,3 +558,29 @@ def timed_routing_job(spark: SparkSession, root: str) -> DataFrame:
     links = _keep(_links(clean).join(times, ["node", "next"]))
     routes = flows.cheapest_timed_routes(links, _keep(rt.reachable_pairs(clean, sources, dests)))
     return res.read_result(spark, _write(spark, "timed-routing", {"timed_path_df": routes}), "timed_path_df")
+
+
+# Demand in depth, and customers
+
+
+def demand_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady demand in each SKU's history."""
+    return levels.demand_level_shifts(_facts(spark, root))
+
+
+def coherent_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts per SKU, plant, product group and in total that add up; their WAPE per level is written to ``accuracy_df``."""
+    daily = _keep(hierarchy.every_day(daily_sales_from_order_lines(spark, root).select("SkuId", "Date", "SalesOrderQty")))
+    members = _keep(hierarchy.memberships(daily.select("SkuId").distinct(), read_table(spark, root, "sku_plants")))
+    actual = _keep(hierarchy.hierarchy_totals(daily, members, "SalesOrderQty"))
+    forecast = jobs.run_demand(actual.select(F.col("key").alias("SkuId"), "Date", "SalesOrderQty")).forecast
+    base = _keep(forecast.select(F.col("SkuId").alias("key"), "Date", F.col("ForecastQty").alias("BaseQty")))
+    result = hierarchy.compare_levels(actual, base, hierarchy.coherent_forecast(base, members))
+    out = _write(spark, "coherent-forecast", {"forecast_df": result.forecast, "accuracy_df": result.accuracy})
+    return res.read_result(spark, out, "forecast_df")
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers each SKU has, wins and loses per quarter, from daily summaries written to ``daily_customers_df``."""
+    out = _write(spark, "customers", {"daily_customers_df": customers.daily_customer_sketches(read_table(spark, root, "order_lines"))})
+    return customers.customer_retention(res.read_result(spark, out, "daily_customers_df"))

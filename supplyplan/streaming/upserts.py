@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from supplyplan.operators.customers import CustomerOrderStore
 from supplyplan.schemas import ORDER_LINES, RAW_FACTS
 from supplyplan.sources.facts import FactStore
 from supplyplan.sources.order_lines import DailySalesStore
@@ -24,7 +25,7 @@ def start_upserts(
     spark: SparkSession,
     schema: StructType,
     source_dir: str,
-    store: FactStore | DailySalesStore,
+    store: FactStore | DailySalesStore | CustomerOrderStore,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -60,6 +61,6 @@ def run_fact_stream(spark: SparkSession, source_dir: str, store: FactStore, chec
     _run(start_upserts(spark, RAW_FACTS, source_dir, store, checkpoint_dir, **kwargs))
 
 
-def run_sales_stream(spark: SparkSession, source_dir: str, store: DailySalesStore, checkpoint_dir: str, **kwargs) -> None:
+def run_sales_stream(spark: SparkSession, source_dir: str, store: DailySalesStore | CustomerOrderStore, checkpoint_dir: str, **kwargs) -> None:
     """Merge every order-line file that has arrived, then stop."""
     _run(start_upserts(spark, ORDER_LINES, source_dir, store, checkpoint_dir, **kwargs))
