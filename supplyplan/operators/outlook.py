@@ -43,14 +43,17 @@ def demand_outlook(facts: DataFrame, selection: DataFrame, days: int = 30, cfg:
     )
 
 
+def opening_stock(facts: DataFrame) -> DataFrame:
+    """The latest known stock of each SKU that has one."""
+    return facts.where(F.col("OnHandQty").isNotNull()).groupBy("SkuId").agg(F.max_by("OnHandQty", "Date").alias("Stock"))
+
+
 def replenishment_plan(facts: DataFrame, outlook: DataFrame, packs: DataFrame) -> DataFrame:
     """The days on which a SKU's stock would run out, with the fewest packs that prevent it.
 
     Opening stock is the latest known ``OnHandQty``, 0 without any. Stock is
     kept at 6 decimals from day to day.
     """
-    known = F.col("OnHandQty").isNotNull()
-    stock = facts.where(known).groupBy("SkuId").agg(F.max_by("OnHandQty", "Date").alias("_stock"))
     days = outlook.groupBy("SkuId").agg(F.sort_array(F.collect_list(F.struct("Date", "ForecastQty"))).alias("_days"))
     pack = F.col("RecommendedPackQty")
 
@@ -61,12 +64,12 @@ def replenishment_plan(facts: DataFrame, outlook: DataFrame, packs: DataFrame) -
         return F.concat(state, F.array(today))
 
     opening = F.struct(
-        F.lit(None).cast("date").alias("Date"), F.lit(0).cast("long").alias("Packs"), F.coalesce("_stock", F.lit(0.0)).alias("StockAfter")
+        F.lit(None).cast("date").alias("Date"), F.lit(0).cast("long").alias("Packs"), F.coalesce("Stock", F.lit(0.0)).alias("StockAfter")
     )
     course = F.aggregate("_days", F.array(opening), next_day)
     return (
         days.join(packs.select("SkuId", "RecommendedPackQty"), "SkuId")
-        .join(stock, "SkuId", "left")
+        .join(opening_stock(facts), "SkuId", "left")
         .select("SkuId", "RecommendedPackQty", F.explode(F.filter(course, lambda d: d["Packs"] > 0)).alias("d"))
         .select("SkuId", "d.Date", "d.Packs", (F.col("d.Packs") * pack).cast("long").alias("OrderQty"), "d.StockAfter")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyplan.config import ProductionConfig
@@ -124,3 +124,50 @@ def production_summary(utilisation: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("plants_analysed"),
         F.coalesce(round_even(F.avg("TargetUtilisationPct"), 2), F.lit(0.0)).alias("avg_target_utilisation"),
     )
+
+
+def due_batches(schedule: DataFrame, stock: DataFrame, first: Column, days: Column) -> DataFrame:
+    """Dated production batches of every SKU with a plant, for ``days`` days from the day ``first``.
+
+    Takes the opening ``stock`` (SkuId, Stock); a missing one is 0. A batch is due
+    on the day on which demand uses up the stock and all batches before it.
+    """
+    demand, size = F.col("DailyDemand"), F.col("OptimalBatchSize_EOQ")
+    need = F.round(days * demand, 6) - F.coalesce("Stock", F.lit(0.0))
+    rows = schedule.where("PlantId is not null and DailyDemand > 0 and OptimalBatchSize_EOQ > 0").join(stock, "SkuId", "left")
+    most = F.ceil(F.greatest(need / size, F.lit(0.0))).cast("long") + 1
+    rows = rows.withColumn("Batch", F.explode(F.sequence(F.lit(1).cast("long"), most)))
+    covered = F.round(F.coalesce("Stock", F.lit(0.0)) + (F.col("Batch") - 1) * size, 6)
+    guess = F.floor(covered / demand)
+    near = F.sequence(F.greatest(guess - 1, F.lit(1).cast("long")), F.greatest(guess, F.lit(0).cast("long")) + 2)
+    rows = rows.withColumn("_covered", covered).withColumn("_near", near)
+    due = F.get(F.filter("_near", lambda k: F.round(k * demand, 6) > F.col("_covered")), F.lit(0))
+    return rows.withColumn("_day", due).where(F.col("_day") <= days).select(
+        "PlantId", "SkuId", "Batch", size.alias("Units"), F.date_add(first, (F.col("_day") - 1).cast("int")).alias("DueDate")
+    )
+
+
+def production_calendar(batches: DataFrame, shifts: DataFrame) -> DataFrame:
+    """When each plant finishes its batches within the capacity of its planned shifts, and how late that is.
+
+    A plant works through its batches in the order of their due dates without
+    pause. What it has made before a batch is the sum of its earlier days and of
+    the batches before it on the same day, so no task holds a plant's whole calendar.
+    """
+    by_day = batches.groupBy("PlantId", "DueDate").agg(F.sum("Units").alias("_units"))
+    earlier = Window.partitionBy("PlantId").orderBy("DueDate").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select("PlantId", "DueDate", F.coalesce(F.sum("_units").over(earlier), F.lit(0.0)).alias("_before"))
+    turn = Window.partitionBy("PlantId", "DueDate").orderBy("SkuId", "Batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    made = F.round(F.col("_before") + F.sum("Units").over(turn), 6)
+
+    daily = shifts.groupBy("PlantId", "Date").agg(F.coalesce(F.sum("Capacity"), F.lit(0.0)).alias("_capacity"))
+    so_far = Window.partitionBy("PlantId").orderBy("Date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = daily.select("PlantId", F.struct("Date", F.round(F.sum("_capacity").over(so_far), 6).alias("made")).alias("d"))
+    ends = ends.groupBy("PlantId").agg(F.sort_array(F.collect_list("d")).alias("_ends"))
+
+    placed = batches.join(by_day, ["PlantId", "DueDate"]).withColumn("_made", made).join(ends, "PlantId", "left")
+    finish = F.get(F.filter("_ends", lambda d: d["made"] >= F.col("_made")), F.lit(0))["Date"]
+    return placed.withColumn("FinishDate", finish).select(
+        "PlantId", "SkuId", "Batch", "Units", "DueDate", "FinishDate",
+        F.when(F.col("FinishDate").isNotNull(), F.greatest(F.datediff("FinishDate", "DueDate"), F.lit(0))).cast("long").alias("DaysLate"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.config import FOUR_MODELS, ForecastConfig, PlanConfig
 from supplyplan.operators import demand as dm
 from supplyplan.operators import finance as fin
-from supplyplan.operators import customers, dependencies, flows, hierarchy, levels, pricing
+from supplyplan.operators import analogues, customers, dependencies, flows, hierarchy, levels, pricing
 from supplyplan.operators import outlook as ahead
 from supplyplan.operators import packs as pk
 from supplyplan.operators import production as prod
@@ -584,3 +584,26 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers each SKU has, wins and loses per quarter, from daily summaries written to ``daily_customers_df``."""
     out = _write(spark, "customers", {"daily_customers_df": customers.daily_customer_sketches(read_table(spark, root, "order_lines"))})
     return customers.customer_retention(res.read_result(spark, out, "daily_customers_df"))
+
+
+def new_sku_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of SKUs with a short history; the SKUs it rests on are written to ``similar_skus_df``."""
+    facts = _keep(_facts(spark, root))
+    similar = _keep(analogues.similar_skus(facts))
+    tables = {"similar_skus_df": similar.drop("ahead"), "forecast_df": analogues.new_sku_forecast(facts, similar)}
+    return res.read_result(spark, _write(spark, "new-skus", tables), "forecast_df")
+
+
+def production_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dated production batches within the capacity of planned shifts; SKUs without a plant go to ``unplanned_skus_df``."""
+    facts = _keep(_facts(spark, root, ("SalesOrderQty", "OnHandQty")))
+    mappings, shifts = read_table(spark, root, "sku_plants"), read_table(spark, root, "plant_shifts")
+    schedule = _keep(jobs.run_production(jobs.run_demand(facts).forecast, mappings).schedule)
+    first, last = shifts.agg(F.min("Date"), F.max("Date")).first()
+    days = (last - first).days + 1 if first else 0
+    batches = prod.due_batches(schedule, ahead.opening_stock(facts), F.lit(first).cast("date"), F.lit(days))
+    tables = {
+        "calendar_df": prod.production_calendar(_keep(batches), shifts),
+        "unplanned_skus_df": prod.unmapped_skus(schedule, mappings),
+    }
+    return res.read_result(spark, _write(spark, "production-calendar", tables), "calendar_df")
