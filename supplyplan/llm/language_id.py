@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from supplyplan.llm.storage import frees_tables, stored
 from supplyplan.llm.words import mix, text_slices
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ def _predict(names: list[str], masks, config: LanguageConfig):
             total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
             hits = np.stack([np.bincount(owner[(found[:, p] >> b) & np.uint64(1) > 0], minlength=len(texts)) for p, b in bit], axis=1)
             rate = np.clip((hits / total[:, None] - false_rate) / (1 - false_rate), 0, 1)
-            best, lettered = rate.argmax(axis=1), [bool(_LETTER.search(t or "")) for t in texts.to_pylist()]
+            best, lettered = rate.argmax(axis=1), pc.match_substring_regex(pc.fill_null(texts, ""), _LETTER).to_numpy(zero_copy_only=False)
             share = rate.max(axis=1) / np.maximum(rate.sum(axis=1), 1e-12)
             yield pa.RecordBatch.from_arrays(
                 [

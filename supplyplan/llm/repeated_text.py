@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +130,8 @@ def _sorted_runs(config: RepeatedTextConfig, buckets: int):
     """The suffixes at open anchors, sorted and front-coded per merge bucket."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        first_id = TaskContext.get().partitionId() << 32
+        for run_id, batch in enumerate(text_slices(batches), first_id):
             held: dict[int, list[tuple]] = {}
             for text, doc, version, spots in zip(*(batch.column(c).to_pylist() for c in ("text", "doc", "version", "spots")), strict=True):
                 data = text.encode()
@@ -141,7 +143,6 @@ def _sorted_runs(config: RepeatedTextConfig, buckets: int):
             for bucket, rows in held.items():
                 rows.sort(key=lambda r: r[0])
                 shared, tails = front_code([r[0] for r in rows])
-                run_id = hash((rows[0][3], rows[0][4], bucket))
                 columns = [[bucket] * len(rows), [run_id] * len(rows), range(len(rows)), shared, tails, *list(zip(*rows, strict=True))[1:]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RUN_TYPES, strict=True)], _RUN_NAMES)
 
@@ -335,11 +336,10 @@ def drop_repeated_text(docs: DataFrame, config: RepeatedTextConfig | None = None
         ),
         "doc_id long, text string, new_text string, cut boolean",
     )
-    changed = kept.where("cut").select(F.col("doc_id").alias("cut_id"), F.xxhash64("text").alias("cut_version"), "new_text").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version"))
-    joined = docs.join(changed, same, "left")
-    text = F.coalesce("new_text", "text")
-    joined = joined.where("new_text is null or new_text <> ''").withColumn("text", text)
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text", F.col("doc_id").isNull()).alias("key")
+    changed = kept.where("cut").select(key, "new_text").distinct()
+    joined = docs.select(key, F.struct(*docs.columns).alias("row")).join(changed, "key", "left").where("new_text is null or new_text <> ''")
+    row = F.col("row").withField("text", F.col("new_text"))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("new_text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return joined.select(docs.columns)
+        row = row.withField("n_chars", F.length("new_text").cast(docs.schema["n_chars"].dataType))
+    return joined.select(F.when(F.col("new_text").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -109,29 +110,51 @@ def test_filters_reach_rows_without_a_doc_id(spark):
     assert {r.text for r in drop_repeated_text(repeats, RepeatedTextConfig(min_bytes=200)).collect()} == {clean}
 
 
-@pytest.mark.parametrize("limits", [{}, {"merge_rows": 20, "crowd": 1}])
-def test_repeated_text_equals_brute_force(spark, limits):
-    texts, width = corpus(), 100
+def repeated_windows(texts, width):
+    """Per text: its bytes, those removed, the removed runs and the digest of the rest, by counting every window."""
     data = [(t or "").encode() for t in texts]
-    windows = {}
+    windows = Counter(d[s : s + width] for d in data for s in range(len(d) - width + 1))
+    expected = []
     for d in data:
-        for s in range(len(d) - width + 1):
-            windows[d[s : s + width]] = windows.get(d[s : s + width], 0) + 1
-    expected = {}
-    for i, d in enumerate(data):
         gone = np.zeros(len(d), bool)
         for s in range(len(d) - width + 1):
             if windows[d[s : s + width]] > 1:
                 gone[s : s + width] = True
         kept = bytes(b for b, g in zip(d, gone, strict=True) if not g)
         runs = sum(g and not p for g, p in zip(gone, [False, *gone], strict=False))
-        expected[i] = (len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+        expected.append((len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
+    return expected
+
+
+@pytest.mark.parametrize("limits", [{}, {"merge_rows": 20, "crowd": 1}])
+def test_repeated_text_equals_brute_force(spark, limits):
+    texts, width = corpus(), 100
+    expected = dict(enumerate(repeated_windows(texts, width)))
     config = RepeatedTextConfig(min_bytes=width, **limits)
     assert {r[0]: tuple(r[1:]) for r in repeated_text_report(frame(spark, texts), config).collect()} == expected
     cut = drop_repeated_text(frame(spark, texts), config)
     assert {r.doc_id for r in cut.collect()} == {i for i, e in expected.items() if e[1] == 0 or e[1] < e[0]}
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_repeated_text_with_repeated_rows_in_many_partitions(spark, seed):
+    rng = random.Random(seed)
+    passages = [" ".join(words(rng, 25, "p")) for _ in range(6)]
+    texts = [" ".join(rng.choice([rng.choice(passages), " ".join(words(rng, 12))]) for _ in range(5)) for _ in range(30)]
+    rows = [(i, t, "clash", len(t)) for i, t in enumerate(texts)]
+    rows += rng.choices(rows, k=16)
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, new_text string, n_chars long").repartition(9)
+    config, expected = RepeatedTextConfig(min_bytes=100), repeated_windows([r[1] for r in rows], 100)
+    got = Counter(tuple(r) for r in repeated_text_report(docs, config).collect())
+    assert got == Counter((r[0], *e) for r, e in zip(rows, expected, strict=True))
+    kept = drop_repeated_text(docs, config).collect()
+    assert Counter((r.doc_id, r.new_text, hashlib.sha256(r.text.encode()).hexdigest()) for r in kept) == Counter(
+        (r[0], "clash", e[3]) for r, e in zip(rows, expected, strict=True) if e[1] < e[0]
+    )
+    assert all(r.n_chars == len(r.text) for r in kept)
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     rng = random.Random(1)
     texts = [bytes(rng.choice(b"ab") for _ in range(rng.randrange(12))) for _ in range(200)]
@@ -159,10 +182,10 @@ def test_models_on_held_out_rows(spark):
     langs = [rng.choice(["aa", "bb"]) for _ in range(300)]
     good = [rng.random() < 0.7 for _ in langs]
     texts = [(" " if g else " $$$ ").join("".join(rng.choices(tongues[x], k=2)) for _ in range(30)) for x, g in zip(langs, good, strict=True)]
-    docs = frame(spark, [*texts, None, "123 456"], [*langs, None, "aa"])
+    docs = frame(spark, [*texts, None, "123 456", "½ ² Ⅷ _", "ß"], [*langs, None, "aa", "aa", None])
     found = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert all(found[i].lang_pred == x for i, x in enumerate(langs))
-    assert found[300].lang_pred == found[301].lang_pred == "und"
+    assert found[300].lang_pred == found[301].lang_pred == found[302].lang_pred == "und" != found[303].lang_pred
     assert found[7].held_out == (zlib.crc32(b"7") % 5 == 0)
     labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
     scored = {r.doc_id: r for r in quality_scores(docs, labels).collect()}
