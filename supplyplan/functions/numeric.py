@@ -1,4 +1,4 @@
-"""Column helpers for rounding and guarded arithmetic.
+"""Column helpers for rounding.
 
 Rounding is half-to-even on the scaled value (``rint(x * 10^d) / 10^d``), which
 agrees with NumPy and with DuckDB's ``round_even``; Spark's ``round`` rounds
@@ -27,14 +27,3 @@ def round_even(x, digits: int = 0) -> Column:
 def settle(x, digits: int = 6) -> Column:
     """Round away float noise before a comparison or a second rounding."""
     return round_even(x, digits)
-
-
-def safe_ratio(num, den, when_zero=0.0) -> Column:
-    """``num / den``, or ``when_zero`` when the denominator is zero (ANSI-safe)."""
-    n, d = col_of(num), col_of(den)
-    return F.when(d == 0, F.lit(when_zero)).otherwise(n / F.when(d == 0, F.lit(1.0)).otherwise(d))
-
-
-def dbl(value) -> Column:
-    """A double literal (plain Python floats may become decimals in SQL text)."""
-    return F.lit(float(value)).cast("double")

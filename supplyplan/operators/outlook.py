@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyplan.config import BASELINE_MODELS, NAIVE, ROLLING, ForecastConfig
+from supplyplan.config import BASELINE_MODELS, NAIVE, ROLLING, SEASONAL, ForecastConfig
 from supplyplan.functions import errors
 from supplyplan.functions.numeric import settle
 from supplyplan.operators.demand import model_priority, positioned_history
@@ -22,8 +22,9 @@ def _model_values(tail: Column, step: Column) -> dict[str, Column]:
 def demand_outlook(facts: DataFrame, selection: DataFrame, days: int = 30, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Forecast of each selected SKU for the calendar days after its last fact row.
 
-    The model chosen on validation rows is applied to the whole history. Only
-    the last season's rows of a SKU are gathered.
+    The baseline model chosen on validation rows is applied to the whole history;
+    a SKU with any other model fails the job. Only the last season's rows of a
+    SKU are gathered.
     """
     last = positioned_history(facts, cfg).where(F.col("FromEnd") <= cfg.season)
     tails = last.groupBy("SkuId").agg(
@@ -31,7 +32,8 @@ def demand_outlook(facts: DataFrame, selection: DataFrame, days: int = 30, cfg:
     )
     ahead = tails.join(selection.select("SkuId", "SelectedModel"), "SkuId").withColumn("_h", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     model, values = F.col("SelectedModel"), _model_values(F.col("_tail"), F.col("_h"))
-    quantity = F.when(model == NAIVE, values[NAIVE]).when(model == ROLLING, values[ROLLING]).otherwise(values[BASELINE_MODELS[-1]])
+    quantity = F.when(model == NAIVE, values[NAIVE]).when(model == ROLLING, values[ROLLING]).when(model == SEASONAL, values[SEASONAL])
+    quantity = quantity.otherwise(F.raise_error(F.concat(F.lit("no outlook for the model "), model)).cast("double"))
     ahead = ahead.withColumn("ForecastQty", quantity)
     return ahead.select(
         "SkuId",

@@ -20,29 +20,24 @@ def routes_of(spark, rows, cfg=RoutingConfig()):
     return {(r.Source, r.Destination): r for r in result.routes.collect()}, result
 
 
-def test_feasible_route_beats_a_cheaper_narrow_one(spark):
-    routes, _ = routes_of(
-        spark,
-        [("P_1", "S_1", 10.0, 10.0), ("S_1", "Customer_A", 10.0, 10.0), ("P_1", "S_2", 50.0, 100.0), ("S_2", "Customer_A", 50.0, 100.0)],
-    )
-    r = routes[("P_1", "Customer_A")]
-    assert r.Candidate_Route_Count == 2
-    assert r.Path_Cost == 100.0 and r.Capacity_Feasibility
-    assert r.Selected_Route == "P_1 -> S_2 -> Customer_A"
-    assert r.Selection_Reason == "Lowest cost feasible route"
-
-
-def test_disconnected_plant_gets_no_route(spark):
-    routes, result = routes_of(spark, [("P_1", "Customer_A", 10.0, 100.0), ("P_2", "S_3", 10.0, 100.0)])
-    assert set(routes) == {("P_1", "Customer_A")}
-    assert result.summary.first().total_plants == 2
+def test_capacity_decides_between_three_ways_and_is_waived_without_any(spark):
+    # North is served by three depots; the cheapest way is too narrow. South hangs on one narrow link.
+    ways = [(depot, cost, room) for depot, cost, room in (("S_a", 3.0, 49.0), ("S_b", 7.0, 51.0), ("S_c", 8.5, 900.0))]
+    network = [("P_mill", depot, cost, 700.0) for depot, cost, _ in ways] + [(depot, "Customer_north", 1.5, room) for depot, _, room in ways]
+    network += [("S_a", "Customer_south", 4.0, 12.0), ("S_a", None, 1.0, 80.0), ("P_idle", "S_end", 2.0, 80.0)]
+    routes, result = routes_of(spark, network)
+    chosen = {pair[1]: (r.Selected_Route, r.Path_Cost, r.Candidate_Route_Count, r.Capacity_Feasibility) for pair, r in routes.items()}
+    assert chosen == {
+        "Customer_north": ("P_mill -> S_b -> Customer_north", 8.5, 3, True),
+        "Customer_south": ("P_mill -> S_a -> Customer_south", 7.0, 1, False),
+    }
+    assert routes["P_mill", "Customer_north"].Selection_Reason == "Lowest cost feasible route"
+    assert result.summary.first().total_plants == 2 and result.rejected.count() == 1
 
 
-def test_missing_endpoint_gives_no_routes(spark):
-    routes, result = routes_of(spark, [("P_1", None, 10.0, 100.0)])
-    assert routes == {}
-    assert result.summary.count() == 0
-    assert result.rejected.count() == 1
+def test_network_without_usable_links_has_no_routes(spark):
+    routes, result = routes_of(spark, [(None, "Customer_east", 1.0, 60.0), ("P_mill", "  ", 1.0, 60.0)])
+    assert not routes and result.summary.isEmpty() and result.rejected.count() == 2
 
 
 def test_capacity_of_exactly_the_threshold_is_infeasible(spark):
