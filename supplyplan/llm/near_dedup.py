@@ -32,7 +32,7 @@ class NearDedupConfig:
     percent: int = 75
     bands: int = 32
     rows: int = 4
-    small_bucket: int = 256
+    small_bucket: int = 512
 
 
 _SKETCH = "doc_id long, n_shingles long, set_id binary, buckets array<long>, marks array<long>"
@@ -111,19 +111,27 @@ def _full_sets(config: NearDedupConfig):
     return run
 
 
+def _linked(percent: int) -> Column:
+    """Whether the full shingle sets ``sa`` and ``sb`` are similar enough."""
+    shared = F.size(F.array_intersect("sa", "sb"))
+    return 100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)
+
+
+def _near_sizes(percent: int) -> Column:
+    """Whether the set sizes ``na`` and ``nb`` leave room for a link."""
+    return 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    union = F.size("sa") + F.size("sb") - shared
-    return pairs.join(b, "b").join(a, "a").where(100 * shared >= percent * union).select("a", "b")
+    return pairs.join(b, "b").join(a, "a").where(_linked(percent)).select("a", "b")
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose set sizes alone do not rule a link out."""
-    sized = pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    return sized.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.where(_near_sizes(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _alike(config: NearDedupConfig) -> Column:
@@ -143,24 +151,28 @@ def _alike(config: NearDedupConfig) -> Column:
     return bins - reduce(lambda a, b: a + b, differing) >= least
 
 
-def _across(members: DataFrame, leaders: DataFrame, config: NearDedupConfig) -> DataFrame:
-    """All pairs of nodes that share a bucket but no component, less those whose marks rule a link out.
+def _across(members: DataFrame, leaders: DataFrame, sets: DataFrame, config: NearDedupConfig) -> DataFrame:
+    """All links between nodes that share a bucket but no component.
 
     One node of such a pair lies outside the bucket's largest component, so
-    only these outsiders are paired with the bucket's nodes. Both sides are
-    dealt to a grid of blocks, which bounds the work under one key. A pair is
-    made in the first bucket it shares: none of its buckets is left out, since
-    a bucket with nodes of one component only would have joined the pair.
+    only these outsiders are compared with the bucket's nodes. Both sides are
+    dealt to a grid of blocks, which bounds the work under one key. They take
+    their shingle sets along, so that a set travels once per block and only
+    links come out. Sizes and marks rule most pairs out before their sets are
+    compared. A pair is compared in the first bucket it shares: none of its
+    buckets is left out, since a bucket with nodes of one component only would
+    have joined the pair.
     """
     sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("width"), F.count("*").alias("roots"))
     blocks = F.ceil(F.col("width") / config.small_bucket).cast("int")
-    members = members.join(largest.where("roots > 1").select("bucket", "main", blocks.alias("blocks")), "bucket").join(leaders, "node")
-    members = stored(members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "open-buckets")
+    members = stored(members.join(largest.where("roots > 1").select("bucket", "main", blocks.alias("blocks")), "bucket"), "open-buckets")
+    known = stored(leaders.join(members.select("node").distinct(), "node").join(sets, "node"), "open-nodes")
+    members = members.join(known, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
     def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        carried = {"node": "", "n_shingles": "n", "root": "r", "marks": "m", "buckets": "k"}
+        carried = {"node": "", "n_shingles": "n", "root": "r", "marks": "m", "buckets": "k", "shingles": "s"}
         columns = [F.col(c).alias(prefix + name) for c, prefix in carried.items()]
         return rows.select("bucket", F.col("block").alias(own), every.alias(other), (F.col("root") != F.col("main")).alias(f"o{name}"), *columns)
 
@@ -168,7 +180,8 @@ def _across(members: DataFrame, leaders: DataFrame, config: NearDedupConfig) ->
     two = side(members, "b", "column", "row")
     once = (F.col("ra") != F.col("rb")) & (~F.col("ob") | (F.col("a") < F.col("b")))
     first = F.array_min(F.array_intersect("ka", "kb")) == F.col("bucket")
-    return one.join(two, ["bucket", "row", "column"]).where(once & _alike(config) & first).select("a", "na", "b", "nb")
+    alike = _near_sizes(config.percent) & _alike(config) & first & _linked(config.percent)
+    return one.join(two, ["bucket", "row", "column"]).where(once & alike).select("a", "b")
 
 
 def _links(leaders: DataFrame, members: DataFrame, sets: DataFrame, config: NearDedupConfig) -> DataFrame:
@@ -185,8 +198,7 @@ def _links(leaders: DataFrame, members: DataFrame, sets: DataFrame, config: Near
     roots = components(_confirmed(_possible(star, config.percent), sets, config.percent))
     own = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
     placed = members.select("bucket", "node").join(own, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    found = _confirmed(_possible(_across(placed, leaders, config), config.percent), sets, config.percent)
-    return components(roots.unionByName(found))
+    return components(roots.unionByName(_across(placed, leaders, sets, config)))
 
 
 @frees_tables
