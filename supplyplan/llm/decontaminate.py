@@ -19,12 +19,15 @@ from supplyplan.llm.words import combine, text_slices, word_hashes
 class DecontaminationConfig:
     """A mask is laid over consecutive words and compares those under a 1; the others may differ.
 
+    The first two fit texts in which every third word or fewer were changed, the
+    others add alignments with irregular changes.
+
     An item has leaked into a text if ``least_words`` of its words, or
     ``item_percent`` of a shorter item, match in one alignment, and no less than
     ``match_percent`` of the words between the first and the last match.
     """
 
-    masks: tuple[str, ...] = ("111111", "11101101", "110110011", "1011001101")
+    masks: tuple[str, ...] = ("11011011", "1110111", "111111", "11101101", "110110011", "1011001101")
     least_words: int = 13
     item_percent: int = 80
     match_percent: int = 60

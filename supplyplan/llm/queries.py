@@ -17,7 +17,7 @@ from supplyplan.llm.quality_model import quality_scores
 from supplyplan.llm.quality_rules import quality_verdicts
 from supplyplan.llm.repeated_text import repeated_text_report
 from supplyplan.llm.token_files import read_token_index, token_counts, tokenizer_definition, write_token_files
-from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, url_verdicts
+from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, thin_pages, url_verdicts
 from supplyplan.session import work_dir
 
 URL_RULES = (
@@ -43,10 +43,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict on every crawled url; pages labelled toxic or of low quality are the bad ones to learn from."""
-    bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    labels = _table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return url_verdicts(_table(spark, root, "pages"), labels, UrlFilterConfig(rules=URL_RULES))
+    """Verdict on every crawled url; pages that show hardly any text are the bad ones to learn from."""
+    pages = _table(spark, root, "pages")
+    return url_verdicts(pages, thin_pages(pages), UrlFilterConfig(rules=URL_RULES))
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:

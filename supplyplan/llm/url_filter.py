@@ -31,7 +31,6 @@ class UrlFilterConfig:
     """A mined rule blocks if at least ``confidence`` of ``least_pages`` or more labelled pages with its tokens are bad."""
 
     rules: tuple[HostRule, ...] = ()
-    least_support: float = 0.001
     least_pages: int = 20
     confidence: float = 0.9
 
@@ -58,6 +57,16 @@ def _tokens() -> Column:
     return F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike(r"^\d+$")))
 
 
+def thin_pages(pages: DataFrame, least_words: int = 50) -> DataFrame:
+    """Label crawled pages (page_id, html) as ``bad`` if they show fewer than ``least_words`` words; null pages have no label.
+
+    Scripts, styles, menus, comments and tags don't count as text.
+    """
+    hidden = r"(?is)<(script|style|nav|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    shown = F.regexp_count(F.regexp_replace("html", hidden, " "), F.lit(r"[^\x20\x09-\x0D]+"))
+    return pages.select("page_id", (shown < least_words).alias("bad"))
+
+
 @frees_tables
 def mined_rules(pages: DataFrame, config: UrlFilterConfig) -> DataFrame:
     """Token combinations of bad pages: ``tokens`` and ``confidence``, from pages with ``tokens`` and ``bad``.
@@ -69,7 +78,7 @@ def mined_rules(pages: DataFrame, config: UrlFilterConfig) -> DataFrame:
     total = baskets.count()
     if not total:
         return pages.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
-    support = max(config.least_support, config.least_pages * config.confidence / total)
+    support = config.least_pages * config.confidence / total
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=config.confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == _BAD)
     rules = stored(rules.select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")

@@ -24,7 +24,7 @@ from supplyplan.llm.quality_rules import drop_low_quality, quality_verdicts
 from supplyplan.llm.queries import packed_sequences
 from supplyplan.llm.repeated_text import RepeatedTextConfig, drop_repeated_text, repeated_text_report
 from supplyplan.llm.token_files import read_document, read_token_index, write_token_files
-from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, url_verdicts
+from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, thin_pages, url_verdicts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node long, bucket string, version int, n int"
 
@@ -219,6 +219,16 @@ def test_benchmark_overlaps_tolerate_changed_words(spark):
     assert {r.doc_id for r in drop_contaminated(frame(spark, [*texts, None]), items).collect()} == {2, 3, 4}
 
 
+@pytest.mark.parametrize("every", [3, 4, 5, 6])
+def test_regularly_changed_items_are_found(spark, every):
+    rng = random.Random(every)
+    items = [words(rng, rng.randrange(20, 60), f"q{k}x") for k in range(40)]
+    texts = [" ".join(words(rng, 30) + [w if (k + i) % every else "new" for i, w in enumerate(item)] + words(rng, 30)) for k, item in enumerate(items)]
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(frame(spark, texts), table).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 38
+
+
 def test_packing(spark):
     lengths, counts = np.array([1, 3, 4, 9, 10]), np.array([5, 1, 7, 2, 2])
     assert bucket_boundaries(lengths, counts, 3) == [1, 4, 10]
@@ -275,6 +285,16 @@ def test_url_filter(spark):
     ]
 
 
+def test_url_rules_learned_from_what_pages_show(spark):
+    # Made-up pages: one host serves menus and scripts only.
+    article, empty = "<p>" + "word " * 60 + "</p>", "<nav>" + "menu " * 90 + "</nav><script>x = 1 < 2</script><p>few words</p>"
+    rows = [(k, f"https://{'shell' if k % 3 == 0 else 'news'}.example.org/a/{k}", empty if k % 3 == 0 else article) for k in range(120)]
+    pages = spark.createDataFrame([*rows, (120, "https://shell.example.org/b", None)], "page_id long, url string, html string")
+    assert {r.page_id: r.bad for r in thin_pages(pages).collect()} == {**{k: k % 3 == 0 for k in range(120)}, 120: None}
+    got = {r.page_id: r.verdict for r in url_verdicts(pages, thin_pages(pages)).collect()}
+    assert got == {k: "block" if k % 3 == 0 else "allow" for k in range(121)}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, page_id long, bad boolean")
