@@ -297,21 +297,22 @@ def repeated_text_report(docs: DataFrame, config: RepeatedTextConfig | None = No
     A byte goes if some string of ``min_bytes`` UTF-8 bytes covers it that also
     starts anywhere else, in the same text or another; all occurrences go, and
     matches never cross texts. One row per input row: ``doc_id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` of the
-    remaining bytes.
+    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of the
+    remaining bytes, and ``text``, what remains without partial characters.
 
     Null texts count as empty. Repeated rows repeat each other's text, so both
     lose it. Rows without a doc_id take part like others. Other columns are
     ignored. An empty table gives an empty result.
     """
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
 
     def make(batch: pa.RecordBatch, rows: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
         counts = [[len(d) for d, _, _ in rows], [len(d) - len(k) for d, k, _ in rows], [n for _, _, n in rows]]
         digests = pa.array([hashlib.sha256(k).hexdigest() for _, k, _ in rows], pa.string())
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts), digests], names)
+        texts = pa.array([k.decode("utf-8", "ignore") for _, k, _ in rows], pa.string())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts), digests, texts], names)
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
     return _cut(docs.select(F.col("doc_id").cast("long"), "text"), config or RepeatedTextConfig(), make, schema)
 
 

@@ -131,9 +131,12 @@ def test_repeated_text_equals_brute_force(spark, limits):
     texts, width = corpus(), 100
     expected = dict(enumerate(repeated_windows(texts, width)))
     config = RepeatedTextConfig(min_bytes=width, **limits)
-    assert {r[0]: tuple(r[1:]) for r in repeated_text_report(frame(spark, texts), config).collect()} == expected
+    report = repeated_text_report(frame(spark, texts), config).collect()
+    assert {r[0]: tuple(r[1:5]) for r in report} == expected
     cut = drop_repeated_text(frame(spark, texts), config)
-    assert {r.doc_id for r in cut.collect()} == {i for i, e in expected.items() if e[1] == 0 or e[1] < e[0]}
+    left = {r.doc_id: r.text for r in cut.collect()}
+    assert set(left) == {i for i, e in expected.items() if e[1] == 0 or e[1] < e[0]}
+    assert all(r.text == (left.get(r.doc_id) or "") for r in report)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -146,7 +149,7 @@ def test_repeated_text_with_repeated_rows_in_many_partitions(spark, seed):
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string, new_text string, n_chars long").repartition(9)
     config, expected = RepeatedTextConfig(min_bytes=100), repeated_windows([r[1] for r in rows], 100)
-    got = Counter(tuple(r) for r in repeated_text_report(docs, config).collect())
+    got = Counter(tuple(r[:5]) for r in repeated_text_report(docs, config).collect())
     assert got == Counter((r[0], *e) for r, e in zip(rows, expected, strict=True))
     kept = drop_repeated_text(docs, config).collect()
     assert Counter((r.doc_id, r.new_text, hashlib.sha256(r.text.encode()).hexdigest()) for r in kept) == Counter(
