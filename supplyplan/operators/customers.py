@@ -34,15 +34,15 @@ class CustomerOrderStore:
             spark,
             path,
             date_col="OrderDate",
-            log_schema=T.StructType([ORDER_LINES[c] for c in _LINE]),
+            row_schema=T.StructType([ORDER_LINES[c] for c in _LINE]),
+            reduce=_distinct_lines,
             derive=customer_orders,
-            prepare=lambda batch: _distinct_lines(batch).select(*_LINE),
             derived_schema=CUSTOMER_ORDERS,
             unit=unit,
         )
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        self._store.merge(batch, batch_id)
+    def merge(self, batch: DataFrame) -> None:
+        self._store.merge(batch.where("CustomerId is not null"))
 
     def orders(self) -> DataFrame:
         return self._store.derived()

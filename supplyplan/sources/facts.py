@@ -8,9 +8,6 @@ quantity is quarantined rather than planned on.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,42 +53,22 @@ def resolve_facts(raw: DataFrame, columns=None) -> DataFrame:
     return usable(latest_versions(raw, columns))
 
 
-def _latest_per_date(changes: DataFrame) -> DataFrame:
-    return latest_versions(changes.select(*FACT_COLUMNS))
-
-
 class FactStore:
     """A fact table kept as Parquet, merged batch by batch.
 
-    Layout below ``path``: ``changes/`` is an append-only log of every loaded
-    row, partitioned by period (month of ``Date`` by default) and batch id;
-    ``derived/`` holds the resolved latest version per key, partitioned by
-    period. A merge appends its batch to the log and recomputes only the
-    periods the batch touches, from the log,
-    so rerunning a batch (same id) or loading the same rows again leaves the
-    table unchanged, and a merge interrupted part way is repaired by the next
-    merge of that batch.
+    It holds the latest version of each key, in folders by period (month of
+    ``Date`` by default). A merge rewrites only the periods its batch touches
+    and takes effect as a whole, so loading the same rows again leaves the table
+    unchanged, and an interrupted merge can be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: str = "month"):
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._store = DatePartitionedStore(
-            spark,
-            self.path,
-            date_col="Date",
-            log_schema=RAW_FACTS,
-            derive=_latest_per_date,
-            prepare=lambda batch: latest_versions(batch),
-            unit=unit,
-        )
-
-    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        self._store = DatePartitionedStore(spark, self.path, date_col="Date", row_schema=RAW_FACTS, reduce=latest_versions, unit=unit)
+
+    def merge(self, batch: DataFrame) -> None:
         require_columns(batch, FACT_COLUMNS, "FactStore.merge")
-        if batch_id is None:
-            stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-            batch_id = f"load-{stamp}-{uuid.uuid4().hex[:8]}"
-        self._store.merge(batch.select(*FACT_COLUMNS), batch_id)
+        self._store.merge(batch)
 
     def latest(self) -> DataFrame:
         return self._store.derived()

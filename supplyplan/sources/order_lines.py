@@ -74,16 +74,13 @@ def duplicate_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-LINE_LOG = T.StructType([f for f in ORDER_LINES.fields if f.name in LINE_COLUMNS])
-
-
 class DailySalesStore:
     """The daily sales table kept current from batches of order lines.
 
-    The change log keeps each batch's distinct lines partitioned by
-    ``OrderDate`` period (copies of a line share its date); every touched period is
-    recomputed from the log, so a line delivered again in a later batch still
-    counts once and a replayed batch changes nothing.
+    The distinct lines are kept by ``OrderDate`` period (copies of a line share
+    its date), and every touched period is summed anew from them, so a line
+    delivered again in a later batch still counts once and a replayed batch
+    changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: str = "month"):
@@ -91,16 +88,16 @@ class DailySalesStore:
             spark,
             path,
             date_col="OrderDate",
-            log_schema=T.StructType([LINE_LOG[c] for c in LINE_COLUMNS]),
+            row_schema=T.StructType([ORDER_LINES[c] for c in LINE_COLUMNS]),
+            reduce=distinct_lines,
             derive=daily_sales,
-            prepare=lambda batch: distinct_lines(batch).select(*LINE_COLUMNS),
             derived_schema=DAILY_SALES,
             derived_date_col="Date",
             unit=unit,
         )
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        self._store.merge(batch, batch_id)
+    def merge(self, batch: DataFrame) -> None:
+        self._store.merge(batch)
 
     def daily(self) -> DataFrame:
         return self._store.derived()

@@ -1,12 +1,11 @@
 """Keeping stored tables current from streams of arriving files.
 
 Files arriving in a folder are read with Structured Streaming and a declared
-schema; each micro-batch is merged into a store. A batch is named by the
-stream's own lasting id and its number: a replayed batch overwrites its own
-part of the change log, so stopping and restarting yields the same table as one
-uninterrupted run, and several streams can feed one store without touching each
-other's rows. Late rows need no watermark: a merge recomputes every period a
-batch touches, however old.
+schema; each micro-batch is merged into a store. Merging rows again changes
+nothing, so a batch that is replayed after a restart yields the same table as one
+uninterrupted run, and several streams can feed one store at the same time. Late
+rows need no watermark: a merge rewrites every period a batch touches, however
+old.
 """
 
 from __future__ import annotations
@@ -38,12 +37,9 @@ def start_upserts(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream_id: list[str] = []
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        if not stream_id:  # written by Spark when the checkpoint folder is first used, and kept from then on
-            stream_id.append(batch.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"])
-        store.merge(batch, batch_id=f"stream-{stream_id[0]}-{epoch_id:012d}")
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        store.merge(batch)
 
     writer = reader.parquet(source_dir).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 from supplyplan.operators.quality import DuplicateKeyError, duplicate_fact_keys, duplicate_mapping_keys, require_empty
 from supplyplan.schemas import RAW_FACTS
 from supplyplan.sources import csv_io, wide
-from supplyplan.sources.facts import FactStore, resolve_facts
+from supplyplan.sources.facts import FactStore, latest_versions, resolve_facts
 from supplyplan.sources.order_lines import DailySalesStore, daily_sales, duplicate_order_lines
+from supplyplan.sources.store import DatePartitionedStore
 from supplyplan.streaming.upserts import run_fact_stream, run_sales_stream
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 2, 3)
@@ -58,16 +60,16 @@ def test_fact_store_is_idempotent_and_order_free(spark, scratch):
     rows = [raw_fact(D1, "A", 1.0, T0), raw_fact(D2, "A", 2.0, T0), raw_fact(D1, "B", None, T0)]
     later = [raw_fact(D1, "A", 5.0, T0 + dt.timedelta(days=2)), raw_fact(D1, "B", 3.0, T0 + dt.timedelta(days=2))]
     one = FactStore(spark, os.path.join(scratch, "one"))
-    one.merge(raw_df(spark, rows), "b1")
+    one.merge(raw_df(spark, rows))
     assert sorted((r.SkuId for r in one.quarantine().collect())) == ["B"]
-    one.merge(raw_df(spark, later), "b2")
+    one.merge(raw_df(spark, later))
     before = sorted_rows(one.facts())
-    one.merge(raw_df(spark, later), "b2")
+    one.merge(raw_df(spark, later))
     one.merge(raw_df(spark, rows + later))
     assert sorted_rows(one.facts()) == before
     other = FactStore(spark, os.path.join(scratch, "other"))
-    other.merge(raw_df(spark, later), "x")
-    other.merge(raw_df(spark, rows), "y")
+    other.merge(raw_df(spark, later))
+    other.merge(raw_df(spark, rows))
     assert sorted_rows(other.facts()) == before
     assert {(r.SkuId, r.SalesOrderQty) for r in other.facts().where(F.col("Date") == D1).collect()} == {("A", 5.0), ("B", 3.0)}
     assert other.quarantine().count() == 0
@@ -87,8 +89,8 @@ def test_daily_sales_count_each_line_once(spark, scratch):
     assert (a.SalesOrderQty, a.Lines, a.Orders) == (6.0, 3, 2)
     assert [(r.OrderLineId, r.Copies) for r in duplicate_order_lines(lines_df(spark, rows)).collect()] == [(1, 2)]
     store = DailySalesStore(spark, os.path.join(scratch, "daily"))
-    store.merge(lines_df(spark, rows[:2]), "b1")
-    store.merge(lines_df(spark, rows[1:]), "b2")
+    store.merge(lines_df(spark, rows[:2]))
+    store.merge(lines_df(spark, rows[1:]))
     assert sorted_rows(store.daily()) == sorted_rows(daily_sales(lines_df(spark, rows)))
 
 
@@ -194,6 +196,39 @@ def test_two_streams_into_one_store_keep_each_others_rows(spark, scratch):
     assert sorted(r.SkuId for r in sales.daily().collect()) == ["A", "B"]
 
 
+def test_merges_at_the_same_time_keep_all_rows(spark, scratch):
+    skus = [f"SKU_{k}" for k in range(6)]
+
+    def load(sku):  # every merge through a store object of its own, all into the same month
+        DailySalesStore(spark, scratch).merge(lines_df(spark, [(int(sku[4:]), 1, D1, sku, 2.0)]))
+
+    with ThreadPoolExecutor(len(skus)) as pool:
+        list(pool.map(load, skus))
+    assert sorted(r.SkuId for r in DailySalesStore(spark, scratch).daily().collect()) == skus
+
+
+def test_repeated_loads_leave_no_more_to_read(spark, scratch):
+    store = DatePartitionedStore(spark, scratch, "Date", RAW_FACTS, latest_versions, keep_hours=0)
+    rows = raw_df(spark, [raw_fact(D1, "A", 1.0, T0), raw_fact(D2, "B", 2.0, T0)])
+    store.merge(rows)
+    files = len(store.derived().inputFiles())
+    for _ in range(4):
+        store.merge(rows)
+    assert store.derived().count() == 2 and len(store.derived().inputFiles()) == files
+    assert len(os.listdir(os.path.join(scratch, "rows"))) <= 2  # replaced folders are removed
+
+
+def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    store = DailySalesStore(spark, scratch)
+    store.merge(lines_df(spark, [(1, 10, D1, "A", 2.0)]))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(DatePartitionedStore, "_publish", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        store.merge(lines_df(spark, [(2, 10, D1, "A", 3.0)]))
+    assert [r.SalesOrderQty for r in store.daily().collect()] == [2.0]
+    store.merge(lines_df(spark, [(2, 10, D1, "A", 3.0)]))
+    assert [r.SalesOrderQty for r in store.daily().collect()] == [5.0]
+
+
 def test_undated_rows_fail_the_merge(spark, scratch):
     with pytest.raises(Exception, match="has no Date"):
         FactStore(spark, os.path.join(scratch, "facts")).merge(raw_df(spark, [raw_fact(None, "A", 1.0, T0)]))
