@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyplan.llm.encoding import text_encoder
 from supplyplan.llm.words import text_slices
 
 
@@ -100,15 +101,13 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
 
 def _encoder(definition, config: TokenFileConfig):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, shard = Tokenizer.from_str(definition.value), TaskContext.get().partitionId()
+        encode, shard = text_encoder(definition.value), TaskContext.get().partitionId()
+        end = np.array([config.end_id], "u4").tobytes()
         for number, batch in enumerate(text_slices(batches, limit=config.block_bytes)):
             texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            coded = [[*e.ids, config.end_id] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ends = np.cumsum([len(c) for c in coded])
-            ids = np.fromiter((i for c in coded for i in c), np.int64, int(ends[-1]))
+            coded = [ids + end for ids in encode(texts)]
+            ends = np.cumsum([len(c) // 4 for c in coded])
+            ids = np.frombuffer(b"".join(coded), "u4")
             symbols, symbol_ends, rules, first = build_grammar(ids, ends, config.least_uses)
             row = {
                 "shard": shard, "block": number, "n_tokens": len(ids), "first_rule": first,
@@ -142,13 +141,10 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
+        encode = text_encoder(definition.value)
         for batch in text_slices(batches):
             texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            counts = [len(e) + 1 for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            counts = [len(ids) // 4 + 1 for ids in encode(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")

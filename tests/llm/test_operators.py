@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -23,7 +24,7 @@ from supplyplan.llm.quality_model import quality_scores
 from supplyplan.llm.quality_rules import drop_low_quality, quality_verdicts
 from supplyplan.llm.queries import packed_sequences
 from supplyplan.llm.repeated_text import RepeatedTextConfig, drop_repeated_text, repeated_text_report
-from supplyplan.llm.token_files import read_document, read_token_index, write_token_files
+from supplyplan.llm.token_files import build_grammar, expand, read_document, read_token_index, rule_lengths, tokenizer_definition, write_token_files
 from supplyplan.llm.url_filter import HostRule, UrlFilterConfig, thin_pages, url_verdicts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node long, bucket string, version int, n int"
@@ -179,6 +180,25 @@ def test_quality_rules(spark):
     assert (got[32].n_words, got[32].n_repeat_words, got[32].n_dup_lines, got[32].base_failed) == (48, 48, 5, True)
 
 
+def test_each_large_source_has_thresholds_of_its_own(spark):
+    """Two invented sources, one plain and one full of signs; a small third one follows its language."""
+    rng, rows = random.Random(12), []
+    for source, n, usual in (("prose", 260, 0), ("tables", 300, 20), ("few", 12, 0)):
+        for k in range(n):
+            signs = rng.randrange(usual, usual + 4) if k % 20 else rng.choice([0, 12, 35, 59])
+            marked = rng.sample(range(60), signs)
+            rows.append((len(rows), " ".join(w + "#" * (i in marked) for i, w in enumerate(words(rng, 60))), "en", source, signs / 60))
+    expected = {}
+    for source in ("prose", "tables", "few"):
+        group = sorted(r[4] for r in rows if r[3] == source or source == "few")
+        middle, calm = (group[-int(-q * len(group) // 1) - 1] for q in (0.5, 0.25))
+        limit = middle + max(8 * (middle - calm), 0.1)
+        expected |= {r[0]: r[4] <= limit for r in rows if r[3] == source}
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: "symbols_per_word" not in r.failed_rules for r in quality_verdicts(docs).collect()}
+    assert got == expected and 0 < sum(not kept for kept in got.values()) < 40
+
+
 def test_models_on_held_out_rows(spark):
     rng = random.Random(5)
     tongues = {"aa": ["bana", "tolo", "miru"], "bb": ["strk", "vlzn", "prst"]}
@@ -210,6 +230,34 @@ def test_token_files_round_trip(spark, scratch):
     assert read_document(spark, f"{scratch}/ids", len(texts) - 1) == ids
 
 
+def test_words_are_encoded_like_whole_texts(monkeypatch):
+    """Texts made up of white space of every kind, letters, signs and a special token, also with a full cache."""
+    from tokenizers import Tokenizer
+
+    from supplyplan.llm import encoding
+
+    definition, rng = tokenizer_definition(), random.Random(4)
+    parts = [chr(c) for c in (9, 10, 11, 12, 13, 28, 31, 32, 32, 133, 160, 5760, 6158, 8192, 8203, 8232, 8239, 8287, 12288)]
+    parts += [*"'a1\u00e9\u6f22\u0301!_", "'s", "'ll", " word", "<|endoftext|>", "x" * 50]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(5000)]
+    expected = [np.array(e.ids, "u4").tobytes() for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(encoding, "KEPT_WORDS", 500)
+    assert encoding.splits_at_spaces(definition)
+    encode = encoding.text_encoder(definition)
+    assert [ids for k in range(0, len(texts), 100) for ids in encode(texts[k : k + 100])] == expected
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 30])
+def test_grammars_expand_to_the_ids(kinds):
+    rng = np.random.default_rng(kinds)
+    for size in (1, 2, 3, 50, 3000):
+        ids, ends = rng.integers(0, kinds, size), np.unique([*rng.integers(1, size + 1, 3), size])
+        symbols, symbol_ends, rules, first = build_grammar(ids, ends, 4)
+        lengths = np.concatenate([np.ones(first, int), rule_lengths(rules, first)])
+        assert (expand(symbols, rules, first) == ids).all()
+        assert (np.cumsum(lengths[symbols])[symbol_ends - 1] == ends).all()
+
+
 def test_benchmark_overlaps_tolerate_changed_words(spark):
     rng = random.Random(9)
     item, other = words(rng, 40, "q"), words(rng, 40, "z")
@@ -232,6 +280,18 @@ def test_regularly_changed_items_are_found(spark, every):
     assert all(doc == item for doc, item in found) and len(found) >= 38
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_bucket_boundaries_pad_least(seed):
+    rng = np.random.default_rng(seed)
+    lengths, counts = np.sort(rng.choice(np.arange(1, 60), 9, replace=False)), rng.integers(1, 30, 9)
+
+    def padding(ends):
+        return sum(n * (min(e for e in ends if e >= length) - length) for length, n in zip(lengths, counts, strict=True))
+
+    best = min(padding([*chosen, lengths[-1]]) for chosen in itertools.combinations(lengths[:-1], 3))
+    assert padding(bucket_boundaries(lengths, counts, 4)) == best
+
+
 def test_packing(spark):
     lengths, counts = np.array([1, 3, 4, 9, 10]), np.array([5, 1, 7, 2, 2])
     assert bucket_boundaries(lengths, counts, 3) == [1, 4, 10]
