@@ -21,14 +21,18 @@ from supplyplan.llm.words import text_slices
 
 @dataclass(frozen=True)
 class TokenFileConfig:
-    """A block holds about ``block_bytes`` of text with a grammar of its own.
+    """A shard's grammar covers about ``block_bytes`` of text, then the next one begins, to bound memory.
 
-    A pair of symbols gets a rule if it occurs at least ``least_uses`` times.
+    A pair of symbols gets a rule if it occurs at least ``least_uses`` times. A
+    rule takes 12 bytes and each use saves 4, so rarer pairs would save nothing.
     """
 
     end_id: int = 2
-    block_bytes: int = 1 << 20
-    least_uses: int = 24
+    block_bytes: int = 4 << 20
+    least_uses: int = 4
+
+
+HASH_FACTOR = 0x1E3779B97F4A7C15
 
 
 #: A block: its documents, where each ends in ``symbols``, the rules' pairs, and how many ids each rule stands for.
@@ -41,34 +45,53 @@ BLOCK = (
 def build_grammar(ids: np.ndarray, ends: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair: replace frequent pairs of neighbours by new symbols until none is frequent.
 
-    Pairs of like frequency are replaced in one pass, the most frequent first.
+    Pairs of like frequency are replaced in one pass, frequent ones first.
     No pair spans two documents. Returns the symbols, the documents' new ends,
     the pairs in the order of their symbols, and the first new symbol.
+
+    Pairs are first counted by a short hash. Only those whose hash is frequent
+    can be frequent themselves and are sorted for an exact count. A pair that is
+    too rare is left alone until a neighbour has been replaced.
     """
     symbols = ids.astype(np.int64)
     first = int(symbols.max(initial=0)) + 1
     last = np.zeros(len(symbols), bool)
     last[ends - 1] = True
+    open_pairs = ~last
     rules: list[np.ndarray] = []
-    known = first
-    while len(symbols) > 1:
-        pairs = np.where(last[:-1], -1, (symbols[:-1] << 32) | symbols[1:])
-        kinds, uses = np.unique(pairs, return_counts=True)
-        uses[kinds < 0] = 0
-        if uses.max() < least_uses:
+    known, bound = first, len(symbols)
+    while open_pairs.any():
+        inner = np.flatnonzero(open_pairs)
+        pairs = (symbols[inner] << 32) | symbols[inner + 1]
+        hashes = (pairs * HASH_FACTOR >> 44) & 0xFFFFF
+        totals = np.bincount(hashes)[hashes]
+        open_pairs[inner[totals < least_uses]] = False
+        bound = min(bound, int(totals.max()))
+        if bound < least_uses:
             break
-        chosen = kinds[uses >= max(least_uses, uses.max() // 2)]
+        enough = max(least_uses, bound // 2)
+        likely = totals >= enough
+        inner, pairs = inner[likely], pairs[likely]
+        kinds, uses = np.unique(pairs, return_counts=True)
+        chosen = kinds[uses >= enough]
+        bound = enough if len(chosen) else enough - 1
+        if not len(chosen):
+            continue
         at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
+        found = chosen[at] == pairs
+        hit, at = inner[found], at[found]
         # Of overlapping hits, take every other one from the left.
         fresh = np.concatenate([[True], np.diff(hit) > 1])
         rank = np.arange(len(hit))
-        hit = hit[(rank - np.maximum.accumulate(np.where(fresh, rank, 0))) % 2 == 0]
-        symbols[hit] = known + at[hit]
+        free = (rank - np.maximum.accumulate(np.where(fresh, rank, 0))) % 2 == 0
+        hit, at = hit[free], at[free]
+        symbols[hit] = known + at
         last[hit] = last[hit + 1]
+        open_pairs[hit] = open_pairs[hit - 1] = True
         kept = np.ones(len(symbols), bool)
         kept[hit + 1] = False
         symbols, last = symbols[kept], last[kept]
+        open_pairs = open_pairs[kept] & ~last
         rules.append(chosen)
         known += len(chosen)
     return symbols, np.flatnonzero(last) + 1, np.concatenate([np.zeros(0, np.int64), *rules]), first
