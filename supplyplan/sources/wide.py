@@ -3,15 +3,15 @@
 In the wide layout each measure is one CSV file whose first column holds the
 date (under any header) and whose other columns are SKUs. ``unpivot_measure``
 turns such a table into long rows; ``assemble_facts`` joins the measures onto
-sales. Wide tables with thousands of SKU columns are slow to plan, so
-reshape them once and keep the long result.
+sales. Files are read line by line, since Spark takes minutes to plan a table
+with thousands of columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.sources.csv_io import parsed, read_edges_csv, read_facts_csv, read_mappings_csv
@@ -25,6 +25,9 @@ WIDE_FILES = {
     "FactoryIssueQty": "Factory Issue.csv",
 }
 OPTIONAL_MEASURES = ("ProductionQty", "DeliveryQty", "FactoryIssueQty")
+# A character that no file holds: with it as separator, a CSV reader returns whole lines.
+NO_SEPARATOR = "\x01"
+_CELL = r',("[^"\\]*+(?:(?:\\.|"")[^"\\]*+)*+"(?=,|$)|[^,]*)'
 LONG_FILES = {"facts": "facts.csv", "mappings": "mappings.csv", "edges": "edges.csv"}
 
 
@@ -34,20 +37,53 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_wide_measure(spark: SparkSession, path: str) -> DataFrame:
-    """One wide measure file as text columns, headers kept exactly."""
-    return spark.read.option("header", True).option("enforceSchema", False).csv(path)
+@dataclass
+class WideLines:
+    """A wide measure file as lines of text in ``line``, with the names of its columns."""
+
+    lines: DataFrame
+    names: list[str]
+
+
+def read_wide_measure(spark: SparkSession, path: str) -> WideLines:
+    """One wide measure file, headers kept exactly. All parts of the file must have the same header."""
+    reader = spark.read.option("header", True).option("enforceSchema", False)
+    whole = reader.csv(path, sep=NO_SEPARATOR, quote="")
+    header = whole.schema.names[0]
+    names = spark.read.option("header", True).csv(path, maxColumns=header.count(",") + 2).schema.names
+    return WideLines(whole.toDF("line"), names)
+
+
+def _cells(line: Column) -> Column:
+    """The cells of a CSV line, without the quotes that may surround them."""
+    any_cell = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
+    bare = F.transform(any_cell, lambda c: F.regexp_replace(c, '^"(.*)"$', "$1"))
+    return F.when(line.contains('"'), bare).otherwise(F.split(line, ",", -1))
+
 
+def _unpivot_lines(wide: WideLines) -> DataFrame:
+    """Text rows ``(_date, SkuId, _cell)``; cells that a short line lacks are null."""
+    skus = wide.names[1:]
+    names = wide.lines.sparkSession.createDataFrame(list(enumerate(skus)), "_place int, SkuId string")
+    missing = F.array_repeat(F.lit(None).cast("string"), F.greatest(F.lit(len(wide.names)) - F.size("_cells"), F.lit(0)))
+    cells = F.slice(F.concat("_cells", missing), 2, len(skus))
+    rows = wide.lines.select(_cells(F.col("line")).alias("_cells")).select(F.get("_cells", F.lit(0)).alias("_date"), F.posexplode(cells).alias("_place", "_cell"))
+    return rows.join(F.broadcast(names), "_place").select("_date", "SkuId", "_cell")
 
-def unpivot_measure(wide: DataFrame, value_name: str = "Value") -> DataFrame:
+
+def _unpivot_columns(wide: DataFrame) -> DataFrame:
+    first, skus = wide.columns[0], wide.columns[1:]
+    text = wide.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in wide.columns])
+    return text.unpivot([F.col(f"`{first}`").alias("_date")], [F.col(f"`{c}`") for c in skus], "SkuId", "_cell")
+
+
+def unpivot_measure(wide: DataFrame | WideLines, value_name: str = "Value") -> DataFrame:
     """Long rows ``(Date, SkuId, value)``: one per input row and SKU column.
 
     Dates are written as ``2024-01-31`` and numbers plainly. Any other date is
     null, and any other cell (blank, null, ``nan``, ``inf``, ``5d``) gives 0.
     """
-    first, skus = wide.columns[0], wide.columns[1:]
-    text = wide.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in wide.columns])
-    long = text.unpivot([F.col(f"`{first}`").alias("_date")], [F.col(f"`{c}`") for c in skus], "SkuId", "_cell")
+    long = _unpivot_lines(wide) if isinstance(wide, WideLines) else _unpivot_columns(wide)
     value = F.coalesce(parsed(F.col("_cell"), "double"), F.lit(0.0))
     return long.select(parsed(F.col("_date"), "date").alias("Date"), "SkuId", value.alias(value_name))
 

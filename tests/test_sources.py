@@ -274,3 +274,20 @@ def test_costs_in_the_decision_log_are_plain_decimals(spark):
     costs = {21.59 + 23.82 + 9.41: "54.82", 0.0005: "0.0005", 12345678.25: "12345678.25", 150.0: "150.0"}
     rows = spark.createDataFrame([(c,) for c in costs], "c double").select("c", _plain_number(F.col("c")))
     assert dict(map(tuple, rows.collect())) == costs
+
+
+def write_sales(scratch, text):
+    unit = os.path.join(scratch, wide.WIDE_DIR)
+    os.makedirs(unit, exist_ok=True)
+    path = os.path.join(unit, wide.WIDE_FILES["SalesOrderQty"])
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+def test_a_wide_file_may_have_a_great_many_columns(spark, scratch):
+    n = 25_000
+    path = write_sales(scratch, ",".join(["Day", *(f"SKU_{k}" for k in range(n))]) + "\n2024-01-01" + "".join(f",{k}" for k in range(n)) + "\n")
+    rows = wide.unpivot_measure(wide.read_wide_measure(spark, path)).collect()
+    assert sorted((r.SkuId, r.Value) for r in rows) == sorted((f"SKU_{k}", float(k)) for k in range(n))
+    assert {r.Date for r in rows} == {D1}
