@@ -291,3 +291,13 @@ def test_a_wide_file_may_have_a_great_many_columns(spark, scratch):
     rows = wide.unpivot_measure(wide.read_wide_measure(spark, path)).collect()
     assert sorted((r.SkuId, r.Value) for r in rows) == sorted((f"SKU_{k}", float(k)) for k in range(n))
     assert {r.Date for r in rows} == {D1}
+
+
+def test_measures_of_a_wide_dataset_meet_on_quoted_names_and_short_lines(spark, scratch):
+    path = write_sales(scratch, 'Day,"A,1",B,C\n2024-01-01,"5",,7\n"2024-01-02",1,"2,5"\n')
+    with open(os.path.join(os.path.dirname(path), wide.WIDE_FILES["ProductionQty"]), "w") as f:
+        f.write('Day,C,"A,1"\n2024-01-01,3,4\n')
+    rows = wide.read_dataset(spark, scratch).facts.select("Date", "SkuId", "SalesOrderQty", "ProductionQty").collect()
+    d2 = dt.date(2024, 1, 2)
+    first = {(D1, "A,1", 5.0, 4.0), (D1, "B", 0.0, 0.0), (D1, "C", 7.0, 3.0)}
+    assert set(map(tuple, rows)) == first | {(d2, "A,1", 1.0, 0.0), (d2, "B", 0.0, 0.0), (d2, "C", 0.0, 0.0)} and len(rows) == 6
