@@ -228,3 +228,10 @@ def test_a_dense_cluster_without_a_way_out_is_not_walked(spark):
     routes, _ = routes_of(spark, rows)
     assert routes["P_1", "Customer_A"].Selected_Route == "P_1 -> S_gate -> Customer_A"
     assert routes["P_1", "Customer_A"].Candidate_Route_Count == 1
+
+
+def test_node_numbers_sort_as_names_do_in_route_text(spark):
+    names = ["P_1", "P_10", "P_1!", "P_1 b", "P_2", "S", "S_9", "Customer_1"]
+    clean = spark.createDataFrame([(a, b) for a, b in zip(names, names[1:])], "source string, target string")
+    ids = sorted((r.id, r.Node) for r in rt.number_nodes(clean).collect())
+    assert [n for _, n in ids] == sorted(names, key=lambda n: n + rt.SEPARATOR)
