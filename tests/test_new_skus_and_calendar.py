@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,16 @@ def test_new_skus_follow_their_nearest_neighbours(spark, monkeypatch, block):
     assert got == {k: pytest.approx(v) for k, v in expected.items()} and len({s for s, _ in got}) == 6
 
 
+def test_comparisons_beyond_the_limit_are_dropped_and_the_others_exact():
+    rng = np.random.default_rng(3)
+    a, others = rng.random(40), rng.random((40, 300)) * rng.choice([1, 5], 300)
+    exact = analogues.warped_distances(a, others)
+    limit = np.sort(exact)[20]
+    some = analogues.warped_distances(a, others, limit=limit)
+    near = exact <= limit
+    assert (some[near] == exact[near]).all() and (some[~near] > limit).all() and np.isinf(some).sum() > 100
+
+
 def test_calendar_equals_working_day_by_day(spark):
     rng = random.Random(1)
     plan = [(f"SKU_{k}", rng.choice(["P_1", "P_2"]), rng.choice([0.1, 3.0, 12.5]), rng.choice([7.0, 30.0])) for k in range(12)]
