@@ -2,7 +2,9 @@
 
 import random
 
+from supplyplan.operators import dependencies
 from supplyplan.operators.dependencies import network_dependencies
+from supplyplan.session import materialize
 
 
 def reached(links, start, without=None):
@@ -45,3 +47,20 @@ def test_dependencies_equal_removing_each_element(spark):
 def test_no_links_no_dependencies(spark):
     clean, nodes = spark.createDataFrame([], "source string, target string"), spark.createDataFrame([("P_1",)], "Node string")
     assert network_dependencies(clean, nodes, nodes).count() == 0
+
+
+def test_customers_take_no_part_in_the_rounds(spark, monkeypatch):
+    stored = []
+
+    def counted(df):
+        out = materialize(df)
+        stored.append(out.count() if "Source" in out.columns else 0)
+        return out
+
+    monkeypatch.setattr(dependencies, "materialize", counted)
+    links = [("P_1", "S_1"), ("P_1", "S_2"), ("S_1", "S_3"), ("S_2", "S_3"), *(("S_3", f"Customer_{k}") for k in range(200))]
+    clean = spark.createDataFrame(links, "source string, target string")
+    nodes = [spark.createDataFrame([(n,) for n in names], "Node string") for names in (["P_1"], [f"Customer_{k}" for k in range(200)])]
+    got = {(r.Kind, r.Element): r.LostDestinations for r in network_dependencies(clean, *nodes).collect()}
+    assert got == {("node", "S_3"): 200} | {("link", f"S_3 -> Customer_{k}"): 1 for k in range(200)}
+    assert max(stored) < 20
