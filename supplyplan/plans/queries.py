@@ -399,6 +399,8 @@ def network_demand_load(spark: SparkSession, root: str) -> DataFrame:
     result = jobs.run_routing(read_table(spark, root, "network_edges"), materialize=_keep)
     routes = _keep(result.routes)
     shipped = rt.shipped_lines(read_table(spark, root, "order_lines"), read_table(spark, root, "sku_plants"), routes)
+    # As a compact file, since both results read these lines, which are the largest table by far.
+    shipped = res.read_result(spark, _write(spark, "network-lines", {"shipped_lines_df": shipped}), "shipped_lines_df")
     load = rt.network_demand_load(shipped, routes, result.clean)
     out = _write(spark, "network-load", {"load_df": load, "unshipped_lines_df": shipped.where(F.col("Reason").isNotNull())})
     return res.read_result(spark, out, "load_df")

@@ -40,8 +40,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def live_lines(lines: DataFrame) -> DataFrame:
     """One row per order line that was not cancelled, in whatever spelling: id, day, SKU, customer and quantity."""
-    status = F.lower(F.regexp_replace(F.coalesce("Status", F.lit("")), r"^\s+|\s+$", ""))
-    return lines.where(status != "cancelled").groupBy("OrderLineId", "OrderDate", "SkuId", "CustomerId").agg(F.max("Qty").alias("Qty"))
+    cancelled = F.coalesce("Status", F.lit("")).rlike(r"(?i)^\s*cancelled\s*\z")
+    return lines.where(~cancelled).groupBy("OrderLineId", "OrderDate", "SkuId", "CustomerId").agg(F.max("Qty").alias("Qty"))
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

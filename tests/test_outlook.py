@@ -5,6 +5,7 @@ import pytest
 from supplyplan.operators import outlook, routing
 from supplyplan.plans import queries
 from supplyplan.plans.reports import plan_changes
+from supplyplan.schemas import MAPPINGS, ORDER_LINES, RAW_EDGES
 
 START = datetime.date(2024, 1, 1)
 
@@ -56,6 +57,27 @@ def test_lines_that_cannot_travel_are_named(spark):
     assert sorted((r.OrderLineId, r.Reason) for r in shipped.collect()) == [(1, None), (2, "no_customer"), (3, "no_plant"), (4, "no_route")]
 
 
+def test_network_load_places_the_order_lines_once(spark, tmp_path, monkeypatch):
+    line = lambda k, customer, qty: (k, k, START, "A", customer, qty, 1.0, 0, "open", datetime.datetime(2024, 1, 1))
+    tables = {
+        "order_lines": ([line(1, "Customer_1", 5.0), line(2, "Customer_1", 6.0), line(3, "Customer_2", 7.0)], ORDER_LINES),
+        "sku_plants": ([("A", "P_1", None, None)], MAPPINGS),
+        "network_edges": ([("P_1", "Customer_1", None, 1.0, 10.0, 0)], RAW_EDGES),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    write, readers = queries._write, []
+
+    def watched(spark, label, results):
+        readers.extend(name for name, df in results.items() if any("order_lines.parquet" in f for f in df.inputFiles()))
+        return write(spark, label, results)
+
+    monkeypatch.setattr(queries, "_write", watched)
+    load = queries.network_demand_load(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in load] == [("P_1", "Customer_1", 10.0, 11.0, 1, 11.0, 1)]
+    assert len(readers) == 1
+
+
 def test_a_second_ingest_merges_into_the_same_table(spark, data_dir, tmp_path):
     first = queries.fact_ingest_upsert(spark, f"{data_dir}/sf0.001", str(tmp_path / "facts")).count()
     assert queries.fact_ingest_upsert(spark, f"{data_dir}/sf0.001", str(tmp_path / "facts")).count() == first
