@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import json
 import os
 import random
 import re
@@ -247,6 +248,25 @@ def test_words_are_encoded_like_whole_texts(monkeypatch):
     assert [ids for k in range(0, len(texts), 100) for ids in encode(texts[k : k + 100])] == expected
 
 
+def test_known_words_outlast_a_task():
+    from supplyplan.llm.encoding import text_encoder
+
+    assert text_encoder(tokenizer_definition()) is text_encoder(tokenizer_definition())
+
+
+def test_words_with_bytes_that_have_no_token():
+    """The tokenizer is made up for the test: it knows a space and two letters, and leaves out all else."""
+    from tokenizers import Tokenizer
+
+    from supplyplan.llm.encoding import text_encoder
+
+    parts = json.loads(tokenizer_definition())
+    parts["model"] |= {"vocab": {"\u0120": 0, "a": 1, "b": 2}, "merges": []}
+    definition, texts = json.dumps(parts | {"added_tokens": []}), [" a b ab", " ac b", "c a", " c", ""]
+    expected = [np.array(e.ids, "u4").tobytes() for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert [text_encoder(definition)([t])[0] for t in texts] == expected == text_encoder(definition)(texts)
+
+
 @pytest.mark.parametrize("kinds", [1, 2, 30])
 def test_grammars_expand_to_the_ids(kinds):
     rng = np.random.default_rng(kinds)
