@@ -120,16 +120,17 @@ def cheapest_split(cost: np.ndarray, uses: np.ndarray, demand: np.ndarray, capac
     return units[:routes]
 
 
-def _solved(rows: pd.DataFrame) -> pd.DataFrame:
-    """One cluster: rows are an order's routes with the contested links on each."""
-    orders, demand = pd.factorize(pd.MultiIndex.from_frame(rows[PAIR]))[0], rows.groupby(PAIR, sort=False)["Demand"].first().to_numpy()
-    names = {link["link"]: link["capacity"] for contested in rows["contested"] for link in contested}
-    place = {name: k for k, name in enumerate(names)}
-    uses = np.zeros((len(names), len(rows)))
-    for k, contested in enumerate(rows["contested"]):
-        uses[[place[link["link"]] for link in contested], k] = 1
-    units = cheapest_split(rows["cost"].to_numpy(), uses, demand, np.array(list(names.values()), float), orders)
-    return rows.assign(Units=units)[["OrderDate", *PAIR, "Route", "Units", "Path_Cost"]]
+def cluster_units(cost: pd.Series, order: pd.Series, demand: pd.Series, links: pd.Series, capacity: pd.Series) -> pd.Series:
+    """Units per route of each cluster: a value holds one cluster, its routes in a row, with the contested links on each."""
+
+    def solved(cost, order, demand, links, capacity):
+        _, first, owner = np.unique(order, return_index=True, return_inverse=True)
+        names, at, place = np.unique(np.concatenate(links), return_index=True, return_inverse=True)
+        uses = np.zeros((len(names), len(cost)))
+        uses[place, np.repeat(np.arange(len(cost)), [len(on_route) for on_route in links])] = 1
+        return cheapest_split(cost, uses, demand[first], np.concatenate(capacity)[at], owner)
+
+    return pd.Series([solved(*cluster) for cluster in zip(cost, order, demand, links, capacity, strict=True)], dtype=object)
 
 
 def _clusters(contests: DataFrame) -> DataFrame:
@@ -177,14 +178,16 @@ def capacity_routing(demand: DataFrame, routes: DataFrame, clean: DataFrame) ->
     free = free.select(*day, "Route", F.col("Demand").alias("Units"), "Path_Cost")
 
     on_day = contests.groupBy(*day).agg(F.collect_set("link").alias("busy"))
-    choices = demand.join(_clusters(contests), day).join(on_day, day).join(routes, PAIR)
-    choices = choices.select(
-        *day, "cluster", "Demand", "Route", "cost", F.col("cost").alias("Path_Cost"),
-        F.filter("links", lambda l: F.array_contains("busy", l["link"])).alias("contested"),
-    )
-    schema = "OrderDate date, Source string, Destination string, Route string, Units double, Path_Cost double"
+    clustered = demand.withColumn("order", F.monotonically_increasing_id()).join(_clusters(contests), day)
+    contested_only = F.filter("links", lambda l: F.array_contains("busy", l["link"]))
+    choices = clustered.join(on_day, day).join(routes, PAIR).select(*day, "cluster", "order", "Demand", "Route", "cost", contested_only.alias("contested"))
     # Solving costs CPU, not bytes: an explicit partition count keeps adaptive execution from merging the clusters into few tasks.
     parts = int(choices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    solved = choices.repartition(parts, "OrderDate", "cluster").groupBy("OrderDate", "cluster").applyInPandas(_solved, schema)
-    split = solved.where("Units > 1e-9")
-    return free.unionByName(split)
+    # A cluster becomes one row, since most are so small that a call for each would take longer than solving it.
+    on_route = (F.col(f"contested.{c}").alias(c) for c in ("link", "capacity"))
+    route = F.struct(*PAIR, "Route", "cost", "order", "Demand", *on_route)
+    whole = choices.repartition(parts, "OrderDate", "cluster").groupBy("OrderDate", "cluster").agg(F.sort_array(F.collect_list(route)).alias("r"))
+    units = F.pandas_udf(cluster_units, "array<double>")("r.cost", "r.order", "r.Demand", "r.link", "r.capacity")
+    solved = whole.select("OrderDate", F.explode(F.arrays_zip("r", units.alias("units"))).alias("s"))
+    split = solved.select("OrderDate", *(f"s.r.{c}" for c in PAIR), "s.r.Route", F.col("s.units").alias("Units"), F.col("s.r.cost").alias("Path_Cost"))
+    return free.unionByName(split.where("Units > 1e-9"))

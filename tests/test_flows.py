@@ -6,9 +6,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from supplyplan.operators.flows import capacity_routing, cheapest_timed_routes, short_routes
+from supplyplan.operators.flows import capacity_routing, cheapest_timed_routes, cluster_units, short_routes
 
 PLANTS, CUSTOMERS = ["P_1", "P_2"], ["Customer_A", "Customer_B", "Customer_C"]
 
@@ -86,6 +87,18 @@ def test_deliveries_equal_the_best_possible_ones(spark):
         assert (-units, cost) == pytest.approx(best)
 
 
+def test_many_clusters_are_solved_in_one_call():
+    # The first cluster has two orders that share link 7; the second one order with a dear way around link 9.
+    clusters = [
+        ([1.0, 5.0], [40, 30], [6.0, 6.0], [[7], [7]], [[8.0], [8.0]]),
+        ([1.0, 4.0], [50, 50], [10.0, 10.0], [[9], []], [[3.0], []]),
+    ]
+    arrays = [[np.array(c) for c in column] for column in list(zip(*clusters, strict=True))[:3]]
+    nested = [[[np.array(r) for r in c] for c in column] for column in list(zip(*clusters, strict=True))[3:]]
+    units = cluster_units(*(pd.Series(column, dtype=object) for column in arrays + nested))
+    assert [u.tolist() for u in units] == [[6.0, 2.0], [3.0, 7.0]]
+
+
 def test_timed_routes_equal_enumeration(spark):
     rng = random.Random(2)
     stores = [f"S_{k}" for k in range(6)]
